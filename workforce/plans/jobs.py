@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workforce.plans import reports
-from workforce.sources.tables import Warehouse
+from workforce.plans import quality, reports
+from workforce.sources.tables import Warehouse, read_feed, read_staging
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -162,3 +162,61 @@ def employee_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.executive_readout(_wh(spark, data_dir))
+
+
+# ---------------------------------------------------------------- audits and checks
+
+def _stg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_staging(spark, data_dir)
+
+
+def audit_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.audit_row_count(_stg(spark, data_dir))
+
+
+def audit_attrition_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.audit_attrition_distribution(_stg(spark, data_dir))
+
+
+def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.audit_duplicate_keys(_stg(spark, data_dir))
+
+
+def audit_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.audit_nulls(_stg(spark, data_dir))
+
+
+def check_not_null_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null_staging(_stg(spark, data_dir))
+
+
+def check_types_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_types_feed(read_feed(spark, data_dir))
+
+
+def staging_row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.staging_row_violations(_stg(spark, data_dir))
+
+
+def audit_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.audit_table_counts(_wh(spark, data_dir))
+
+
+def audit_fact_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.audit_fact_distribution(_wh(spark, data_dir))
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique_keys(_wh(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_wh(spark, data_dir))
+
+
+def check_not_null_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null_warehouse(_wh(spark, data_dir))
+
+
+def post_build_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.post_build_checks(_wh(spark, data_dir))
