@@ -11,8 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workforce.plans import quality, reports
-from workforce.sources.tables import Warehouse, read_feed, read_staging
+from workforce.plans import quality, reports, views, warehouse
+from workforce.schema import JOB_ATTRIBUTES
+from workforce.session import new_work_dir
+from workforce.sources import feed, staging
+from workforce.sources.tables import (
+    STAGING_TABLE,
+    Warehouse,
+    read_feed,
+    read_staging,
+    table_path,
+)
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -220,3 +229,113 @@ def check_not_null_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_build_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.post_build_checks(_wh(spark, data_dir))
+
+
+# ---------------------------------------------------------------- warehouse build
+
+def clean_staging_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.clean_staging_labels(_stg(spark, data_dir))
+
+
+def build_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.build_star(_stg(spark, data_dir)).dim_job.select(
+        *JOB_ATTRIBUTES, "job_key")
+
+
+def build_dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.build_star(_stg(spark, data_dir)).dim_employee
+
+
+def build_fact_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.build_star(_stg(spark, data_dir)).fact
+
+
+def assign_employee_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.assign_employee_keys(_stg(spark, data_dir))
+
+
+def lookup_job_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    cleaned = _stg(spark, data_dir).select(*warehouse.clean_columns())
+    return warehouse.lookup_job_keys(cleaned, _wh(spark, data_dir).dim_job).select(
+        "EmployeeNumber", "job_key")
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Strict rebuild into ``target``; returns the rule violations (empty on success).
+
+    On violations nothing is written.  Callers that must fail should use
+    :func:`workforce.plans.warehouse.rebuild_warehouse`, which raises.
+    """
+    target = target or new_work_dir(spark, "warehouse")
+    stg = _stg(spark, data_dir)
+    schema = "rule string, column_name string, violations bigint"
+    try:
+        warehouse.rebuild_warehouse(stg, target)
+    except warehouse.WarehouseValidationError as err:
+        return spark.createDataFrame(err.violations, schema)
+    return spark.createDataFrame([], schema)
+
+
+def build_warehouse_quarantine(spark: SparkSession, data_dir: str,
+                               target: str | None = None) -> DataFrame:
+    """Build from valid rows, quarantine the rest; returns the written table sizes."""
+    target = target or new_work_dir(spark, "warehouse")
+    warehouse.build_with_quarantine(_stg(spark, data_dir), target)
+    return warehouse.table_sizes(spark, target)
+
+
+# ---------------------------------------------------------------- staging lifecycle
+
+def load_staging_once(spark: SparkSession, data_dir: str,
+                      staging_path: str | None = None) -> DataFrame:
+    """Load the landed extract into staging unless staging already holds rows."""
+    staging_path = staging_path or new_work_dir(spark, "staging")
+    staging.load_staging_once(spark, table_path(data_dir, STAGING_TABLE), staging_path)
+    return staging.read_staging_table(spark, staging_path)
+
+
+def reload_staging_replace(spark: SparkSession, data_dir: str, staging_path: str) -> DataFrame:
+    """Replace staging's rows with the landed extract's."""
+    staging.replace_staging(spark, table_path(data_dir, STAGING_TABLE), staging_path)
+    return staging.read_staging_table(spark, staging_path)
+
+
+def stage_and_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ensure layers, load staging once, then run the four staging audits."""
+    root = root or new_work_dir(spark, "layers")
+    staging_path = staging.ensure_layers(spark, root)
+    staging.load_staging_once(spark, table_path(data_dir, STAGING_TABLE), staging_path)
+    return quality.staging_audit(staging.read_staging_table(spark, staging_path))
+
+
+def stage_feed_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Type landed feed lines; append fitting lines to staging, quarantine the rest."""
+    target = (target or new_work_dir(spark, "feed")).rstrip("/")
+    staged, quarantine = feed.stage_feed(read_feed(spark, data_dir))
+    staged.write.mode("append").parquet(f"{target}/staging")
+    quarantine.write.mode("append").parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/staging")
+
+
+# ---------------------------------------------------------------- views
+
+def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = views.publish_views(_wh(spark, data_dir))
+    return views.view_row_counts(spark, names)
+
+
+def read_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    views.publish_views(_wh(spark, data_dir), ["executive_summary"])
+    return views.read_view(spark, "executive_summary")
+
+
+def refresh_and_summarize(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load staging once, rebuild the warehouse from valid rows, publish the views,
+    and return the executive summary read through its view."""
+    root = (root or new_work_dir(spark, "refresh")).rstrip("/")
+    staging_path = staging.ensure_layers(spark, root)
+    staging.load_staging_once(spark, table_path(data_dir, STAGING_TABLE), staging_path)
+    target = f"{root}/dw"
+    warehouse.build_with_quarantine(staging.read_staging_table(spark, staging_path), target)
+    views.publish_views(Warehouse.built(spark, target))
+    return views.read_view(spark, "executive_summary")
