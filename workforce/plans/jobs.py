@@ -10,8 +10,9 @@ session's shared checkpoint folder, unless a target is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from workforce.plans import quality, reports, views, warehouse
+from workforce.plans import model, quality, reports, views, warehouse
 from workforce.schema import JOB_ATTRIBUTES
 from workforce.session import new_work_dir
 from workforce.sources import feed, staging
@@ -339,3 +340,16 @@ def refresh_and_summarize(spark: SparkSession, data_dir: str, root: str | None =
     warehouse.build_with_quarantine(staging.read_staging_table(spark, staging_path), target)
     views.publish_views(Warehouse.built(spark, target))
     return views.read_view(spark, "executive_summary")
+
+
+# ---------------------------------------------------------------- estimates and models
+
+def approx_distinct_employees(spark: SparkSession, data_dir: str,
+                              relative_sd: float = 0.01) -> DataFrame:
+    return quality.approx_distinct_employees(_stg(spark, data_dir), relative_sd)
+
+
+def attrition_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current employees' modelled probability of leaving, highest first."""
+    scored = model.attrition_propensity(_wh(spark, data_dir)).scored
+    return scored.orderBy(F.col("attrition_probability").desc(), "snapshot_id")

@@ -74,6 +74,25 @@ def staging_audit(stg: DataFrame) -> DataFrame:
     return count.unionByName(spellings).unionByName(dups).unionByName(null_rows)
 
 
+def approx_distinct_employees(stg: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+    """Row count, an estimate of distinct employee numbers, and the implied repeats.
+
+    HyperLogLog++ with a relative standard deviation of 1% keeps the estimate
+    within 2% of the truth about 95% of the time, in a fixed few kilobytes
+    per task however large the table is.
+    """
+    agg = stg.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct("EmployeeNumber", relative_sd).cast("double")
+        .alias("approx_distinct"),
+        F.count(F.lit(1)).alias("_all") - F.count("EmployeeNumber"))
+    nulls = agg.columns[-1]
+    return agg.select(
+        "rows", "approx_distinct",
+        (F.col("rows") - F.col("approx_distinct") - F.col(nulls)).cast("double")
+        .alias("approx_duplicate_rows"))
+
+
 def check_not_null_staging(stg: DataFrame) -> DataFrame:
     """Null count of every required staging column (0 included)."""
     return null_counts(stg, REQUIRED_COLUMNS)
