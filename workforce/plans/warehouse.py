@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from workforce.functions.labels import cleaned_label
 from workforce.operators.keys import assign_sequential_keys
 from workforce.plans.quality import build_violations, classify_staging
-from workforce.sources.tables import table_path
+from workforce.sources.tables import Warehouse, table_path
 from workforce.schema import (
     CLEANED_LABELS,
     DIM_EMPLOYEE_COLUMNS,
@@ -104,6 +104,12 @@ class Star:
     fact: DataFrame
     quarantine: DataFrame
 
+    def warehouse(self) -> Warehouse:
+        """The three star tables in the published layout."""
+        return Warehouse(self.dim_job.select(*DIM_JOB_COLUMNS),
+                         self.dim_employee.select(*DIM_EMPLOYEE_COLUMNS),
+                         self.fact.select(*FACT_COLUMNS))
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "dim_job": self.dim_job.select(*DIM_JOB_COLUMNS),

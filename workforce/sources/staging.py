@@ -90,7 +90,9 @@ def ensure_layers(spark: SparkSession, root: str, prefix: str = "") -> str:
     if not path_exists(spark, staging_path):
         spark.createDataFrame([], STAGING_SCHEMA).write.mode("ignore").parquet(staging_path)
     name = f"{prefix}stg.staging"
-    if not spark.catalog.tableExists(name):
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    else:
         spark.catalog.createTable(name, path=staging_path, source="parquet")
     return staging_path
 
