@@ -27,11 +27,18 @@ def exact_quotient(num: Column | str, den: Column | str, precision: int, scale:
     """``num / den`` rounded once, halves away from zero, as ``decimal(precision, scale)``.
 
     Null when ``den`` is zero or null, or when ``num`` is null.  ``den`` must
-    be non-negative (a count).
+    be non-negative (a count).  Column names are turned into one SQL
+    expression, which keeps plan building cheap.
     """
+    factor = 10**scale
+    if isinstance(num, str) and isinstance(den, str):
+        a, b = f"CAST({num} AS {WIDE})", f"CAST({den} AS {WIDE})"
+        units = f"((abs({a}) * {2 * factor} + {b}) div ({b} * 2))"
+        return F.expr(
+            f"CASE WHEN {b} > 0 THEN CAST(CAST(CASE WHEN {a} < 0 THEN -{units} ELSE {units} END"
+            f" AS {WIDE}) / CAST({factor} AS {WIDE}) AS decimal({precision},{scale})) END")
     a = as_col(num).cast(WIDE)
     b = as_col(den).cast(WIDE)
-    factor = 10**scale
     units = F.call_function("div", F.abs(a) * F.lit(2 * factor) + b, b * F.lit(2))
     signed = F.when(a < 0, -units).otherwise(units).cast(WIDE)
     value = signed / F.lit(factor).cast(WIDE)
@@ -40,9 +47,21 @@ def exact_quotient(num: Column | str, den: Column | str, precision: int, scale:
 
 def rate_pct(hits: Column | str, total: Column | str) -> Column:
     """``100 * hits / total`` as ``decimal(5,2)``; null when total is zero."""
+    if isinstance(hits, str) and isinstance(total, str):
+        return exact_quotient_scaled(hits, total, 100, precision=5)
     return exact_quotient(as_col(hits).cast(WIDE) * F.lit(100), total, precision=5)
 
 
+def exact_quotient_scaled(num: str, den: str, multiplier: int, precision: int,
+                          scale: int = 2) -> Column:
+    """``multiplier * num / den`` for non-negative named columns, rounded once."""
+    factor = 10**scale
+    a, b = f"CAST({num} AS {WIDE})", f"CAST({den} AS {WIDE})"
+    units = f"(({a} * {2 * factor * multiplier} + {b}) div ({b} * 2))"
+    return F.expr(f"CASE WHEN {b} > 0 THEN CAST(CAST({units} AS {WIDE}) / CAST({factor} AS {WIDE})"
+                  f" AS decimal({precision},{scale})) END")
+
+
 def decimal_mean(total: Column | str, count: Column | str, precision: int) -> Column:
     """Mean from an exact sum and a non-null count, as ``decimal(precision, 2)``."""
     return exact_quotient(total, count, precision=precision)

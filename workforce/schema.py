@@ -150,6 +150,16 @@ WAREHOUSE_LAYOUT: dict[str, list[str]] = {
     "fact_employee_snapshot": FACT_COLUMNS,
 }
 
+def _struct(columns: list[str], types: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(c, types[c], True) for c in columns])
+
+
+_KEY_TYPES: dict[str, T.DataType] = {
+    "job_key": LONG, "employee_key": LONG, "snapshot_id": LONG, **STAGING_TYPES}
+DIM_JOB_SCHEMA = _struct(DIM_JOB_COLUMNS, _KEY_TYPES)
+DIM_EMPLOYEE_SCHEMA = _struct(DIM_EMPLOYEE_COLUMNS, _KEY_TYPES)
+FACT_SCHEMA = _struct(FACT_COLUMNS, _KEY_TYPES)
+
 # Landed feed lines: file metadata, then the staging columns as raw CSV text.
 FEED_META_COLUMNS: list[tuple[str, T.DataType]] = [
     ("source_file", STRING),
