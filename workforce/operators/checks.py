@@ -63,3 +63,15 @@ def text_too_long(c: str, max_len: int, cleaner=None) -> Column:
     """True when the (optionally cleaned) text is longer than ``max_len`` characters."""
     value = cleaner(c) if cleaner else F.col(c)
     return F.coalesce(F.length(value) > max_len, F.lit(False))
+
+
+def keep_known_keys(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` has a row in ``dim`` (each row kept once).
+
+    Written as an inner join with the dimension's distinct keys rather than a
+    semi join: Catalyst pushes a semi join below a preceding aggregate, which
+    would shuffle the raw rows of a hot key into one task; the inner join
+    stays above it, so partial aggregation collapses hot keys first.
+    """
+    known = dim.select(key).where(F.col(key).isNotNull()).distinct()
+    return df.join(known, key, "inner")

@@ -28,6 +28,7 @@ from workforce.functions.rules import (
     tenure_band,
 )
 from workforce.operators.aggregate import Mean, attrition_by, attrition_by_dimension
+from workforce.operators.checks import keep_known_keys
 from workforce.operators.ranking import top_k, top_k_per_group, with_dense_rank
 from workforce.sources.tables import Warehouse
 
@@ -217,8 +218,8 @@ def _scored_parts(wh: Warehouse, fact: DataFrame, rules, group_job: list[str],
 
     The fact is joined to the job dimension (bounded size) to score each row,
     reduced to partial sums per (employee_key, score, job groups), and only
-    then semi-joined to the employee dimension.  Duplicated or hot employee
-    keys collapse on the map side before the shuffle.
+    then matched to the employee dimension's keys.  Duplicated or hot
+    employee keys collapse on the map side before the shuffle.
     """
     scored = (fact.join(wh.dim_job, "job_key", "inner")
               .withColumn("risk_score", risk_score(rules)))
@@ -228,8 +229,7 @@ def _scored_parts(wh: Warehouse, fact: DataFrame, rules, group_job: list[str],
         aggs += [F.sum(F.col(m).cast("long")).alias(f"_sum_{m}"),
                  F.count(F.col(m)).alias(f"_n_{m}")]
     per_employee = scored.groupBy("employee_key", "risk_score", *group_job).agg(*aggs)
-    known = wh.dim_employee.select("employee_key").where(F.col("employee_key").isNotNull())
-    return per_employee.join(known, "employee_key", "left_semi")
+    return keep_known_keys(per_employee, wh.dim_employee, "employee_key")
 
 
 def risk_segments_current_employees(wh: Warehouse) -> DataFrame:
@@ -277,12 +277,12 @@ def attrition_by_risk_bucket(wh: Warehouse) -> DataFrame:
 def risk_factor_prevalence(wh: Warehouse, rules=SEGMENT_RULES) -> DataFrame:
     """For each rule: how many current employees it flags, their share and its points."""
     current = wh.fact.where(is_flag_no("Attrition")).join(wh.dim_job, "job_key", "inner")
-    known = wh.dim_employee.select("employee_key").where(F.col("employee_key").isNotNull())
     flags = [F.when(rule.flag(), 1).otherwise(0).alias(rule.name) for rule in rules]
-    per_employee = (current.select("employee_key", *flags)
-                    .groupBy("employee_key", *[r.name for r in rules])
-                    .agg(F.count(F.lit(1)).alias("_rows"))
-                    .join(known, "employee_key", "left_semi"))
+    per_employee = keep_known_keys(
+        current.select("employee_key", *flags)
+        .groupBy("employee_key", *[r.name for r in rules])
+        .agg(F.count(F.lit(1)).alias("_rows")),
+        wh.dim_employee, "employee_key")
     wide = per_employee.agg(
         F.sum("_rows").alias("_total"),
         *[F.sum(F.col(r.name) * F.col("_rows")).alias(r.name) for r in rules])
