@@ -9,6 +9,7 @@ session's shared checkpoint folder, unless a target is given.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,16 +240,16 @@ def clean_staging_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.build_star(_stg(spark, data_dir)).dim_job.select(
+    return warehouse.build_star(_stg(spark, data_dir), keep=False).dim_job.select(
         *JOB_ATTRIBUTES, "job_key")
 
 
 def build_dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.build_star(_stg(spark, data_dir)).dim_employee
+    return warehouse.build_star(_stg(spark, data_dir), keep=False).dim_employee
 
 
 def build_fact_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.build_star(_stg(spark, data_dir)).fact
+    return warehouse.build_star(_stg(spark, data_dir), keep=False).fact
 
 
 def assign_employee_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,11 +311,20 @@ def stage_and_audit(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def stage_feed_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Type landed feed lines; append fitting lines to staging, quarantine the rest."""
+    """Type landed feed lines; append fitting lines to staging, quarantine the rest.
+
+    The checked lines feed two writes, so they are persisted (memory, then
+    local disk) for the duration of the job; a lost executor only means its
+    blocks are recomputed.
+    """
     target = (target or new_work_dir(spark, "feed")).rstrip("/")
-    staged, quarantine = feed.stage_feed(read_feed(spark, data_dir))
-    staged.write.mode("append").parquet(f"{target}/staging")
-    quarantine.write.mode("append").parquet(f"{target}/quarantine")
+    checked = feed.with_failures(read_feed(spark, data_dir)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        feed.staged_lines(checked).write.mode("append").parquet(f"{target}/staging")
+        feed.quarantined_lines(checked).write.mode("append").parquet(f"{target}/quarantine")
+    finally:
+        checked.unpersist()
     return spark.read.parquet(f"{target}/staging")
 
 

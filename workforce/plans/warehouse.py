@@ -13,7 +13,7 @@ and, on any violation, raises without touching the existing tables.
 rest, with their reasons, to a quarantine table.
 
 Plan shape: the classification (one partial aggregate of employee-number
-counts plus one join of repeated numbers) is checkpointed once, then the
+counts plus one join of repeated numbers) is computed once and kept, then the
 dimensions and the fact are cut from it.  The job dimension is a distinct
 over six labels (collapsed map-side, so the hottest job costs nothing), and
 the fact finds its job key with an equi-join that treats two null education
@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,6 +104,12 @@ class Star:
     dim_employee: DataFrame
     fact: DataFrame
     quarantine: DataFrame
+    kept: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the kept classification once the tables are written."""
+        if self.kept is not None:
+            self.kept.unpersist()
 
     def warehouse(self) -> Warehouse:
         """The three star tables in the published layout."""
@@ -119,11 +126,18 @@ class Star:
         }
 
 
-def build_star(stg: DataFrame, checkpoint: bool = True) -> Star:
-    """Build both dimensions, the fact and the quarantine from staging."""
+def build_star(stg: DataFrame, checkpoint: bool = True, keep: bool = True) -> Star:
+    """Build both dimensions, the fact and the quarantine from staging.
+
+    The classified rows feed the quarantine, the key assignment and the job
+    dimension, so they are persisted (memory, then local disk); classification
+    is deterministic, so a lost block is simply recomputed.  The numbered
+    rows, whose keys the fact and the employee dimension must share, are cut
+    from their lineage with a reliable checkpoint instead.
+    """
     classified = classify_staging(stg)
-    if checkpoint:
-        classified = classified.checkpoint(eager=True)
+    if keep:
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     valid = valid_staging(stg, classified)
     quarantine = classified.where(F.size("_reasons") > 0).withColumnRenamed("_reasons", "reasons")
     keyed = assign_sequential_keys(valid, ["EmployeeNumber"], "employee_key",
@@ -133,7 +147,7 @@ def build_star(stg: DataFrame, checkpoint: bool = True) -> Star:
     fact = lookup_job_keys(keyed, dim_job).select(
         F.col("employee_key").alias("snapshot_id"), "employee_key", "job_key",
         "EmployeeNumber", "Attrition", *FACT_MEASURES)
-    return Star(dim_job, dim_employee, fact, quarantine)
+    return Star(dim_job, dim_employee, fact, quarantine, classified if keep else None)
 
 
 def write_tables(tables: dict[str, DataFrame], target: str) -> None:
@@ -159,14 +173,20 @@ def rebuild_warehouse(stg: DataFrame, target: str) -> Star:
     star = build_star(stg)
     tables = star.tables()
     tables.pop("quarantine")
-    write_tables(tables, target)
+    try:
+        write_tables(tables, target)
+    finally:
+        star.release()
     return star
 
 
 def build_with_quarantine(stg: DataFrame, target: str) -> Star:
     """Build from the valid rows and write the invalid ones, with reasons, to quarantine."""
     star = build_star(stg)
-    write_tables(star.tables(), target)
+    try:
+        write_tables(star.tables(), target)
+    finally:
+        star.release()
     return star
 
 

@@ -19,7 +19,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings this package relies on.  AQE re-plans joins from runtime sizes,
 # coalesces small shuffle partitions and splits skewed join partitions; the
-# RocksDB state store keeps streaming deduplication state off the JVM heap.
+# RocksDB state store keeps streaming deduplication state off the JVM heap;
+# Kryo makes checkpoint files and shuffled objects smaller and faster.
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -28,6 +29,7 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
