@@ -9,7 +9,7 @@ from workforce.plans import jobs
 from workforce.plans import sql as reference_sql
 
 ORDERED = {"tenure_drivers_by_size", "overtime_drivers_by_rate", "top_department_role_drivers",
-           "top_high_risk_employees"}
+           "top_high_risk_employees", "quarantine_summary"}
 # Jobs whose input is prepared outside the library (stream replay, older staging rows).
 PREPARED_ELSEWHERE = {"stream_stage_feed", "stream_feed_audit",
                       "stream_feed_attrition_by_department", "reload_staging_replace"}

@@ -28,16 +28,52 @@ TENURE_BANDS: list[tuple[str, int]] = [
 TENURE_CATCH_ALL = "10+ years"
 
 
+# Age bands (label, inclusive upper bound) over the employee dimension.
+AGE_BANDS: list[tuple[str, int]] = [
+    ("<25", 24),
+    ("25-34", 34),
+    ("35-44", 44),
+    ("45-54", 54),
+]
+AGE_CATCH_ALL = "55+"
+
+# Monthly income bands (label, inclusive upper bound).
+INCOME_BANDS: list[tuple[str, int]] = [
+    ("<3000", 2999),
+    ("3000-4999", 4999),
+    ("5000-9999", 9999),
+]
+INCOME_CATCH_ALL = "10000+"
+UNKNOWN_BAND = "unknown"
+
+
+def band(value: Column | str, bands: Sequence[tuple[str, int]], catch_all: str,
+         null_label: str | None = None) -> Column:
+    """Label of the first band whose inclusive upper bound holds, else ``catch_all``.
+
+    A null value gets ``null_label`` when given, otherwise ``catch_all``.
+    """
+    v = as_col(value)
+    expr = F.when(v.isNull(), F.lit(null_label)) if null_label is not None else None
+    for label, upper in bands:
+        expr = (F.when(v <= upper, F.lit(label)) if expr is None
+                else expr.when(v <= upper, F.lit(label)))
+    return expr.otherwise(F.lit(catch_all)) if expr is not None else F.lit(catch_all)
+
+
 def tenure_band(years: Column | str = "YearsAtCompany",
                 bands: Sequence[tuple[str, int]] = TENURE_BANDS,
                 catch_all: str = TENURE_CATCH_ALL) -> Column:
-    """Band label for years at the company; the first band whose bound holds wins."""
-    y = as_col(years)
-    expr = None
-    for label, upper in bands:
-        expr = (F.when(y <= upper, F.lit(label)) if expr is None
-                else expr.when(y <= upper, F.lit(label)))
-    return expr.otherwise(F.lit(catch_all)) if expr is not None else F.lit(catch_all)
+    """Band label for years at the company; null tenure falls into the catch-all band."""
+    return band(years, bands, catch_all)
+
+
+def age_band(age: Column | str = "Age") -> Column:
+    return band(age, AGE_BANDS, AGE_CATCH_ALL, UNKNOWN_BAND)
+
+
+def income_band(income: Column | str = "MonthlyIncome") -> Column:
+    return band(income, INCOME_BANDS, INCOME_CATCH_ALL, UNKNOWN_BAND)
 
 
 @dataclass(frozen=True)

@@ -171,6 +171,14 @@ def employee_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.employee_star_view(_wh(spark, data_dir))
 
 
+def attrition_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.attrition_by_age_band(_wh(spark, data_dir))
+
+
+def attrition_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.attrition_by_income_band(_wh(spark, data_dir))
+
+
 def executive_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.executive_readout(_wh(spark, data_dir))
 
@@ -209,6 +217,10 @@ def staging_row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.staging_row_violations(_stg(spark, data_dir))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_summary(_stg(spark, data_dir))
+
+
 def audit_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_table_counts(_wh(spark, data_dir))
 

@@ -156,6 +156,13 @@ def staging_row_violations(stg: DataFrame) -> DataFrame:
             .select("EmployeeNumber", "r.reason", "r.column_name"))
 
 
+def quarantine_summary(stg: DataFrame) -> DataFrame:
+    """Rows kept out of the warehouse per reason and column, largest first."""
+    return (staging_row_violations(stg).groupBy("reason", "column_name")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .orderBy(F.col("rows").desc(), "reason", "column_name"))
+
+
 def build_violations(stg: DataFrame) -> DataFrame:
     """Rule violations that block a strict rebuild: (rule, column_name, violations).
 

@@ -23,6 +23,8 @@ from workforce.functions.numbers import decimal_mean, rate_pct
 from workforce.functions.rules import (
     ACTION_RULES,
     SEGMENT_RULES,
+    age_band,
+    income_band,
     risk_bucket,
     risk_score,
     tenure_band,
@@ -135,8 +137,18 @@ def attrition_by_marital_status(wh: Warehouse) -> DataFrame:
     return attrition_by_employee(wh, ["MaritalStatus"])
 
 
+def attrition_by_age_band(wh: Warehouse) -> DataFrame:
+    """Per age band of the employee dimension (unknown age is its own band)."""
+    return attrition_by_employee(wh, {"age_band": age_band()})
+
+
 # ---------------------------------------------------------------- fact attributes
 
+def attrition_by_income_band(wh: Warehouse) -> DataFrame:
+    """Per monthly income band over every fact row (unknown income is its own band)."""
+    return attrition_by(wh.fact, {"income_band": income_band()})
+
+
 def attrition_by_tenure_band(wh: Warehouse) -> DataFrame:
     """Per tenure band over every fact row (no join)."""
     return attrition_by(wh.fact, {"tenure_band": tenure_band()})
