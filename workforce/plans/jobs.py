@@ -171,6 +171,10 @@ def employee_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.employee_star_view(_wh(spark, data_dir))
 
 
+def attrition_by_tenure_band_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.attrition_by_tenure_band_overtime(_wh(spark, data_dir))
+
+
 def attrition_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.attrition_by_age_band(_wh(spark, data_dir))
 

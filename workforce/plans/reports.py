@@ -101,6 +101,13 @@ def attrition_by_department_tenure_band(wh: Warehouse) -> DataFrame:
     return attrition_by_job(wh, ["Department"], fact_keys={"tenure_band": tenure_band()})
 
 
+def attrition_by_tenure_band_overtime(wh: Warehouse) -> DataFrame:
+    """Per tenure band split by overtime group: the two drivers side by side."""
+    return attrition_by_job(wh, {"OverTime": flag_group("OverTime")},
+                            fact_keys={"tenure_band": tenure_band()}).select(
+        "tenure_band", "OverTime", "employees", "attrition_yes", "attrition_rate_pct")
+
+
 def key_driver_department_role(wh: Warehouse, min_size: int = 15) -> DataFrame:
     """Department and role groups of at least ``min_size`` employees."""
     return attrition_by_job(wh, ["Department", "JobRole"], min_size=min_size)
