@@ -96,6 +96,20 @@ def lookup_job_keys(rows: DataFrame, dim_job: DataFrame) -> DataFrame:
     return rows.join(j, cond, "inner").drop(*[f"_j_{c}" for c in JOB_ATTRIBUTES])
 
 
+def lookup_employee_keys(rows: DataFrame, dim_employee: DataFrame) -> DataFrame:
+    """Add ``employee_key`` by employee number (inner join), for rows loaded
+    against an existing employee dimension.
+
+    The dimension grows with the data, so this is a shuffle join unless the
+    dimension measures under the broadcast threshold; adaptive execution
+    splits a skewed employee number.  Rows with a null number cannot match
+    and are dropped before the join.
+    """
+    keys = dim_employee.select("EmployeeNumber", "employee_key").where(
+        F.col("EmployeeNumber").isNotNull())
+    return rows.where(F.col("EmployeeNumber").isNotNull()).join(keys, "EmployeeNumber", "inner")
+
+
 @dataclass(frozen=True)
 class Star:
     """A built star schema plus the rows kept out of it."""
