@@ -115,28 +115,63 @@ def label_too_long(c: str) -> Column:
 
 
 def row_reason_array(dup_col: str | None = "_duplicate") -> Column:
-    """Array of (reason, column_name) structs explaining why a row is invalid."""
+    """Array of (reason, column_name) structs explaining why a row is invalid.
+
+    A cheap combined test runs first; the forty-entry array is only built
+    for rows that fail it, and valid rows get an empty array.
+    """
     def reason(name: str, column: str | None, cond) -> Column:
         return F.when(cond, F.struct(F.lit(name).alias("reason"),
                                      F.lit(column).cast("string").alias("column_name")))
 
+    bad = [F.col(c).isNull() for c in REQUIRED_COLUMNS]
     parts = [reason("null", c, F.col(c).isNull()) for c in REQUIRED_COLUMNS]
     if dup_col:
+        bad.append(F.col(dup_col))
         parts.append(reason("duplicate", None, F.col(dup_col)))
+    bad += [label_too_long(c) for c in CLEANED_LABELS]
     parts += [reason("too_long", c, label_too_long(c)) for c in CLEANED_LABELS]
-    return F.filter(F.array(*parts), lambda x: x.isNotNull())
+    any_bad = bad[0]
+    for cond in bad[1:]:
+        any_bad = any_bad | cond
+    reasons = F.filter(F.array(*parts), lambda x: x.isNotNull())
+    return F.when(any_bad, reasons).otherwise(F.array().cast(reasons_type()))
+
+
+def reasons_type() -> str:
+    return "array<struct<reason:string,column_name:string>>"
+
+
+# Above this many repeated employee numbers the flag join shuffles instead of broadcasting.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def repeated_numbers(stg: DataFrame) -> DataFrame:
+    """Non-null employee numbers held by more than one row.
+
+    A partial aggregate over the one column: a number on a third of all rows
+    costs one row per task before the shuffle.
+    """
+    return (stg.select("EmployeeNumber").where(F.col("EmployeeNumber").isNotNull())
+            .groupBy("EmployeeNumber").agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1).select("EmployeeNumber"))
 
 
-def with_duplicate_flag(stg: DataFrame, name: str = "_duplicate") -> DataFrame:
+def with_duplicate_flag(stg: DataFrame, name: str = "_duplicate",
+                        max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Add ``name``: true when the row's non-null employee number is on more than one row.
 
-    Counts per number are a partial aggregate (a hot number costs one row per
-    task); only numbers seen more than once are joined back, and rows with a
-    null number skip the join, since null keys would all land in one task.
+    The repeated numbers are counted first (a pass over one column).  When
+    there are at most ``max_broadcast_keys`` of them they are broadcast, so
+    the wide staging rows are never shuffled; beyond that bound the join
+    shuffles both sides and adaptive execution splits a hot number.  Rows
+    with a null number skip the join, since null keys would all land in one
+    task.
     """
+    repeated = repeated_numbers(stg).withColumn(name, F.lit(True))
+    if repeated.count() <= max_broadcast_keys:
+        repeated = F.broadcast(repeated)
     keyed = stg.where(F.col("EmployeeNumber").isNotNull())
-    repeated = (keyed.groupBy("EmployeeNumber").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("EmployeeNumber", F.lit(True).alias(name)))
     flagged = keyed.join(repeated, "EmployeeNumber", "left").withColumn(
         name, F.coalesce(F.col(name), F.lit(False)))
     unkeyed = stg.where(F.col("EmployeeNumber").isNull()).withColumn(name, F.lit(False))

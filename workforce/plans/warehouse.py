@@ -13,8 +13,9 @@ and, on any violation, raises without touching the existing tables.
 rest, with their reasons, to a quarantine table.
 
 Plan shape: the classification (one partial aggregate of employee-number
-counts plus one join of repeated numbers) is computed once and kept, then the
-dimensions and the fact are cut from it.  The job dimension is a distinct
+counts plus one join of repeated numbers) is written once to a work table
+split by validity, then the dimensions, the fact and the quarantine are cut
+from it.  The job dimension is a distinct
 over six labels (collapsed map-side, so the hottest job costs nothing), and
 the fact finds its job key with an equi-join that treats two null education
 fields as equal.  Keys come from :func:`assign_sequential_keys`, which never
@@ -26,13 +27,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce.functions.labels import cleaned_label
 from workforce.operators.keys import assign_sequential_keys
 from workforce.plans.quality import build_violations, classify_staging
+from workforce.session import new_work_dir, remove_work_dir
 from workforce.sources.tables import Warehouse, table_path
 from workforce.schema import (
     CLEANED_LABELS,
@@ -118,12 +119,6 @@ class Star:
     dim_employee: DataFrame
     fact: DataFrame
     quarantine: DataFrame
-    kept: DataFrame | None = None
-
-    def release(self) -> None:
-        """Drop the kept classification once the tables are written."""
-        if self.kept is not None:
-            self.kept.unpersist()
 
     def warehouse(self) -> Warehouse:
         """The three star tables in the published layout."""
@@ -140,20 +135,37 @@ class Star:
         }
 
 
-def build_star(stg: DataFrame, checkpoint: bool = True, keep: bool = True) -> Star:
+def write_classified(stg: DataFrame, work_dir: str) -> DataFrame:
+    """Classify staging once and write it to ``work_dir`` split by validity.
+
+    Valid rows and quarantined rows then come back as columnar reads of
+    their own partition, so the classification (a join and forty checks per
+    row) runs once however many tables are cut from it, and the lineage ends
+    at a written table in the shared folder.
+    """
+    (classify_staging(stg).withColumn("_ok", F.size("_reasons") == 0)
+     .write.mode("overwrite").partitionBy("_ok").parquet(work_dir))
+    return stg.sparkSession.read.parquet(work_dir)
+
+
+def build_star(stg: DataFrame, checkpoint: bool = True, work_dir: str | None = None) -> Star:
     """Build both dimensions, the fact and the quarantine from staging.
 
-    The classified rows feed the quarantine, the key assignment and the job
-    dimension, so they are persisted (memory, then local disk); classification
-    is deterministic, so a lost block is simply recomputed.  The numbered
-    rows, whose keys the fact and the employee dimension must share, are cut
-    from their lineage with a reliable checkpoint instead.
+    With ``work_dir`` the classified rows are written there first (see
+    :func:`write_classified`); without it everything stays lazy, which suits
+    callers that use one of the tables.  The numbered rows, whose keys the
+    fact and the employee dimension must share, are cut from their lineage
+    with a reliable checkpoint.
     """
-    classified = classify_staging(stg)
-    if keep:
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    valid = valid_staging(stg, classified)
-    quarantine = classified.where(F.size("_reasons") > 0).withColumnRenamed("_reasons", "reasons")
+    if work_dir:
+        classified = write_classified(stg, work_dir)
+        ok = F.col("_ok").cast("string") == "true"
+    else:
+        classified = classify_staging(stg)
+        ok = F.size("_reasons") == 0
+    valid = classified.where(ok).select(*clean_columns())
+    quarantine = (classified.where(~ok).select(*STAGING_NAMES, "_reasons")
+                  .withColumnRenamed("_reasons", "reasons"))
     keyed = assign_sequential_keys(valid, ["EmployeeNumber"], "employee_key",
                                    checkpoint=checkpoint)
     dim_employee = keyed.select("employee_key", *EMPLOYEE_ATTRIBUTES)
@@ -161,7 +173,7 @@ def build_star(stg: DataFrame, checkpoint: bool = True, keep: bool = True) -> St
     fact = lookup_job_keys(keyed, dim_job).select(
         F.col("employee_key").alias("snapshot_id"), "employee_key", "job_key",
         "EmployeeNumber", "Attrition", *FACT_MEASURES)
-    return Star(dim_job, dim_employee, fact, quarantine, classified if keep else None)
+    return Star(dim_job, dim_employee, fact, quarantine)
 
 
 def write_tables(tables: dict[str, DataFrame], target: str) -> None:
@@ -184,23 +196,25 @@ def rebuild_warehouse(stg: DataFrame, target: str) -> Star:
              for r in build_violations(stg).collect()]
     if found:
         raise WarehouseValidationError(found)
-    star = build_star(stg)
+    work = new_work_dir(stg.sparkSession, "classified")
+    star = build_star(stg, work_dir=work)
     tables = star.tables()
     tables.pop("quarantine")
     try:
         write_tables(tables, target)
     finally:
-        star.release()
+        remove_work_dir(stg.sparkSession, work)
     return star
 
 
 def build_with_quarantine(stg: DataFrame, target: str) -> Star:
     """Build from the valid rows and write the invalid ones, with reasons, to quarantine."""
-    star = build_star(stg)
+    work = new_work_dir(stg.sparkSession, "classified")
+    star = build_star(stg, work_dir=work)
     try:
         write_tables(star.tables(), target)
     finally:
-        star.release()
+        remove_work_dir(stg.sparkSession, work)
     return star
 
 
