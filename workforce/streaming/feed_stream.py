@@ -22,6 +22,7 @@ with the number of files ever seen.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,9 +76,14 @@ def start_feed_staging(stream: DataFrame, target: str, checkpoint: str,
     checked = with_failures(distinct_lines(stream))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(staged_lines(batch, keep=("landed_at",)), target, "staging", batch_id)
-        _write_batch(quarantined_lines(batch, keep=("landed_at",)), target, "quarantine",
-                     batch_id)
+        # Two outputs from one micro-batch: keep it so the deduplication runs once.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _write_batch(staged_lines(batch, keep=("landed_at",)), target, "staging", batch_id)
+            _write_batch(quarantined_lines(batch, keep=("landed_at",)), target, "quarantine",
+                         batch_id)
+        finally:
+            batch.unpersist()
 
     writer = checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, processing_time)
