@@ -143,9 +143,9 @@ def write_classified(stg: DataFrame, work_dir: str) -> DataFrame:
     row) runs once however many tables are cut from it, and the lineage ends
     at a written table in the shared folder.
     """
-    (classify_staging(stg).withColumn("_ok", F.size("_reasons") == 0)
-     .write.mode("overwrite").partitionBy("_ok").parquet(work_dir))
-    return stg.sparkSession.read.parquet(work_dir)
+    classified = classify_staging(stg).withColumn("_ok", F.size("_reasons") == 0)
+    classified.write.mode("overwrite").partitionBy("_ok").parquet(work_dir)
+    return stg.sparkSession.read.schema(classified.schema).parquet(work_dir)
 
 
 def build_star(stg: DataFrame, checkpoint: bool = True, work_dir: str | None = None) -> Star:
@@ -159,7 +159,7 @@ def build_star(stg: DataFrame, checkpoint: bool = True, work_dir: str | None = N
     """
     if work_dir:
         classified = write_classified(stg, work_dir)
-        ok = F.col("_ok").cast("string") == "true"
+        ok = F.col("_ok")
     else:
         classified = classify_staging(stg)
         ok = F.size("_reasons") == 0
