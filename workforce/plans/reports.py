@@ -347,14 +347,16 @@ def top_high_risk_by_department(wh: Warehouse, k: int = 5) -> DataFrame:
 
 def unused_job_rows(wh: Warehouse) -> DataFrame:
     """Job dimension rows no fact row refers to."""
-    used = wh.fact.select("job_key").where(F.col("job_key").isNotNull())
+    # Distinct first: a job key on a tenth of the fact collapses map-side.
+    used = wh.fact.select("job_key").where(F.col("job_key").isNotNull()).distinct()
     return (wh.dim_job.join(used, "job_key", "left_anti")
             .select("job_key", "Department", "JobRole", "JobLevel", "OverTime"))
 
 
 def employees_without_snapshot(wh: Warehouse) -> DataFrame:
     """Employee dimension rows with no fact row."""
-    used = wh.fact.select("employee_key").where(F.col("employee_key").isNotNull())
+    used = (wh.fact.select("employee_key").where(F.col("employee_key").isNotNull())
+            .distinct())
     return (wh.dim_employee.join(used, "employee_key", "left_anti")
             .select("employee_key", "EmployeeNumber"))
 
