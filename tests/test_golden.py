@@ -112,3 +112,11 @@ def test_empty_fact(spark, wh):
     assert rows(reports.attrition_by_department(empty)) == []
     assert rows(quality.audit_nulls(golden_staging(spark).limit(0))) == [
         (None, None, None, None)]
+
+
+def test_staging_audit_on_empty_staging(spark):
+    empty = golden_staging(spark).limit(0)
+    got = sorted(map(tuple, quality.staging_audit(empty).collect()), key=str)
+    assert got == sorted([("row_count", None, 0), ("nulls", "EmployeeNumber", 0),
+                          ("nulls", "Department", 0), ("nulls", "JobRole", 0),
+                          ("nulls", "MonthlyIncome", 0)], key=str)

@@ -68,7 +68,7 @@ def staging_audit(stg: DataFrame) -> DataFrame:
         F.col("Duplicate_Count").alias("value"))
     nulls = audit_nulls(stg)
     null_rows = unpivot_counts(nulls, [f"Null_{c}" for c in AUDIT_NULL_COLUMNS], "item", "value",
-                               zero_on_empty=False).select(
+                               zero_on_empty=True).select(
         F.lit("nulls").alias("audit"), F.regexp_replace("item", "^Null_", "").alias("item"),
         F.col("value").cast("long").alias("value"))
     return count.unionByName(spellings).unionByName(dups).unionByName(null_rows)

@@ -15,7 +15,7 @@ A flag counts as Yes (No) when, without surrounding spaces, it reads yes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.functions.labels import flag_group, is_flag_no, is_flag_yes
@@ -377,7 +377,7 @@ def executive_readout(wh: Warehouse, k: int = 10, min_size: int = 15) -> DataFra
         "avg_job_satisfaction")
 
     def section(df: DataFrame, name: str, segment, order) -> DataFrame:
-        from pyspark.sql import Window
+        # Each list is at most a few rows, so numbering them in one window is cheap.
         w = Window.orderBy(*order)
         return df.select(
             F.lit(name).alias("section"), F.row_number().over(w).alias("position"),
