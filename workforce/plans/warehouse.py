@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce.functions.labels import cleaned_label
-from workforce.operators.keys import assign_sequential_keys
+from workforce.operators.keys import assign_keys, assign_sequential_keys
 from workforce.plans.quality import build_violations, classify_staging
 from workforce.session import new_work_dir, remove_work_dir
 from workforce.sources.tables import Warehouse, table_path
@@ -79,10 +79,13 @@ def assign_employee_keys(stg: DataFrame) -> DataFrame:
 
 
 def build_dim_job(valid: DataFrame) -> DataFrame:
-    """One keyed row per distinct cleaned job combination; null education equals null."""
+    """One keyed row per distinct cleaned job combination; null education equals null.
+
+    The combinations are bounded by the label vocabularies, so after counting
+    them the keys usually come from one small window (:func:`assign_keys`).
+    """
     combos = valid.select(*JOB_ATTRIBUTES).distinct()
-    return assign_sequential_keys(combos, JOB_ATTRIBUTES, "job_key").select(
-        *JOB_ATTRIBUTES, "job_key")
+    return assign_keys(combos, JOB_ATTRIBUTES, "job_key").select(*JOB_ATTRIBUTES, "job_key")
 
 
 def lookup_job_keys(rows: DataFrame, dim_job: DataFrame) -> DataFrame:
