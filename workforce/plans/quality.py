@@ -117,25 +117,27 @@ def label_too_long(c: str) -> Column:
 def row_reason_array(dup_col: str | None = "_duplicate") -> Column:
     """Array of (reason, column_name) structs explaining why a row is invalid.
 
-    A cheap combined test runs first; the forty-entry array is only built
-    for rows that fail it, and valid rows get an empty array.
+    A cheap combined test runs first; the reasons are only assembled for
+    rows that fail it, and valid rows get an empty array.  The array is a
+    ``concat`` of one-element arrays, which stays in generated code (a
+    lambda ``filter`` would be interpreted row by row).
     """
+    empty = F.array().cast(reasons_type())
+
     def reason(name: str, column: str | None, cond) -> Column:
-        return F.when(cond, F.struct(F.lit(name).alias("reason"),
-                                     F.lit(column).cast("string").alias("column_name")))
+        entry = F.struct(F.lit(name).alias("reason"),
+                         F.lit(column).cast("string").alias("column_name"))
+        return F.when(cond, F.array(entry)).otherwise(empty)
 
-    bad = [F.col(c).isNull() for c in REQUIRED_COLUMNS]
-    parts = [reason("null", c, F.col(c).isNull()) for c in REQUIRED_COLUMNS]
+    checks = [("null", c, F.col(c).isNull()) for c in REQUIRED_COLUMNS]
     if dup_col:
-        bad.append(F.col(dup_col))
-        parts.append(reason("duplicate", None, F.col(dup_col)))
-    bad += [label_too_long(c) for c in CLEANED_LABELS]
-    parts += [reason("too_long", c, label_too_long(c)) for c in CLEANED_LABELS]
-    any_bad = bad[0]
-    for cond in bad[1:]:
+        checks.append(("duplicate", None, F.col(dup_col)))
+    checks += [("too_long", c, label_too_long(c)) for c in CLEANED_LABELS]
+    any_bad = checks[0][2]
+    for _, _, cond in checks[1:]:
         any_bad = any_bad | cond
-    reasons = F.filter(F.array(*parts), lambda x: x.isNotNull())
-    return F.when(any_bad, reasons).otherwise(F.array().cast(reasons_type()))
+    reasons = F.concat(*[reason(name, column, cond) for name, column, cond in checks])
+    return F.when(any_bad, reasons).otherwise(empty)
 
 
 def reasons_type() -> str:
