@@ -27,10 +27,19 @@ def field_fits(c: str) -> Column:
 
 
 def failing_columns() -> Column:
-    """Names of the fields that do not fit, in staging order (empty when all fit)."""
-    return F.filter(
-        F.array(*[F.when(~field_fits(c), F.lit(c)) for c in STAGING_NAMES]),
-        lambda x: x.isNotNull())
+    """Names of the fields that do not fit, in staging order (empty when all fit).
+
+    Lines that fit everywhere, nearly all of them, stop at the combined test;
+    the list is assembled as a ``concat`` of one-element arrays, which stays
+    in generated code.
+    """
+    empty = F.array().cast("array<string>")
+    fits = [(c, field_fits(c)) for c in STAGING_NAMES]
+    all_fit = fits[0][1]
+    for _, ok in fits[1:]:
+        all_fit = all_fit & ok
+    names = F.concat(*[F.when(ok, empty).otherwise(F.array(F.lit(c))) for c, ok in fits])
+    return F.when(all_fit, empty).otherwise(names)
 
 
 def typed_columns() -> list[Column]:
