@@ -17,6 +17,10 @@ but the resulting numbering is the global order whatever the boundaries are.
 The numbered rows are cut from their lineage with ``checkpoint()`` (a
 reliable checkpoint in the shared checkpoint folder), so a lost executor
 recomputes from that file rather than re-sampling the input.
+
+A table whose row count is checked to be small (a dimension bounded by its
+label vocabularies) is numbered by one ``row_number()`` window instead,
+which is deterministic and needs neither sampling nor a checkpoint.
 """
 
 from __future__ import annotations

@@ -15,12 +15,13 @@ rest, with their reasons, to a quarantine table.
 Plan shape: the classification (one partial aggregate of employee-number
 counts plus one join of repeated numbers) is written once to a work table
 split by validity, then the dimensions, the fact and the quarantine are cut
-from it.  The job dimension is a distinct
-over six labels (collapsed map-side, so the hottest job costs nothing), and
-the fact finds its job key with an equi-join that treats two null education
-fields as equal.  Keys come from :func:`assign_sequential_keys`, which never
-funnels rows through one task; ``snapshot_id`` equals ``employee_key``, as
-the fact has one row per employee.
+from it.  The job dimension is a distinct over six labels (collapsed
+map-side, so the hottest job costs nothing), numbered in one small window
+once its size is counted, and the fact finds its job key with an equi-join
+that treats two null education fields as equal.  Employee keys come from
+:func:`assign_sequential_keys`, which never funnels rows through one task;
+``snapshot_id`` equals ``employee_key``, as the fact has one row per
+employee.
 """
 
 from __future__ import annotations
