@@ -1,4 +1,4 @@
-"""A twelve-row staging table whose report results are worked out by hand."""
+"""A twelve-row staging table, made up for the tests, whose report results are worked out by hand."""
 
 from __future__ import annotations
 

@@ -64,3 +64,20 @@ def test_prevalence_matches_the_scores(wh):
 def test_tenure_bands_sum_to_the_fact(wh):
     total = reports.attrition_by_tenure_band(wh).agg(F.sum("employees")).first()[0]
     assert total == wh.fact.count()
+
+
+def test_readout_sections_in_order(wh):
+    rows = reports.executive_readout(wh).collect()
+    sections = [r["section"] for r in rows]
+    assert sections[0] == "executive_summary"
+    order = ["executive_summary", "top_department_role_drivers", "overtime_drivers_by_rate",
+             "tenure_drivers_by_size"]
+    assert sections == sorted(sections, key=order.index)
+    roles = [r for r in rows if r["section"] == "top_department_role_drivers"]
+    assert len(roles) <= 10
+    assert [r["attrition_rate_pct"] for r in roles] == sorted(
+        (r["attrition_rate_pct"] for r in roles), reverse=True)
+    tenure = [r["employees"] for r in rows if r["section"] == "tenure_drivers_by_size"]
+    assert tenure == sorted(tenure, reverse=True)
+    summary = reports.executive_summary(wh).first()
+    assert rows[0]["employees"] == summary["total_employees"]
