@@ -44,3 +44,67 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
         raise ValueError("k must be non-negative")
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
+
+
+def _better(c: Column, v, descending: bool, nulls_first: bool) -> Column:
+    """``c`` sorts strictly before the value ``v`` in this direction."""
+    if v is None:
+        return F.lit(False) if nulls_first else c.isNotNull()
+    ahead = c > F.lit(v) if descending else c < F.lit(v)
+    if nulls_first:
+        return c.isNull() | F.coalesce(ahead, F.lit(False))
+    return F.coalesce(ahead, F.lit(False))
+
+
+def not_after(specs: Sequence[tuple[str, bool, bool]], values: Sequence) -> Column:
+    """Rows that sort at or before ``values`` under ``specs`` (lexicographic).
+
+    ``specs`` are (column, descending, nulls_first); ``values`` is one row's
+    values of those columns.
+    """
+    cond = None
+    equal_so_far = F.lit(True)
+    for (name, descending, nulls_first), v in zip(specs, values):
+        c = F.col(name)
+        step = equal_so_far & _better(c, v, descending, nulls_first)
+        cond = step if cond is None else cond | step
+        equal_so_far = equal_so_far & c.eqNullSafe(F.lit(v))
+    return cond | equal_so_far if cond is not None else equal_so_far
+
+
+def spec_order(specs: Sequence[tuple[str, bool, bool]]) -> list[Column]:
+    out = []
+    for name, descending, nulls_first in specs:
+        c = F.col(name)
+        if descending:
+            out.append(c.desc_nulls_first() if nulls_first else c.desc_nulls_last())
+        else:
+            out.append(c.asc_nulls_first() if nulls_first else c.asc_nulls_last())
+    return out
+
+
+def top_k_matched(rows: DataFrame, lookup: DataFrame, key: str, prefix: Sequence[tuple],
+                  order: Sequence[Column], k: int, max_candidates: int = 1_000_000) -> DataFrame:
+    """The first ``k`` rows of ``rows`` inner-joined to ``lookup`` on ``key``, in ``order``.
+
+    ``order`` must start with ``prefix`` (specs over columns of ``rows``).
+    Rather than joining every row, take the k-th row's prefix values as a
+    cut, keep the rows at or before it (ties included), and join only those,
+    broadcast once their count is under ``max_candidates``.  If the join
+    leaves fewer than k (keys missing from ``lookup``), the cut widens.
+    Every row left out sorts strictly after at least k joined rows, so the
+    answer is exact; past ``max_candidates`` the plain join runs instead.
+    """
+    names = [s[0] for s in prefix]
+    n = max(k, 1)
+    while n <= max_candidates:
+        head = rows.select(*names).orderBy(*spec_order(prefix)).limit(n).collect()
+        exhausted = len(head) < n
+        candidates = rows if exhausted else rows.where(not_after(prefix, list(head[-1])))
+        if candidates.count() > max_candidates:
+            break
+        matched = F.broadcast(candidates).join(lookup, key, "inner")
+        if exhausted or matched.count() >= k:
+            return top_k(matched, order, k)
+        n *= 4
+    return top_k(rows.join(lookup, key, "inner"), order, k)

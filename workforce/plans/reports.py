@@ -31,7 +31,7 @@ from workforce.functions.rules import (
 )
 from workforce.operators.aggregate import Mean, attrition_by, attrition_by_dimension
 from workforce.operators.checks import keep_known_keys
-from workforce.operators.ranking import top_k, top_k_per_group, with_dense_rank
+from workforce.operators.ranking import top_k, top_k_matched, top_k_per_group, with_dense_rank
 from workforce.sources.tables import Warehouse
 
 EXECUTIVE_MEANS = (
@@ -324,9 +324,17 @@ def _action_order() -> list:
 
 def top_high_risk_employees(wh: Warehouse, k: int = 25) -> DataFrame:
     """The ``k`` current employees with the highest action score, lowest income first among
-    equals, with the dense rank of their score."""
-    scored = current_star_rows(wh).withColumn("risk_score", risk_score(ACTION_RULES))
-    top = top_k(scored, _action_order(), k).select(
+    equals, with the dense rank of their score.
+
+    The score and income come from the fact and the job dimension, so the
+    cut is found there; only the rows at or above the k-th (score, income)
+    are matched to the employee dimension (see :func:`top_k_matched`).
+    """
+    scored = (wh.fact.where(is_flag_no("Attrition")).join(wh.dim_job, "job_key", "inner")
+              .withColumn("risk_score", risk_score(ACTION_RULES)))
+    employees = wh.dim_employee.select("employee_key", "EmployeeNumber")
+    prefix = [("risk_score", True, False), ("MonthlyIncome", False, True)]
+    top = top_k_matched(scored, employees, "employee_key", prefix, _action_order(), k).select(
         "EmployeeNumber", "Department", "JobRole", "OverTime", "YearsAtCompany",
         "MonthlyIncome", "JobSatisfaction", "WorkLifeBalance", "risk_score", "snapshot_id")
     ranked = with_dense_rank(top, "risk_score", "risk_rank", _action_order())
