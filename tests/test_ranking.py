@@ -34,12 +34,14 @@ def tables(spark):
 
 
 @pytest.mark.parametrize("k", [1, 5, 25, 60])
-@pytest.mark.parametrize("max_candidates", [1_000_000, 40])
-def test_matches_plain_join(tables, k, max_candidates):
+@pytest.mark.parametrize("max_candidates,max_lookup", [(1_000_000, 0), (40, 0),
+                                                       (1_000_000, 1_000_000)])
+def test_matches_plain_join(tables, k, max_candidates, max_lookup):
     facts, lookup = tables
     want = [tuple(r) for r in top_k(facts.join(lookup, "key"), order(), k).collect()]
     got = [tuple(r) for r in top_k_matched(facts, lookup, "key", PREFIX, order(), k,
-                                           max_candidates=max_candidates).collect()]
+                                           max_candidates=max_candidates,
+                                           max_broadcast_lookup=max_lookup).collect()]
     assert got == want
 
 
@@ -50,3 +52,21 @@ def test_cut_keeps_ties_and_nulls(spark):
     assert kept == {(90, None), (90, 5), (80, None), (80, 3)}
     kept = {tuple(r) for r in df.where(not_after(PREFIX, [None, 1])).collect()}
     assert kept == {tuple(r) for r in df.collect()}
+
+
+@pytest.mark.parametrize("k", [1, 3, 7])
+@pytest.mark.parametrize("max_candidates,max_lookup", [(1_000_000, 0), (25, 0),
+                                                       (1_000_000, 1_000_000)])
+def test_per_group_matches_plain_join(spark, tables, k, max_candidates, max_lookup):
+    from workforce.operators.ranking import top_k_matched_per_group, top_k_per_group
+    facts, lookup = tables
+    facts = facts.withColumn("dept", F.when(F.col("sid") % 5 == 0, None)
+                             .otherwise((F.col("sid") % 4).cast("string")))
+    got = {tuple(r) for r in top_k_matched_per_group(
+        facts, lookup, "key", ["dept"], PREFIX, order(), k, "rank",
+        max_candidates=max_candidates, max_broadcast_lookup=max_lookup).select(*sorted(facts.columns + ["number", "rank"],
+                                                      key=lambda c: c)).collect()}
+    want = {tuple(r) for r in top_k_per_group(facts.join(lookup, "key"), ["dept"], order(), k,
+                                              "rank").select(*sorted(
+        facts.columns + ["number", "rank"], key=lambda c: c)).collect()}
+    assert got == want

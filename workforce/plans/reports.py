@@ -31,7 +31,12 @@ from workforce.functions.rules import (
 )
 from workforce.operators.aggregate import Mean, attrition_by, attrition_by_dimension
 from workforce.operators.checks import keep_known_keys
-from workforce.operators.ranking import top_k, top_k_matched, top_k_per_group, with_dense_rank
+from workforce.operators.ranking import (
+    top_k,
+    top_k_matched,
+    top_k_matched_per_group,
+    with_dense_rank,
+)
 from workforce.sources.tables import Warehouse
 
 EXECUTIVE_MEANS = (
@@ -344,9 +349,18 @@ def top_high_risk_employees(wh: Warehouse, k: int = 25) -> DataFrame:
 
 
 def top_high_risk_by_department(wh: Warehouse, k: int = 5) -> DataFrame:
-    """Per department, the ``k`` current employees with the highest action score."""
-    scored = current_star_rows(wh).withColumn("risk_score", risk_score(ACTION_RULES))
-    top = top_k_per_group(scored, ["Department"], _action_order(), k, "dept_rank")
+    """Per department, the ``k`` current employees with the highest action score.
+
+    Each department's cut is found on the fact side; only the rows at or
+    above it are matched to the employee dimension
+    (see :func:`top_k_matched_per_group`).
+    """
+    scored = (wh.fact.where(is_flag_no("Attrition")).join(wh.dim_job, "job_key", "inner")
+              .withColumn("risk_score", risk_score(ACTION_RULES)))
+    employees = wh.dim_employee.select("employee_key", "EmployeeNumber")
+    prefix = [("risk_score", True, False), ("MonthlyIncome", False, True)]
+    top = top_k_matched_per_group(scored, employees, "employee_key", ["Department"], prefix,
+                                  _action_order(), k, "dept_rank")
     return top.select("Department", "dept_rank", "EmployeeNumber", "snapshot_id",
                       "risk_score", "MonthlyIncome").orderBy("Department", "dept_rank")
 
