@@ -1,0 +1,20 @@
+"""Partition helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row checks.
+
+    A scan yields one task per file split, so a few large files would leave
+    most cores idle while dozens of fields per row are checked.  Only when
+    the input has fewer partitions than the cluster's default parallelism
+    are the rows redistributed (round robin, so no skew); large inputs
+    already have more splits than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

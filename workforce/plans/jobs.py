@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workforce.operators.partitioning import spread
 from workforce.plans import model, quality, reports, views, warehouse
 from workforce.schema import JOB_ATTRIBUTES
 from workforce.session import new_work_dir
@@ -334,7 +335,7 @@ def stage_feed_files(spark: SparkSession, data_dir: str, target: str | None = No
     blocks are recomputed.
     """
     target = (target or new_work_dir(spark, "feed")).rstrip("/")
-    checked = feed.with_failures(read_feed(spark, data_dir)).persist(
+    checked = feed.with_failures(spread(read_feed(spark, data_dir))).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         feed.staged_lines(checked).write.mode("append").parquet(f"{target}/staging")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions.labels import trim_spaces
 from workforce.functions.numbers import int_text_fits, text_fits
+from workforce.operators.partitioning import spread
 from workforce.operators.checks import null_counts, orphans, repeated_values, unpivot_counts
 from workforce.schema import (
     CLEANED_LABELS,
@@ -182,7 +183,7 @@ def with_duplicate_flag(stg: DataFrame, name: str = "_duplicate",
 
 def classify_staging(stg: DataFrame) -> DataFrame:
     """Staging rows with ``_reasons``: an empty array for rows fit for the warehouse."""
-    flagged = with_duplicate_flag(stg)
+    flagged = with_duplicate_flag(spread(stg))
     return flagged.withColumn("_reasons", row_reason_array()).drop("_duplicate")
 
 
