@@ -105,7 +105,7 @@ def check_types_feed(feed: DataFrame) -> DataFrame:
     for c in STAGING_NAMES:
         fits = int_text_fits(c) if c in INTEGER_COLUMNS else text_fits(c, LABEL_LENGTHS[c])
         misfit.append(F.sum(F.when(fits, 0).otherwise(1)).cast("long").alias(c))
-    return unpivot_counts(feed.agg(*misfit), STAGING_NAMES, "column_name", "violations")
+    return unpivot_counts(spread(feed).agg(*misfit), STAGING_NAMES, "column_name", "violations")
 
 
 # ---------------------------------------------------------------- staging row validity
