@@ -12,10 +12,6 @@ TABLES = ["staff_snapshot", "staff_feed_lines", "wh_dim_job", "wh_dim_employee",
           "wh_fact_snapshot"]
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
