@@ -84,9 +84,11 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
                    | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT))
     keeps_enough = (F.char_length("clean_text")
                     >= F.char_length("text") * F.lit(1 - MAX_LOST_SHARE))
-    return step.select("row", F.struct(
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text",
-        base_failed.alias("base_failed"), (~base_failed & keeps_enough).alias("kept")).alias("quality"))
+    quality = F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text",
+                       base_failed.alias("base_failed"), (~base_failed & keeps_enough).alias("kept"))
+    # Exploding one value keeps later filters above it; pushed below, a filter on the
+    # verdict would repeat all the expressions that the verdict rests on.
+    return step.select("row", F.explode(F.array(quality)).alias("quality"))
 
 
 def keep_clean_documents(docs: DataFrame, text: str = "text") -> DataFrame:
