@@ -165,11 +165,13 @@ def drop_shared_lines(docs: DataFrame, references: DataFrame | None = None,
     work folder.
     """
     spark = docs.sparkSession
+    folder = new_work_dir(spark, "line-references")
     if references is None:
-        folder = new_work_dir(spark, "line-references")
-        line_references(docs, id_col, text_col).write.parquet(folder)
-        references = spark.read.schema(REFERENCE_SCHEMA).parquet(folder)
-    shared = shared_lines(references)
+        line_references(docs, id_col, text_col).write.parquet(f"{folder}/all")
+        references = spark.read.schema(REFERENCE_SCHEMA).parquet(f"{folder}/all")
+    # Written, because a join with a table that is already dealt by key cannot split a hot key.
+    shared_lines(references).write.parquet(f"{folder}/shared")
+    shared = spark.read.schema("key binary, docs long, keeper long").parquet(f"{folder}/shared")
     lost = (_suspects(references, build_filters(shared)).join(shared, "key")
             .where("doc_id != keeper").groupBy("doc_id").agg(F.collect_set("key").alias("lost")))
 
