@@ -7,10 +7,10 @@ was reached earlier.  Two texts agree in a register with a chance equal to the
 probability Jaccard similarity of their weighted shingles.
 
 Registers are hashed in bands.  Within a band's bucket, documents are compared
-with pivots only, never all with all.  A pair counts when the exact Jaccard
+with a few pivots, never all with all.  A pair counts when the exact Jaccard
 similarity of its shingle sets reaches the threshold.  Linked documents become
-one class, and buckets that still hold several classes get new pivots, until a
-round links nothing more.
+one class.  Buckets that still hold several classes get new pivots, four times
+as many each round, until a round links nothing more.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.session import new_work_dir
@@ -29,6 +29,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4  # a pair at the threshold shares a bucket with a chance of 0.9998
 REGISTERS = BANDS * ROWS
+FIRST_PIVOTS = 4  # buckets of up to five documents are compared completely at once
 _MIX = [np.uint64(x | 1) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB,
                                    0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
@@ -95,26 +96,29 @@ def similarity(left: str, right: str) -> float:
 
 
 def connect(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of ``links`` (a, b): root is the smallest node it is linked to.
+    """(node, root) for the nodes of ``links`` (a, b): root is the smallest node a node is linked to.
 
-    Alternates two steps that hang nodes onto the smallest neighbour until
-    nothing moves; edges never outgrow the links, and each step is a minimum
-    per node and a join, so a node with many links needs no task of its own.
+    Nodes are hung onto their smallest neighbour until every tree is one level
+    deep.  Each step is a minimum per node and a join, so a node with many links
+    needs no task of its own, and edges never outnumber the links.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
+    def hang(edges: DataFrame, onto_larger: bool) -> DataFrame:
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        joined = edges.join(least, "a")
+        moved = joined.select(F.col("b").alias("a"), F.least("m", "a").alias("b"))
+        own = least.select("a", F.col("m").alias("b"))
+        return moved.where("a > b") if onto_larger else moved.unionAll(own).where("a > b")
+
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     while True:
-        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
-        edges = (small.select("a", F.col("m").alias("b")).unionAll(
-            small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct().checkpoint())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
+        edges = edges.checkpoint()
+        roles = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionAll(
+            edges.select("b", F.lit(0)))
+        deep = roles.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+        if deep.where("up > 1 OR (up = 1 AND least = 0)").isEmpty():
+            return edges.toDF("node", "root")
+        both = edges.unionAll(edges.select("b", "a"))
+        edges = hang(hang(both, True).distinct(), False).distinct()
 
 
 def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -154,33 +158,29 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def compared(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array([similarity(a, b) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.float64())
 
-    roots, turn = None, 0
+    roots, pivots = None, FIRST_PIVOTS
     while True:
         classed = (members.withColumn("class", F.col("doc_id")) if roots is None else
                    members.join(roots, members.doc_id == roots.node, "left")
                    .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("class")))
-        drawn = F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)).alias("h"), "doc_id", "class")
-        pivots = (classed.groupBy("bucket").agg(
-            F.min(F.struct("class", "doc_id")).alias("low"), F.max("class").alias("high"), F.min(drawn).alias("any"))
-            .where("low.class != high")
-            .select("bucket", F.explode(F.array(
-                F.struct(F.col("low.doc_id").alias("pivot"), F.col("low.class").alias("pivot_class")),
-                F.struct(F.col("any.doc_id").alias("pivot"), F.col("any.class").alias("pivot_class")))).alias("p"))
-            .select("bucket", "p.*").distinct())
-        # Each document is compared with the pivot that it shares most buckets with.
-        pairs = (classed.join(pivots, "bucket").where("class != pivot_class")
-                 .groupBy("doc_id", "class", "pivot", "pivot_class").agg(F.count("*").alias("shared"))
-                 .groupBy("doc_id", "class").agg(F.max(F.struct(
-                     "shared", F.xxhash64("pivot", F.lit(turn)).alias("h"), "pivot", "pivot_class")).alias("best"))
-                 .select("doc_id", "class", "best.pivot", "best.pivot_class"))
-        links = (pairs.join(texts.withColumnRenamed("text", "left"), "doc_id")
-                 .join(texts.select(F.col("doc_id").alias("pivot"), F.col("text").alias("right")), "pivot")
-                 .where(compared("left", "right") >= threshold)
-                 .select(F.col("class").alias("a"), F.col("pivot_class").alias("b")).checkpoint())
+        mixed = (classed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+                 .where("low < high").select("bucket"))
+        # The order depends on the document alone, so its buckets mostly agree on their pivots.
+        order = Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id", F.lit(pivots)))
+        chosen = (classed.join(mixed, "bucket").withColumn("place", F.row_number().over(order))
+                  .where(F.col("place") <= pivots)
+                  .select("bucket", F.col("doc_id").alias("pivot"), F.col("class").alias("pivot_class")))
+        pairs = (classed.join(chosen, "bucket").where("class != pivot_class")
+                 .select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b"),
+                         F.greatest("class", "pivot_class").alias("a_class"),
+                         F.least("class", "pivot_class").alias("b_class")).distinct())
+        links = (pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
+                 .where(compared("a_text", "b_text") >= threshold)
+                 .select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct().checkpoint())
         if links.isEmpty():
             break
-        known = links if roots is None else links.unionAll(roots.toDF("a", "b"))
-        roots, turn = connect(known), turn + 1
+        roots = connect(links if roots is None else links.unionAll(roots.toDF("a", "b")))
+        pivots *= 4
     found = sketches.join(first, "digest").select("doc_id", "keeper")
     if roots is not None:
         found = found.join(roots, found.keeper == roots.node, "left").select(
