@@ -68,8 +68,11 @@ class _Tokens:
         self.directions = np.random.default_rng(7).standard_normal((size, DIMENSIONS)).astype("f4")
 
     def _encode_many(self, chunks: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(x.ids, self.type).tobytes() for x in found]
+        packed = []
+        for i in range(0, len(chunks), 5_000):  # the library's results are large for a moment
+            found = self.library.encode_batch_fast(chunks[i:i + 5_000], add_special_tokens=False)
+            packed += [np.array(x.ids, self.type).tobytes() for x in found]
+        return packed
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [b"".join((*chunks, self.end)) for chunks in self.encoder.encode(texts)]
