@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from golden import golden_rows, golden_staging
 from workforce.plans import quality
+from workforce.functions.numbers import int_text_fits
 from workforce.schema import STAGING_NAMES, STAGING_SCHEMA
 from workforce.sources import staging
 from workforce.sources.feed import stage_feed
@@ -112,3 +114,32 @@ def test_feed_lines_split_into_staged_and_quarantined(spark):
         ["EmployeeNumber", "OverTime"]]
     counts = dict(map(tuple, quality.check_types_feed(feed).collect()))
     assert counts["EmployeeNumber"] == 1 and counts["OverTime"] == 1 and counts["Age"] == 0
+
+
+def test_failed_replacement_keeps_the_old_rows(spark, tmp_path):
+    old, bad = str(tmp_path / "staging"), str(tmp_path / "bad")
+    good = golden_staging(spark).limit(5)
+    good.write.parquet(old)
+    good.withColumn("Age", F.lit("not a number")).write.parquet(bad)  # made up to break the cast
+    with pytest.raises(Exception):
+        staging.replace_staging(spark, bad, old)
+    assert spark.read.parquet(old).count() == 5
+
+
+def test_staging_table_follows_the_current_root(spark, tmp_path):
+    for name in ("one", "two"):
+        staging.ensure_layers(spark, str(tmp_path / name), prefix="moved_")
+        where = spark.sql("DESCRIBE TABLE EXTENDED moved_stg.staging").where("col_name = 'Location'").first()
+        assert f"/{name}/stg/staging" in where.data_type
+
+
+def test_csv_lines_of_wrong_length_are_refused(spark, tmp_path):
+    path = tmp_path / "short.csv"
+    path.write_text(",".join(STAGING_NAMES) + "\n" + ",".join(["1"] * 20) + "\n")  # made-up short line
+    with pytest.raises(Exception):
+        staging.stage_csv(spark, str(path)).collect()
+
+
+def test_integers_with_a_line_end_do_not_fit(spark):
+    rows = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "t string")
+    assert [r[0] for r in rows.select(int_text_fits("t")).collect()] == [True, False, False]

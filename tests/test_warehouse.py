@@ -78,3 +78,9 @@ def test_sf_counts_are_consistent(spark, sf001):
     total = jobs.audit_row_count(spark, sf001).first()[0]
     assert sizes["dim_employee"] == sizes["fact_employee_snapshot"]
     assert sizes["fact_employee_snapshot"] + sizes["quarantine"] == total
+
+
+def test_returned_star_can_be_read_after_the_build(spark, tmp_path):
+    for build in (warehouse.rebuild_warehouse, warehouse.build_with_quarantine):
+        star = build(golden_staging(spark, GOLDEN_ROWS[:6]), str(tmp_path / build.__name__))
+        assert (star.fact.count(), star.quarantine.count()) == (6, 0) and star.dim_job.count() > 0

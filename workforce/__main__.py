@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if args.job == "build_warehouse" and not result.isEmpty():
+        raise SystemExit("staging breaks the warehouse's rules; nothing was written")
 
 
 if __name__ == "__main__":

@@ -75,7 +75,7 @@ def int_text_fits(c: Column | str) -> Column:
     because ``try_cast`` alone would also accept tabs and fractions.
     """
     t = F.trim(as_col(c))
-    ok = t.rlike(r"^[+-]?[0-9]+$") & t.try_cast("bigint").between(INT32_MIN, INT32_MAX)
+    ok = t.rlike(r"^[+-]?[0-9]+\z") & t.try_cast("bigint").between(INT32_MIN, INT32_MAX)
     return as_col(c).isNull() | F.coalesce(ok, F.lit(False))
 
 

@@ -190,6 +190,14 @@ def write_tables(tables: dict[str, DataFrame], target: str) -> None:
         df.write.mode("overwrite").parquet(table_path(target, name))
 
 
+def _written(star: Star, target: str, quarantine: DataFrame) -> Star:
+    """``star`` read back from ``target``; the built frames read a work folder that is gone."""
+    spark = star.fact.sparkSession
+    return Star(**{field: spark.read.parquet(table_path(target, name)) for field, name in (
+        ("dim_job", "dim_job"), ("dim_employee", "dim_employee"), ("fact", "fact_employee_snapshot"))},
+        quarantine=quarantine)
+
+
 def rebuild_warehouse(stg: DataFrame, target: str) -> Star:
     """Strict full refresh: validate, then overwrite the three tables.
 
@@ -208,7 +216,7 @@ def rebuild_warehouse(stg: DataFrame, target: str) -> Star:
         write_tables(tables, target)
     finally:
         remove_work_dir(stg.sparkSession, work)
-    return star
+    return _written(star, target, star.quarantine.limit(0))  # nothing was kept out
 
 
 def build_with_quarantine(stg: DataFrame, target: str) -> Star:
@@ -219,7 +227,7 @@ def build_with_quarantine(stg: DataFrame, target: str) -> Star:
         write_tables(star.tables(), target)
     finally:
         remove_work_dir(stg.sparkSession, work)
-    return star
+    return _written(star, target, stg.sparkSession.read.parquet(table_path(target, "quarantine")))
 
 
 def table_sizes(spark, target: str, names=("dim_job", "dim_employee", "fact_employee_snapshot",

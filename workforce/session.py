@@ -4,12 +4,13 @@ Jobs that write (staging, warehouse rebuilds, streaming sinks and their
 checkpoints) keep their files under the folder the cluster names in
 ``spark.checkpoint.dir``.  On a cluster that folder must be shared storage
 (HDFS, object store); a machine-local folder would lose data when an executor
-goes away.  Only a local-mode session with no such setting gets a private
-temporary folder, which is what tests use.
+goes away.  Only :func:`build_session` on a single machine picks a private
+temporary folder; any other session without the setting gets an error.
 """
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -46,31 +47,23 @@ def build_session(master: str | None = None, app_name: str = "workforce",
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
+    # A session started from plain Python without a cluster's address runs on this machine
+    # alone, so a temporary folder is shared by all of it; spark-submit brings its own settings.
+    alone = master.startswith("local") if master else "PYSPARK_GATEWAY_PORT" not in os.environ
+    if alone and CHECKPOINT_CONF not in conf:
+        conf[CHECKPOINT_CONF] = tempfile.mkdtemp(prefix="workforce-")
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
-
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session runs in local mode, a private temporary folder is created and
-    recorded in the session; on a cluster an unset value is an error.
-    """
+    """The shared folder for checkpoints and written tables, as ``spark.checkpoint.dir`` names it."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return str(root).rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage the executors can reach")
-    root = tempfile.mkdtemp(prefix="workforce-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage the executors can "
+                           "reach, or build the session with workforce.session.build_session")
+    return str(root).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:

@@ -23,7 +23,7 @@ from workforce.schema import (
     STAGING_NAMES,
     STAGING_SCHEMA,
 )
-from workforce.session import path_exists
+from workforce.session import new_work_dir, path_exists, remove_work_dir
 
 LAYERS = ("stg", "dw", "rpt")
 
@@ -65,11 +65,15 @@ def load_staging_once(spark: SparkSession, source_path: str, staging_path: str)
 def replace_staging(spark: SparkSession, source_path: str, staging_path: str) -> None:
     """Replace staging's rows with the landed table's, overriding the load-once guard.
 
-    A missing source raises and leaves staging as it was.
+    A missing source, or one with a value that does not fit, raises and leaves
+    staging as it was: the new rows are written beside it first.
     """
     if not path_exists(spark, source_path):
         raise FileNotFoundError(f"no landed table at {source_path}; staging left unchanged")
-    stage_copy(spark.read.parquet(source_path)).write.mode("overwrite").parquet(staging_path)
+    checked = new_work_dir(spark, "replacement")
+    stage_copy(spark.read.parquet(source_path)).write.parquet(checked)
+    read_staging_table(spark, checked).write.mode("overwrite").parquet(staging_path)
+    remove_work_dir(spark, checked)
 
 
 def read_staging_table(spark: SparkSession, staging_path: str) -> DataFrame:
@@ -90,10 +94,9 @@ def ensure_layers(spark: SparkSession, root: str, prefix: str = "") -> str:
     if not path_exists(spark, staging_path):
         spark.createDataFrame([], STAGING_SCHEMA).write.mode("ignore").parquet(staging_path)
     name = f"{prefix}stg.staging"
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=staging_path, source="parquet")
+    # The name follows the current root; dropping an external table leaves its files alone.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=staging_path, source="parquet")
     return staging_path
 
 
@@ -111,9 +114,11 @@ def stage_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Columns are matched by header name.  Every field is read as text, checked
     against its staging type and declared length, and only then parsed; a
-    field that does not fit raises instead of being silently nulled.
+    field that does not fit raises instead of being silently nulled, and so
+    does a line with too few or too many fields.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("mode", "FAILFAST").option("columnPruning", False)
            .option("nullValue", "").option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).csv(path))
     missing = [c for c in STAGING_NAMES if c not in raw.columns]
