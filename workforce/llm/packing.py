@@ -142,14 +142,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
               .select("range", (F.sum("total").over(order) - F.col("total")).alias("first")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind, current, position = _tokens(tokenizer).type, None, 0
+        current, position = None, 0
         for batch in batches:
             picked, columns = [], [[], [], [], [], []]
-            for row, (name, first, packed) in enumerate(zip(*(
-                    batch[c].to_pylist() for c in ("range", "first", "packed")))):
+            for row, (name, first, tokens, packed) in enumerate(zip(*(
+                    batch[c].to_pylist() for c in ("range", "first", "tokens", "packed")))):
                 if name != current:
                     current, position = name, first
-                ids = np.frombuffer(packed, kind).astype("<u4")
+                ids = np.frombuffer(packed, f"<u{len(packed) // tokens}").astype("<u4")
                 start = 0
                 while start < len(ids):
                     piece = ids[start:start + length - position % length]
@@ -165,6 +165,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
 
     return (ranged.join(F.broadcast(firsts), "range").repartition(partitions, "range")
             .sortWithinPartitions("range", "key", "id", "packed")
-            .select("range", "first", "id", "packed")
+            .select("range", "first", "id", "tokens", "packed")
             .mapInArrow(cut, f"id {id_type}, start long, ids binary, doc_tokens long, "
                              "sequence_id long, offset long"))

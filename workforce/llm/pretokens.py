@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
-REMEMBERED = 500_000  # chunks; a full memory is emptied and fills again
+REMEMBERED = 300_000  # chunks; a full memory is emptied and fills again
 
 _ODD_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
