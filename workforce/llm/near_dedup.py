@@ -7,10 +7,14 @@ was reached earlier.  Two texts agree in a register with a chance equal to the
 probability Jaccard similarity of their weighted shingles.
 
 Registers are hashed in bands.  Within a band's bucket, documents are compared
-with a few pivots, never all with all.  A pair counts when the exact Jaccard
-similarity of its shingle sets reaches the threshold.  Linked documents become
-one class.  Buckets that still hold several classes get new pivots, four times
-as many each round, until a round links nothing more.
+with pivots, the first of them alone in a few bands at the start.  A pair counts
+when the exact Jaccard similarity of its shingle sets reaches the threshold, and
+linked documents become one class.  From then on only documents outside the
+first pivot's class are compared further, with four times as many pivots each
+round.  So a large group of near copies costs one comparison a member, and a
+bucket of up to 64 documents is compared completely.  A larger bucket goes on for
+as long as its pivots link anything.  What stays apart there mostly shares one
+passage; pairs that are alike beyond it meet again in the smaller buckets.
 """
 
 from __future__ import annotations
@@ -29,7 +33,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4  # a pair at the threshold shares a bucket with a chance of 0.9998
 REGISTERS = BANDS * ROWS
-FIRST_PIVOTS = 4  # buckets of up to five documents are compared completely at once
+FIRST_BANDS = 4  # searched first, with one pivot a bucket
+FIRST_PIVOTS = 2  # for every bucket once the first bands are done
+COMPLETE = 64  # buckets of up to this many documents are compared completely
 _MIX = [np.uint64(x | 1) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB,
                                    0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
@@ -88,13 +94,16 @@ def _bands(text: str) -> list[int]:
     return [xxhash.xxh3_64_intdigest(row.tobytes(), band) - 2**63 for band, row in enumerate(rows)]
 
 
-def similarity(left: str, right: str) -> float:
-    """Jaccard similarity of the shingle sets."""
-    a, b = shingles(left)[0], shingles(right)[0]
+def _overlap(a: np.ndarray, b: np.ndarray) -> float:
     common = len(np.intersect1d(a, b, assume_unique=True))
     return common / max(1, len(a) + len(b) - common)
 
 
+def similarity(left: str, right: str) -> float:
+    """Jaccard similarity of the shingle sets."""
+    return _overlap(shingles(left)[0], shingles(right)[0])
+
+
 def connect(links: DataFrame) -> DataFrame:
     """(node, root) for the nodes of ``links`` (a, b): root is the smallest node a node is linked to.
 
@@ -147,40 +156,65 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     first = sketches.groupBy("digest").agg(F.min("doc_id").alias("keeper"))
     # One document per text stands for its copies; buckets of one document can link nothing.
     members = (sketches.join(first, (sketches.digest == first.digest) & (F.col("doc_id") == F.col("keeper")))
-               .select("doc_id", F.explode("bands").alias("bucket")).distinct())
+               .select("doc_id", F.posexplode("bands").alias("band", "bucket")).distinct())
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = members.join(crowded, "bucket").checkpoint()
+
+    @F.arrow_udf("binary")
+    def shingled(texts: pa.Array) -> pa.Array:
+        return pa.array([shingles(t)[0].tobytes() for t in texts.to_pylist()], pa.binary())
+
     (source.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-     .write.parquet(f"{folder}/texts"))
-    texts = spark.read.parquet(f"{folder}/texts")
+     .select("doc_id", shingled("text").alias("items")).write.parquet(f"{folder}/shingles"))
+    shingle_sets = spark.read.parquet(f"{folder}/shingles")
 
     @F.arrow_udf("double")
     def compared(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([similarity(a, b) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.float64())
-
-    roots, pivots = None, FIRST_PIVOTS
+        return pa.array([_overlap(np.frombuffer(a.as_buffer(), "u8"), np.frombuffer(b.as_buffer(), "u8"))
+                         for a, b in zip(left, right)], pa.float64())
+
+    # One order for all rounds: pivots are never tried twice, a bucket's first pivot stays the
+    # same, and since the order depends on the document alone, its buckets mostly agree on it.
+    hashed = F.xxhash64("doc_id")
+    order = Window.partitionBy("bucket").orderBy(hashed, "doc_id")
+    roots, fruitful, searched, tried, pivots = None, None, members.where(F.col("band") < FIRST_BANDS), 0, 1
     while True:
-        classed = (members.withColumn("class", F.col("doc_id")) if roots is None else
-                   members.join(roots, members.doc_id == roots.node, "left")
+        classed = (searched.withColumn("class", F.col("doc_id")) if roots is None else
+                   searched.join(roots, searched.doc_id == roots.node, "left")
                    .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("class")))
-        mixed = (classed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-                 .where("low < high").select("bucket"))
-        # The order depends on the document alone, so its buckets mostly agree on their pivots.
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id", F.lit(pivots)))
-        chosen = (classed.join(mixed, "bucket").withColumn("place", F.row_number().over(order))
-                  .where(F.col("place") <= pivots)
-                  .select("bucket", F.col("doc_id").alias("pivot"), F.col("class").alias("pivot_class")))
-        pairs = (classed.join(chosen, "bucket").where("class != pivot_class")
-                 .select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b"),
-                         F.greatest("class", "pivot_class").alias("a_class"),
-                         F.least("class", "pivot_class").alias("b_class")).distinct())
-        links = (pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
-                 .where(compared("a_text", "b_text") >= threshold)
-                 .select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct().checkpoint())
-        if links.isEmpty():
+        mixed = (classed.groupBy("bucket")
+                 .agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"),
+                      F.min_by("class", F.struct(hashed, "doc_id")).alias("first_class"))
+                 .where((F.col("low") < F.col("high")) & (F.col("size") > tried)))
+        if tried:
+            mixed = mixed.join(fruitful, "bucket", "left").where((F.col("size") <= COMPLETE) | F.col("linked"))
+        chosen = (classed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
+                  .where(F.col("place") > tried).groupBy("bucket")
+                  .agg(F.collect_list(F.struct(F.col("doc_id").alias("id"), "class")).alias("pivots")))
+        open_buckets = mixed.select("bucket", "first_class").join(chosen, "bucket").checkpoint()
+        if open_buckets.isEmpty() and searched is members:
             break
-        roots = connect(links if roots is None else links.unionAll(roots.toDF("a", "b")))
-        pivots *= 4
+        pairs = (classed.join(open_buckets, "bucket").where("class != first_class")
+                 .select("bucket", "doc_id", "class", F.explode("pivots").alias("pivot"))
+                 .where("class != pivot.class")
+                 .groupBy(F.greatest("doc_id", "pivot.id").alias("a"), F.least("doc_id", "pivot.id").alias("b"),
+                          F.greatest("class", "pivot.class").alias("a_class"),
+                          F.least("class", "pivot.class").alias("b_class"))
+                 .agg(F.collect_set("bucket").alias("buckets")))
+        links = (pairs.join(shingle_sets.toDF("a", "a_items"), "a").join(shingle_sets.toDF("b", "b_items"), "b")
+                 # Sets whose sizes differ too much cannot be that similar.
+                 .where(F.least(F.octet_length("a_items"), F.octet_length("b_items"))
+                        >= threshold * F.greatest(F.octet_length("a_items"), F.octet_length("b_items")))
+                 .where(compared("a_items", "b_items") >= threshold)
+                 .select(F.col("a_class").alias("a"), F.col("b_class").alias("b"), "buckets").checkpoint())
+        if not links.isEmpty():
+            edges = links.select("a", "b")
+            roots = connect(edges if roots is None else edges.unionAll(roots.toDF("a", "b")))
+        fruitful = links.select(F.explode("buckets").alias("bucket")).distinct().withColumn("linked", F.lit(True))
+        if searched is members:
+            tried, pivots = pivots, pivots * 4
+        else:
+            searched, pivots = members, FIRST_PIVOTS
     found = sketches.join(first, "digest").select("doc_id", "keeper")
     if roots is not None:
         found = found.join(roots, found.keeper == roots.node, "left").select(
