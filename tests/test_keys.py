@@ -26,13 +26,3 @@ def test_keys_with_null_and_multi_column_order(spark):
     keyed = assign_sequential_keys(df, ["x", "y"], "key", num_partitions=3)
     got = {(r["x"], r["y"]): r["key"] for r in keyed.collect()}
     assert got == {(None, 1): 1, ("a", None): 2, ("a", 2): 3, ("b", None): 4}
-
-
-def test_small_and_large_paths_agree(spark):
-    from workforce.operators.keys import assign_keys
-    df = spark.createDataFrame([("b", 2), ("a", None), (None, 1), ("a", 3), ("c", 0)],
-                               "x string, y int")
-    small = assign_keys(df, ["x", "y"], "key")
-    large = assign_keys(df, ["x", "y"], "key", max_small_rows=2)
-    assert sorted(map(tuple, small.collect()), key=str) == sorted(
-        map(tuple, large.collect()), key=str)

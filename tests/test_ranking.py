@@ -1,4 +1,4 @@
-"""Top-k over a join, found from a cut on the fact side, equals the plain join's top-k."""
+"""Top-k over a join, cut to the first rows of every key beforehand, equals the plain join's top-k."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from workforce.operators.ranking import not_after, top_k, top_k_matched
-
-PREFIX = [("score", True, False), ("income", False, True)]
+from workforce.operators.ranking import top_k, top_k_matched, top_k_per_group
+from workforce.plans import jobs
 
 
 def order():
@@ -17,6 +16,10 @@ def order():
             F.col("number").asc_nulls_first(), F.col("sid").asc()]
 
 
+def row_order():
+    return [F.col("score").desc(), F.col("income").asc_nulls_first(), F.col("sid").asc()]
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     rng = random.Random(7)
@@ -24,7 +27,7 @@ def tables(spark):
     for sid in range(400):
         score = rng.choice([0, 10, 30, 50, 80, None])
         income = rng.choice([None, 1000, 2000, 2000, 3000, rng.randint(1000, 9000)])
-        rows.append((sid, sid % 150, score, income))
+        rows.append((sid, 3 if sid % 3 == 0 else sid % 150, score, income))  # a third share one key
     # The best-scored rows point at employee keys with no dimension row.
     rows += [(1000 + i, 5000 + i, 90, None) for i in range(30)]
     facts = spark.createDataFrame(rows, "sid long, key long, score int, income int")
@@ -34,39 +37,28 @@ def tables(spark):
 
 
 @pytest.mark.parametrize("k", [1, 5, 25, 60])
-@pytest.mark.parametrize("max_candidates,max_lookup", [(1_000_000, 0), (40, 0),
-                                                       (1_000_000, 1_000_000)])
-def test_matches_plain_join(tables, k, max_candidates, max_lookup):
+def test_matches_plain_join(tables, k):
     facts, lookup = tables
-    want = [tuple(r) for r in top_k(facts.join(lookup, "key"), order(), k).collect()]
-    got = [tuple(r) for r in top_k_matched(facts, lookup, "key", PREFIX, order(), k,
-                                           max_candidates=max_candidates,
-                                           max_broadcast_lookup=max_lookup).collect()]
-    assert got == want
-
-
-def test_cut_keeps_ties_and_nulls(spark):
-    df = spark.createDataFrame([(90, None), (90, 5), (80, None), (80, 3), (80, 4), (None, 1)],
-                               "score int, income int")
-    kept = {tuple(r) for r in df.where(not_after(PREFIX, [80, 3])).collect()}
-    assert kept == {(90, None), (90, 5), (80, None), (80, 3)}
-    kept = {tuple(r) for r in df.where(not_after(PREFIX, [None, 1])).collect()}
-    assert kept == {tuple(r) for r in df.collect()}
+    want = top_k(facts.join(lookup, "key"), order(), k).collect()
+    assert top_k_matched(facts, lookup, "key", row_order(), order(), k).collect() == want
 
 
 @pytest.mark.parametrize("k", [1, 3, 7])
-@pytest.mark.parametrize("max_candidates,max_lookup", [(1_000_000, 0), (25, 0),
-                                                       (1_000_000, 1_000_000)])
-def test_per_group_matches_plain_join(spark, tables, k, max_candidates, max_lookup):
-    from workforce.operators.ranking import top_k_matched_per_group, top_k_per_group
+def test_per_group_matches_plain_join(tables, k):
     facts, lookup = tables
-    facts = facts.withColumn("dept", F.when(F.col("sid") % 5 == 0, None)
-                             .otherwise((F.col("sid") % 4).cast("string")))
-    got = {tuple(r) for r in top_k_matched_per_group(
-        facts, lookup, "key", ["dept"], PREFIX, order(), k, "rank",
-        max_candidates=max_candidates, max_broadcast_lookup=max_lookup).select(*sorted(facts.columns + ["number", "rank"],
-                                                      key=lambda c: c)).collect()}
-    want = {tuple(r) for r in top_k_per_group(facts.join(lookup, "key"), ["dept"], order(), k,
-                                              "rank").select(*sorted(
-        facts.columns + ["number", "rank"], key=lambda c: c)).collect()}
-    assert got == want
+    facts = facts.withColumn("dept", F.when(F.col("sid") % 5 != 0, (F.col("sid") % 4).cast("string")))
+    columns = ["dept", "rank", "sid", "key", "score", "income", "number"]
+    got = top_k_matched(facts, lookup, "key", row_order(), order(), k, ["dept"]).select(columns)
+    want = top_k_per_group(facts.join(lookup, "key"), ["dept"], order(), k).select(columns)
+    assert set(got.collect()) == set(want.collect())
+
+
+def test_building_the_lists_starts_no_job(spark, sf001):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "plans only")
+    try:
+        jobs.top_high_risk_employees(spark, sf001)
+        jobs.top_high_risk_by_department(spark, sf001)
+        assert not tracker.getJobIdsForGroup("building")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

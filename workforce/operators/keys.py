@@ -17,10 +17,6 @@ but the resulting numbering is the global order whatever the boundaries are.
 The numbered rows are cut from their lineage with ``checkpoint()`` (a
 reliable checkpoint in the shared checkpoint folder), so a lost executor
 recomputes from that file rather than re-sampling the input.
-
-A table whose row count is checked to be small (a dimension bounded by its
-label vocabularies) is numbered by one ``row_number()`` window instead,
-which is deterministic and needs neither sampling nor a checkpoint.
 """
 
 from __future__ import annotations
@@ -33,30 +29,6 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33
 
 
-# Up to this many rows, keys come from one window in one task (see below).
-SMALL_TABLE_ROWS = 1_000_000
-
-
-def assign_keys_small(df: DataFrame, order: Sequence[str], key_name: str) -> DataFrame:
-    """``row_number()`` in ``order`` over the whole (small, bounded) table in one task.
-
-    Deterministic, because the order is total on distinct rows, so the keys
-    are the same whenever the plan is recomputed and need no checkpoint.
-    Only for tables whose size has been checked (see :func:`assign_keys`).
-    """
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return df.withColumn(key_name, F.row_number().over(w).cast("long"))
-
-
-def assign_keys(df: DataFrame, order: Sequence[str], key_name: str,
-                max_small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Keys 1..n in ``order``: one window for a table counted under
-    ``max_small_rows``, the range-partitioned numbering otherwise."""
-    if df.count() <= max_small_rows:
-        return assign_keys_small(df, order, key_name)
-    return assign_sequential_keys(df, order, key_name)
-
-
 def assign_sequential_keys(df: DataFrame, order: Sequence[str], key_name: str,
                            num_partitions: int | None = None,
                            checkpoint: bool = True) -> DataFrame:

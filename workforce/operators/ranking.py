@@ -46,141 +46,18 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
 
 
-def _better(c: Column, v, descending: bool, nulls_first: bool) -> Column:
-    """``c`` sorts strictly before the value ``v`` in this direction."""
-    if v is None:
-        return F.lit(False) if nulls_first else c.isNotNull()
-    ahead = c > F.lit(v) if descending else c < F.lit(v)
-    if nulls_first:
-        return c.isNull() | F.coalesce(ahead, F.lit(False))
-    return F.coalesce(ahead, F.lit(False))
-
-
-def not_after(specs: Sequence[tuple[str, bool, bool]], values: Sequence) -> Column:
-    """Rows that sort at or before ``values`` under ``specs`` (lexicographic).
-
-    ``specs`` are (column, descending, nulls_first); ``values`` is one row's
-    values of those columns.
-    """
-    cond = None
-    equal_so_far = F.lit(True)
-    for (name, descending, nulls_first), v in zip(specs, values):
-        c = F.col(name)
-        step = equal_so_far & _better(c, v, descending, nulls_first)
-        cond = step if cond is None else cond | step
-        equal_so_far = equal_so_far & c.eqNullSafe(F.lit(v))
-    return cond | equal_so_far if cond is not None else equal_so_far
-
-
-def spec_order(specs: Sequence[tuple[str, bool, bool]]) -> list[Column]:
-    out = []
-    for name, descending, nulls_first in specs:
-        c = F.col(name)
-        if descending:
-            out.append(c.desc_nulls_first() if nulls_first else c.desc_nulls_last())
-        else:
-            out.append(c.asc_nulls_first() if nulls_first else c.asc_nulls_last())
-    return out
-
-
-# A lookup table counted under this many rows is broadcast whole instead.
-MAX_BROADCAST_LOOKUP_ROWS = 2_000_000
-
-
-def top_k_matched(rows: DataFrame, lookup: DataFrame, key: str, prefix: Sequence[tuple],
-                  order: Sequence[Column], k: int, max_candidates: int = 1_000_000,
-                  max_broadcast_lookup: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """The first ``k`` rows of ``rows`` inner-joined to ``lookup`` on ``key``, in ``order``.
-
-    ``order`` must start with ``prefix`` (specs over columns of ``rows``).
-    Rather than joining every row, take the k-th row's prefix values as a
-    cut, keep the rows at or before it (ties included), and join only those,
-    broadcast once their count is under ``max_candidates``.  If the join
-    leaves fewer than k (keys missing from ``lookup``), the cut widens.
-    Every row left out sorts strictly after at least k joined rows, so the
-    answer is exact; past ``max_candidates`` the plain join runs instead.
-    A lookup counted under ``max_broadcast_lookup`` rows is simply broadcast:
-    then no side is shuffled and one pass suffices.
-    """
-    if lookup.count() <= max_broadcast_lookup:
-        return top_k(rows.join(F.broadcast(lookup), key, "inner"), order, k)
-    names = [s[0] for s in prefix]
-    n = max(k, 1)
-    while n <= max_candidates:
-        head = rows.select(*names).orderBy(*spec_order(prefix)).limit(n).collect()
-        exhausted = len(head) < n
-        candidates = rows if exhausted else rows.where(not_after(prefix, list(head[-1])))
-        if candidates.count() > max_candidates:
-            break
-        matched = F.broadcast(candidates).join(lookup, key, "inner")
-        if exhausted or matched.count() >= k:
-            return top_k(matched, order, k)
-        n *= 4
-    return top_k(rows.join(lookup, key, "inner"), order, k)
-
-
-def _better_col(c: Column, v: Column, descending: bool, nulls_first: bool) -> Column:
-    """``c`` sorts strictly before the column value ``v`` in this direction."""
-    ahead = F.coalesce(c > v if descending else c < v, F.lit(False))
-    if nulls_first:
-        return F.when(v.isNull(), F.lit(False)).otherwise(c.isNull() | ahead)
-    return F.when(v.isNull(), c.isNotNull()).otherwise(ahead)
-
-
-def not_after_columns(specs: Sequence[tuple[str, bool, bool]], cut: str) -> Column:
-    """Rows that sort at or before the struct column ``cut`` under ``specs``."""
-    cond = None
-    equal_so_far = F.lit(True)
-    for name, descending, nulls_first in specs:
-        c, v = F.col(name), F.col(f"{cut}.{name}")
-        step = equal_so_far & _better_col(c, v, descending, nulls_first)
-        cond = step if cond is None else cond | step
-        equal_so_far = equal_so_far & c.eqNullSafe(v)
-    return cond | equal_so_far
-
-
-def top_k_matched_per_group(rows: DataFrame, lookup: DataFrame, key: str,
-                            group: Sequence[str], prefix: Sequence[tuple],
-                            order: Sequence[Column], k: int, rank_name: str = "rank",
-                            max_candidates: int = 1_000_000,
-                            max_broadcast_lookup: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """Per group, the first ``k`` rows of ``rows`` joined to ``lookup``, numbered 1..k.
-
-    The per-group form of :func:`top_k_matched`: each group's cut is its
-    n-th row by ``prefix`` (a limited window, so at most n rows per group and
-    task are shuffled); rows at or before their group's cut, and all rows of
-    groups with fewer than n, are joined to ``lookup`` once their count is
-    under ``max_candidates``.  When some group keeps fewer than k joined rows
-    although it had more candidates to give, n grows.  Past
-    ``max_candidates`` the plain join runs instead, and a lookup counted
-    under ``max_broadcast_lookup`` rows is simply broadcast.
+def top_k_matched(rows: DataFrame, lookup: DataFrame, key: str, row_order: Sequence[Column],
+                  order: Sequence[Column], k: int, group: Sequence[str] = (),
+                  rank_name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of ``rows`` inner-joined to ``lookup`` in ``order``, overall or per ``group``.
+
+    ``lookup`` holds one row per ``key``, and ``row_order`` is ``order`` without
+    the columns of ``lookup``.  Those are the same for all rows of a key, so a
+    key's rows beyond its first ``k`` can never be in the result: they are left
+    out before the shuffle, and a key that holds a third of all rows costs no
+    more than ``k`` rows a task.  With ``group`` the rows are numbered 1..k in
+    ``rank_name``.
     """
-    if lookup.count() <= max_broadcast_lookup:
-        return top_k_per_group(rows.join(F.broadcast(lookup), key, "inner"), group, order, k,
-                               rank_name)
-    names = [s[0] for s in prefix]
-    n = max(k, 1)
-    while n <= max_candidates:
-        ranked = top_k_per_group(rows.select(*group, *names), group, spec_order(prefix), n,
-                                 "_pos")
-        cut_keys = [f"_cut_key{i}" for i in range(len(group))]
-        cuts = ranked.where(F.col("_pos") == n).select(
-            *[F.col(g).alias(c) for g, c in zip(group, cut_keys)],
-            F.struct(*names).alias("_cut"))
-        if cuts.count() > max_candidates:
-            break
-        same_group = [F.col(g).eqNullSafe(F.col(c)) for g, c in zip(group, cut_keys)]
-        keyed = rows.join(F.broadcast(cuts), same_group, "left").drop(*cut_keys)
-        candidates = keyed.where(F.col("_cut").isNull() | not_after_columns(prefix, "_cut"))
-        if candidates.count() > max_candidates:
-            break
-        matched = F.broadcast(candidates).join(lookup, key, "inner")
-        # Groups that were cut (they hold more rows) must keep at least k matches,
-        # including groups none of whose candidates matched at all.
-        counts = matched.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-        short = (cuts.join(counts, same_group, "left")
-                 .where(F.coalesce(F.col("_n"), F.lit(0)) < k))
-        if short.isEmpty():
-            return top_k_per_group(matched.drop("_cut"), group, order, k, rank_name)
-        n *= 4
-    return top_k_per_group(rows.join(lookup, key, "inner"), group, order, k, rank_name)
+    first = top_k_per_group(rows, [key, *group], row_order, k, "_place").drop("_place")
+    matched = first.join(lookup, key, "inner")
+    return top_k_per_group(matched, group, order, k, rank_name) if group else top_k(matched, order, k)

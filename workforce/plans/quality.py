@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from workforce.functions.labels import trim_spaces
 from workforce.functions.numbers import int_text_fits, text_fits
-from workforce.operators.partitioning import spread
 from workforce.operators.checks import null_counts, orphans, repeated_values, unpivot_counts
 from workforce.schema import (
     CLEANED_LABELS,
@@ -105,7 +104,7 @@ def check_types_feed(feed: DataFrame) -> DataFrame:
     for c in STAGING_NAMES:
         fits = int_text_fits(c) if c in INTEGER_COLUMNS else text_fits(c, LABEL_LENGTHS[c])
         misfit.append(F.sum(F.when(fits, 0).otherwise(1)).cast("long").alias(c))
-    return unpivot_counts(spread(feed).agg(*misfit), STAGING_NAMES, "column_name", "violations")
+    return unpivot_counts(feed.agg(*misfit), STAGING_NAMES, "column_name", "violations")
 
 
 # ---------------------------------------------------------------- staging row validity
@@ -145,10 +144,6 @@ def reasons_type() -> str:
     return "array<struct<reason:string,column_name:string>>"
 
 
-# Above this many repeated employee numbers the flag join shuffles instead of broadcasting.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
 def repeated_numbers(stg: DataFrame) -> DataFrame:
     """Non-null employee numbers held by more than one row.
 
@@ -160,20 +155,15 @@ def repeated_numbers(stg: DataFrame) -> DataFrame:
             .where(F.col("_n") > 1).select("EmployeeNumber"))
 
 
-def with_duplicate_flag(stg: DataFrame, name: str = "_duplicate",
-                        max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def with_duplicate_flag(stg: DataFrame, name: str = "_duplicate") -> DataFrame:
     """Add ``name``: true when the row's non-null employee number is on more than one row.
 
-    The repeated numbers are counted first (a pass over one column).  When
-    there are at most ``max_broadcast_keys`` of them they are broadcast, so
-    the wide staging rows are never shuffled; beyond that bound the join
-    shuffles both sides and adaptive execution splits a hot number.  Rows
-    with a null number skip the join, since null keys would all land in one
-    task.
+    Spark broadcasts the repeated numbers if it measures them as small;
+    otherwise both sides are shuffled and adaptive execution splits a hot
+    number.  Rows with a null number skip the join, since null keys would all
+    land in one task.
     """
     repeated = repeated_numbers(stg).withColumn(name, F.lit(True))
-    if repeated.count() <= max_broadcast_keys:
-        repeated = F.broadcast(repeated)
     keyed = stg.where(F.col("EmployeeNumber").isNotNull())
     flagged = keyed.join(repeated, "EmployeeNumber", "left").withColumn(
         name, F.coalesce(F.col(name), F.lit(False)))
@@ -183,7 +173,7 @@ def with_duplicate_flag(stg: DataFrame, name: str = "_duplicate",
 
 def classify_staging(stg: DataFrame) -> DataFrame:
     """Staging rows with ``_reasons``: an empty array for rows fit for the warehouse."""
-    flagged = with_duplicate_flag(spread(stg))
+    flagged = with_duplicate_flag(stg)
     return flagged.withColumn("_reasons", row_reason_array()).drop("_duplicate")
 
 

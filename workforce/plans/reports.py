@@ -34,7 +34,6 @@ from workforce.operators.checks import keep_known_keys
 from workforce.operators.ranking import (
     top_k,
     top_k_matched,
-    top_k_matched_per_group,
     with_dense_rank,
 )
 from workforce.sources.tables import Warehouse
@@ -321,48 +320,35 @@ def risk_factor_prevalence(wh: Warehouse, rules=SEGMENT_RULES) -> DataFrame:
         rate_pct("r.employees_flagged", F.coalesce("_total", F.lit(0))).alias("pct_flagged"))
 
 
-def _action_order() -> list:
+def _action_order(*, with_employee: bool = True) -> list:
     """Highest score first, then lowest income, then employee number and snapshot."""
-    return [F.col("risk_score").desc(), F.col("MonthlyIncome").asc_nulls_first(),
-            F.col("EmployeeNumber").asc_nulls_first(), F.col("snapshot_id").asc()]
+    number = [F.col("EmployeeNumber").asc_nulls_first()] if with_employee else []
+    return [F.col("risk_score").desc(), F.col("MonthlyIncome").asc_nulls_first(), *number,
+            F.col("snapshot_id").asc()]
 
 
-def top_high_risk_employees(wh: Warehouse, k: int = 25) -> DataFrame:
-    """The ``k`` current employees with the highest action score, lowest income first among
-    equals, with the dense rank of their score.
-
-    The score and income come from the fact and the job dimension, so the
-    cut is found there; only the rows at or above the k-th (score, income)
-    are matched to the employee dimension (see :func:`top_k_matched`).
-    """
+def _highest_risks(wh: Warehouse, k: int, group: tuple[str, ...] = (), rank_name: str = "rank") -> DataFrame:
+    """The ``k`` current employees with the highest action score, overall or per ``group``."""
     scored = (wh.fact.where(is_flag_no("Attrition")).join(wh.dim_job, "job_key", "inner")
               .withColumn("risk_score", risk_score(ACTION_RULES)))
-    employees = wh.dim_employee.select("employee_key", "EmployeeNumber")
-    prefix = [("risk_score", True, False), ("MonthlyIncome", False, True)]
-    top = top_k_matched(scored, employees, "employee_key", prefix, _action_order(), k).select(
-        "EmployeeNumber", "Department", "JobRole", "OverTime", "YearsAtCompany",
-        "MonthlyIncome", "JobSatisfaction", "WorkLifeBalance", "risk_score", "snapshot_id")
-    ranked = with_dense_rank(top, "risk_score", "risk_rank", _action_order())
+    return top_k_matched(scored, wh.dim_employee.select("employee_key", "EmployeeNumber"), "employee_key",
+                         _action_order(with_employee=False), _action_order(), k, group, rank_name)
+
+
+def top_high_risk_employees(wh: Warehouse, k: int = 25) -> DataFrame:
+    """The ``k`` current employees with the highest action score, lowest income first among
+    equals, with the dense rank of their score."""
+    ranked = with_dense_rank(_highest_risks(wh, k), "risk_score", "risk_rank", _action_order())
     return ranked.select(
         "EmployeeNumber", "Department", "JobRole", "OverTime", "YearsAtCompany",
         "MonthlyIncome", "JobSatisfaction", "WorkLifeBalance", "risk_score", "risk_rank")
 
 
 def top_high_risk_by_department(wh: Warehouse, k: int = 5) -> DataFrame:
-    """Per department, the ``k`` current employees with the highest action score.
-
-    Each department's cut is found on the fact side; only the rows at or
-    above it are matched to the employee dimension
-    (see :func:`top_k_matched_per_group`).
-    """
-    scored = (wh.fact.where(is_flag_no("Attrition")).join(wh.dim_job, "job_key", "inner")
-              .withColumn("risk_score", risk_score(ACTION_RULES)))
-    employees = wh.dim_employee.select("employee_key", "EmployeeNumber")
-    prefix = [("risk_score", True, False), ("MonthlyIncome", False, True)]
-    top = top_k_matched_per_group(scored, employees, "employee_key", ["Department"], prefix,
-                                  _action_order(), k, "dept_rank")
-    return top.select("Department", "dept_rank", "EmployeeNumber", "snapshot_id",
-                      "risk_score", "MonthlyIncome").orderBy("Department", "dept_rank")
+    """Per department, the ``k`` current employees with the highest action score."""
+    return _highest_risks(wh, k, ("Department",), "dept_rank").select(
+        "Department", "dept_rank", "EmployeeNumber", "snapshot_id",
+        "risk_score", "MonthlyIncome").orderBy("Department", "dept_rank")
 
 
 # ---------------------------------------------------------------- coverage

@@ -16,10 +16,9 @@ Plan shape: the classification (one partial aggregate of employee-number
 counts plus one join of repeated numbers) is written once to a work table
 split by validity, then the dimensions, the fact and the quarantine are cut
 from it.  The job dimension is a distinct over six labels (collapsed
-map-side, so the hottest job costs nothing), numbered in one small window
-once its size is counted, and the fact finds its job key with an equi-join
-that treats two null education fields as equal.  Employee keys come from
-:func:`assign_sequential_keys`, which never funnels rows through one task;
+map-side, so the hottest job costs nothing), and the fact finds its job key
+with an equi-join that treats two null education fields as equal.  Keys come
+from :func:`assign_sequential_keys`, which never funnels rows through one task;
 ``snapshot_id`` equals ``employee_key``, as the fact has one row per
 employee.
 """
@@ -32,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce.functions.labels import cleaned_label
-from workforce.operators.keys import assign_keys, assign_sequential_keys
+from workforce.operators.keys import assign_sequential_keys
 from workforce.plans.quality import build_violations, classify_staging
 from workforce.session import new_work_dir, remove_work_dir
 from workforce.sources.tables import Warehouse, table_path
@@ -80,13 +79,9 @@ def assign_employee_keys(stg: DataFrame) -> DataFrame:
 
 
 def build_dim_job(valid: DataFrame) -> DataFrame:
-    """One keyed row per distinct cleaned job combination; null education equals null.
-
-    The combinations are bounded by the label vocabularies, so after counting
-    them the keys usually come from one small window (:func:`assign_keys`).
-    """
+    """One keyed row per distinct cleaned job combination; null education equals null."""
     combos = valid.select(*JOB_ATTRIBUTES).distinct()
-    return assign_keys(combos, JOB_ATTRIBUTES, "job_key").select(*JOB_ATTRIBUTES, "job_key")
+    return assign_sequential_keys(combos, JOB_ATTRIBUTES, "job_key").select(*JOB_ATTRIBUTES, "job_key")
 
 
 def lookup_job_keys(rows: DataFrame, dim_job: DataFrame) -> DataFrame:
