@@ -119,7 +119,7 @@ def stage_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("mode", "FAILFAST").option("columnPruning", False)
-           .option("nullValue", "").option("ignoreLeadingWhiteSpace", False)
+           .option("nullValue", "").option("escape", '"').option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).csv(path))
     missing = [c for c in STAGING_NAMES if c not in raw.columns]
     if missing:
