@@ -163,6 +163,15 @@ def test_near_duplicates_match_brute_force(spark, odd_docs):
         1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 6, 7: 7, 8: 8}
 
 
+def test_near_copies_with_differing_repeated_lines_share_a_bucket():
+    rnd = random.Random(5)
+    for _ in range(200):
+        shared, *own = ([f"w{rnd.randrange(10**9)}" for _ in range(n)] for n in (220, 20, 20))
+        left, right = (" ".join(shared + line * 10) for line in own)
+        assert near_dedup.similarity(left, right) >= near_dedup.SIMILARITY
+        assert set(near_dedup._bands(left)) & set(near_dedup._bands(right))
+
+
 def test_top_matches_equal_brute_force(spark):
     rnd = np.random.default_rng(4)
     vectors = [(i, [float(x) for x in rnd.integers(-3, 4, 5) / 8]) for i in range(60)]  # many ties

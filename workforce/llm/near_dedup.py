@@ -1,10 +1,12 @@
 """Near-duplicate classes from ProbMinHash sketches, banding and exact verification.
 
-A text is a weighted set of five-word shingles.  Each shingle sends points at
-exponential intervals, faster the heavier it is, to random registers; a register
-keeps the shingle that reached it first, and a shingle stops once every register
-was reached earlier.  Two texts agree in a register with a chance equal to the
-probability Jaccard similarity of their weighted shingles.
+A text is a set of five-word shingles.  Each shingle sends points at exponential
+intervals, faster the heavier it is, to random registers; a register keeps the
+shingle that reached it first, and a shingle stops once every register was
+reached earlier.  Two texts agree in a register with a chance equal to the
+probability Jaccard similarity of their weighted shingles.  All shingles of a
+text weigh the same, however often they occur, which makes that chance the
+Jaccard similarity of the sets, the measure that decides about a pair.
 
 Registers are hashed in bands.  Within a band's bucket, documents are compared
 with pivots, the first of them alone in a few bands at the start.  A pair counts
@@ -57,8 +59,8 @@ def _scramble(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes and their counts; a shorter text is one shingle, an empty one none."""
+def shingles(text: str) -> np.ndarray:
+    """Distinct shingle hashes in order; a shorter text is one shingle, an empty one none."""
     words = text.split()
     codes = np.fromiter(map(_HASHES.__getitem__, words), "u8", len(words))
     size = min(SHINGLE_WORDS, len(words))
@@ -66,7 +68,7 @@ def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     total = np.zeros(count, "u8")
     for i in range(size):
         total += codes[i:i + count] * _MIX[i]
-    return np.unique(_scramble(total), return_counts=True)
+    return np.unique(_scramble(total))
 
 
 def sketch(items: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -87,10 +89,10 @@ def sketch(items: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def _bands(text: str) -> list[int]:
     """Bucket keys of a text, one per band; none for a text without words."""
-    items, counts = shingles(text)
+    items = shingles(text)
     if not len(items):
         return []
-    rows = sketch(items, 1 + np.log(counts)).reshape(BANDS, ROWS)
+    rows = sketch(items, np.ones(len(items))).reshape(BANDS, ROWS)
     return [xxhash.xxh3_64_intdigest(row.tobytes(), band) - 2**63 for band, row in enumerate(rows)]
 
 
@@ -101,7 +103,7 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> float:
 
 def similarity(left: str, right: str) -> float:
     """Jaccard similarity of the shingle sets."""
-    return _overlap(shingles(left)[0], shingles(right)[0])
+    return _overlap(shingles(left), shingles(right))
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -162,7 +164,7 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     @F.arrow_udf("binary")
     def shingled(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles(t)[0].tobytes() for t in texts.to_pylist()], pa.binary())
+        return pa.array([shingles(t).tobytes() for t in texts.to_pylist()], pa.binary())
 
     (source.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
      .select("doc_id", shingled("text").alias("items")).write.parquet(f"{folder}/shingles"))
