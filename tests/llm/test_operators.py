@@ -163,6 +163,23 @@ def test_near_duplicates_match_brute_force(spark, odd_docs):
         1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 6, 7: 7, 8: 8}
 
 
+def test_near_copies_among_pages_of_one_template_are_found(spark):
+    rnd = random.Random(6)
+
+    def words(count):
+        return [f"w{rnd.randrange(10**9)}" for _ in range(count)]
+
+    template, texts, expected = words(174), [], {}
+    for page in range(600):  # 170 of 200 shingles in common with every other page, which is too little
+        copies = 2 if page % 10 == 0 else 1
+        shared = template + words(10)
+        expected |= {len(texts) + i: len(texts) for i in range(copies)}
+        texts += [" ".join(shared + words(20)) for _ in range(copies)]
+    assert near_dedup.similarity(texts[0], texts[1]) >= near_dedup.SIMILARITY > near_dedup.similarity(texts[0], texts[2])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_dedup.find_classes(docs).collect()} == expected
+
+
 def test_near_copies_with_differing_repeated_lines_share_a_bucket():
     rnd = random.Random(5)
     for _ in range(200):

@@ -8,15 +8,16 @@ probability Jaccard similarity of their weighted shingles.  All shingles of a
 text weigh the same, however often they occur, which makes that chance the
 Jaccard similarity of the sets, the measure that decides about a pair.
 
-Registers are hashed in bands.  Within a band's bucket, documents are compared
-with pivots, the first of them alone in a few bands at the start.  A pair counts
-when the exact Jaccard similarity of its shingle sets reaches the threshold, and
-linked documents become one class.  From then on only documents outside the
-first pivot's class are compared further, with four times as many pivots each
-round.  So a large group of near copies costs one comparison a member, and a
-bucket of up to 64 documents is compared completely.  A larger bucket goes on for
-as long as its pivots link anything.  What stays apart there mostly shares one
-passage; pairs that are alike beyond it meet again in the smaller buckets.
+Registers are hashed in bands.  Each document is first compared with one pivot in
+each of its bands' buckets, so a large group of near copies becomes one class at
+the cost of one comparison a member.  A pair counts when the exact Jaccard
+similarity of its shingle sets reaches the threshold.
+
+Buckets that still hold several classes, such as those of a long template or a
+shared passage, need more than pivots: what their documents have in common says
+little.  All their documents are searched by their rarest shingles instead.  Sets
+that are similar enough must share one of these, so this search misses no pair,
+and a shingle that many documents hold is hardly ever among the rarest.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workforce.session import new_work_dir
@@ -35,9 +36,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4  # a pair at the threshold shares a bucket with a chance of 0.9998
 REGISTERS = BANDS * ROWS
-FIRST_BANDS = 4  # searched first, with one pivot a bucket
-FIRST_PIVOTS = 2  # for every bucket once the first bands are done
-COMPLETE = 64  # buckets of up to this many documents are compared completely
+FIRST_BANDS = 4  # compared with their pivots first, which leaves little to compare in the others
 _MIX = [np.uint64(x | 1) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB,
                                    0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
@@ -132,6 +131,52 @@ def connect(links: DataFrame) -> DataFrame:
         edges = hang(hang(both, True).distinct(), False).distinct()
 
 
+def similar_candidates(sets: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """Pairs (a, b, a_class, b_class) of different classes, among them every pair that reaches ``threshold``.
+
+    ``sets`` has doc_id, class and items, the shingles as bytes.  Each set is put
+    into one common order, rarest shingles first.  Sets of sizes m and n are
+    similar enough only with t / (1 + t) * (m + n) shingles in common, so as many
+    must follow in both sets from the first common one on.  That leaves the
+    start of each set to search, and less of the smaller set than of the larger.
+    """
+    spark = sets.sparkSession
+
+    @F.arrow_udf("array<long>")
+    def numbers(items: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(i.as_buffer(), "i8") for i in items], pa.list_(pa.int64()))
+
+    held = sets.select("doc_id", "class", (F.octet_length("items") / 8).cast("int").alias("size"),
+                       F.explode(numbers("items")).alias("item"))
+    # Shingles of one class only link nothing new and come first in the order.
+    # Written, because a join with a table that is already dealt by item cannot split a frequent one.
+    (held.groupBy("item", "class").agg(F.count("*").alias("n"))
+     .groupBy("item").agg(F.sum("n").alias("docs"), F.max_by("class", F.struct("n", "class")).alias("main"),
+                          F.min("class").alias("low"), F.max("class").alias("high"))
+     .where("low < high").select("item", "docs", "main").write.parquet(f"{folder}/items"))
+    items = spark.read.schema("item long, docs long, main long").parquet(f"{folder}/items")
+    (held.join(items, "item").groupBy("doc_id", "class", "size")
+     .agg(F.sort_array(F.collect_list(F.struct("docs", "item", "main"))).alias("order"))
+     .select("doc_id", "class", "size", F.size("order").alias("length"), F.posexplode("order").alias("place", "at"))
+     .select("doc_id", "class", "size", (F.col("length") - F.col("place")).alias("rest"), "at.item",
+             (F.col("class") == F.col("at.main")).alias("main"))
+     .where(F.col("rest") >= threshold * F.col("size") - 1e-6).write.parquet(f"{folder}/starts"))
+    starts = spark.read.schema("doc_id long, class long, size int, rest int, item long, main boolean").parquet(
+        f"{folder}/starts")
+    # A shingle's most frequent class meets the other classes and never itself.
+    share = threshold / (1 + threshold)
+    small = (starts.where(F.col("rest") >= 2 * share * F.col("size") - 1e-6)
+             .select("item", "main", F.struct("size", "doc_id").alias("a"), F.col("class").alias("a_class"),
+                     F.col("rest").alias("a_rest")))
+    large = (starts.select("item", F.explode(F.expr("IF(main, array(false), array(false, true))")).alias("main"),
+                           F.struct("size", "doc_id").alias("b"), F.col("class").alias("b_class"),
+                           F.col("rest").alias("b_rest")))
+    return (small.join(large, ["item", "main"])
+            .where((F.col("a") < F.col("b")) & (F.col("a_class") != F.col("b_class"))
+                   & (F.least("a_rest", "b_rest") >= share * (F.col("a.size") + F.col("b.size")) - 1e-6))
+            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), "a_class", "b_class").distinct())
+
+
 def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  threshold: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) per document; class_id is the smallest id in its class.
@@ -175,48 +220,38 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return pa.array([_overlap(np.frombuffer(a.as_buffer(), "u8"), np.frombuffer(b.as_buffer(), "u8"))
                          for a, b in zip(left, right)], pa.float64())
 
-    # One order for all rounds: pivots are never tried twice, a bucket's first pivot stays the
-    # same, and since the order depends on the document alone, its buckets mostly agree on it.
-    hashed = F.xxhash64("doc_id")
-    order = Window.partitionBy("bucket").orderBy(hashed, "doc_id")
-    roots, fruitful, searched, tried, pivots = None, None, members.where(F.col("band") < FIRST_BANDS), 0, 1
-    while True:
-        classed = (searched.withColumn("class", F.col("doc_id")) if roots is None else
-                   searched.join(roots, searched.doc_id == roots.node, "left")
-                   .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("class")))
-        mixed = (classed.groupBy("bucket")
-                 .agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"),
-                      F.min_by("class", F.struct(hashed, "doc_id")).alias("first_class"))
-                 .where((F.col("low") < F.col("high")) & (F.col("size") > tried)))
-        if tried:
-            mixed = mixed.join(fruitful, "bucket", "left").where((F.col("size") <= COMPLETE) | F.col("linked"))
-        chosen = (classed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
-                  .where(F.col("place") > tried).groupBy("bucket")
-                  .agg(F.collect_list(F.struct(F.col("doc_id").alias("id"), "class")).alias("pivots")))
-        open_buckets = mixed.select("bucket", "first_class").join(chosen, "bucket").checkpoint()
-        if open_buckets.isEmpty() and searched is members:
-            break
-        pairs = (classed.join(open_buckets, "bucket").where("class != first_class")
-                 .select("bucket", "doc_id", "class", F.explode("pivots").alias("pivot"))
-                 .where("class != pivot.class")
-                 .groupBy(F.greatest("doc_id", "pivot.id").alias("a"), F.least("doc_id", "pivot.id").alias("b"),
-                          F.greatest("class", "pivot.class").alias("a_class"),
-                          F.least("class", "pivot.class").alias("b_class"))
-                 .agg(F.collect_set("bucket").alias("buckets")))
+    def classed(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
+        if roots is None:
+            return rows.select("bucket", "doc_id", F.col("doc_id").alias("class"))
+        return (rows.join(roots, rows.doc_id == roots.node, "left")
+                .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("class")))
+
+    def link(pairs: DataFrame, roots: DataFrame | None) -> DataFrame | None:
         links = (pairs.join(shingle_sets.toDF("a", "a_items"), "a").join(shingle_sets.toDF("b", "b_items"), "b")
                  # Sets whose sizes differ too much cannot be that similar.
                  .where(F.least(F.octet_length("a_items"), F.octet_length("b_items"))
                         >= threshold * F.greatest(F.octet_length("a_items"), F.octet_length("b_items")))
                  .where(compared("a_items", "b_items") >= threshold)
-                 .select(F.col("a_class").alias("a"), F.col("b_class").alias("b"), "buckets").checkpoint())
-        if not links.isEmpty():
-            edges = links.select("a", "b")
-            roots = connect(edges if roots is None else edges.unionAll(roots.toDF("a", "b")))
-        fruitful = links.select(F.explode("buckets").alias("bucket")).distinct().withColumn("linked", F.lit(True))
-        if searched is members:
-            tried, pivots = pivots, pivots * 4
-        else:
-            searched, pivots = members, FIRST_PIVOTS
+                 .select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct().checkpoint())
+        if links.isEmpty():
+            return roots
+        return connect(links if roots is None else links.unionAll(roots.toDF("a", "b")))
+
+    # The pivot depends on the documents alone, so the buckets of a group mostly agree on it.
+    pivot = F.min_by(F.struct("doc_id", "class"), F.struct(F.xxhash64("doc_id"), "doc_id")).alias("pivot")
+    roots = None
+    for searched in (members.where(F.col("band") < FIRST_BANDS), members):
+        rows = classed(searched, roots)
+        roots = link(rows.join(rows.groupBy("bucket").agg(pivot), "bucket").where("class != pivot.class")
+                     .select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b"),
+                             F.col("class").alias("a_class"), F.col("pivot.class").alias("b_class")).distinct(), roots)
+    rows = classed(members, roots)
+    # The pivot was compared with all others, which is every pair in a bucket of two.
+    mixed = (rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                                        F.count("*").alias("n")).where("low < high AND n > 2").select("bucket"))
+    apart = rows.join(mixed, "bucket").select("doc_id", "class").distinct().checkpoint()
+    if not apart.isEmpty():
+        roots = link(similar_candidates(apart.join(shingle_sets, "doc_id"), threshold, folder), roots)
     found = sketches.join(first, "digest").select("doc_id", "keeper")
     if roots is not None:
         found = found.join(roots, found.keeper == roots.node, "left").select(
