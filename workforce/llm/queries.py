@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from workforce.llm import (
     byte_bpe,
     chat_format,
+    divergence,
+    importance,
     line_dedup,
     near_dedup,
     packing,
+    quality_model,
     quality_rules,
     sharding,
     token_counts,
@@ -31,6 +34,7 @@ from workforce.sources.tables import read_parquet, table_path
 
 SHARDS = 24
 MAX_TOKENS = 2_048
+KEEP_QUALITY = 0.3
 
 
 def _tokenizer(name: str) -> str:
@@ -142,3 +146,23 @@ def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_dedup.find_classes(_table(spark, folder, "documents"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's use of words diverges from the others of its language, and in which terms."""
+    return divergence.audit_sources(_table(spark, folder, "documents"))
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance weight of every document towards the benchmark texts, and the quarter drawn by it."""
+    drawn = importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a fifth is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    model = quality_model.learn_quality(docs, _table(spark, folder, "labels").where(~_held_out()))
+    return quality_model.score_documents(docs, model).select(
+        "row.doc_id", _held_out("row.doc_id").alias("held_out"), "score",
+        (F.col("score") >= KEEP_QUALITY).cast("int").alias("predicted"))
