@@ -29,7 +29,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workforce.llm.batches import part_bounds
+from workforce.llm.batches import part_bounds, text_parts
 from workforce.operators.keys import assign_sequential_keys
 from workforce.session import new_work_dir
 
@@ -41,7 +41,7 @@ PAIR_BLOCK = 2_000_000  # term-wise pairs of sources compared at once
 
 # Letters A-Z become small; every other byte of ASCII becomes a blank.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
-SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+SAMPLED = 64  # one term in so many is counted to estimate their number
 
 
 def _divergence(p: str, q: str) -> str:
@@ -52,6 +52,17 @@ def _share(count: str, size: str) -> str:
     return f"1 + CAST(1000000000 AS DECIMAL(20, 0)) * ({count} + 1) div ({size})"
 
 
+def estimate_terms(docs: DataFrame) -> int:
+    """About how many distinct terms all texts hold, from the terms in a fixed share of the hash space."""
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_parts(batch.column(0)):
+                codes = map(crc32, set("\n".join(texts).encode().translate(TERM_BYTES).split()))
+                yield pa.RecordBatch.from_arrays([pa.array([c for c in codes if c % SAMPLED == 0], pa.int64())], ["code"])
+
+    return SAMPLED * docs.select("text").mapInArrow(sample, "code long").distinct().count()
+
+
 def tagged_terms(docs: DataFrame, slices: int) -> DataFrame:
     """(slice, lang, source, terms): the terms of each document per slice, tagged with the language."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +92,7 @@ def source_term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     ``docs`` has lang, source and text without nulls.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "divergence")
-    distinct = docs.select("lang", F.explode(F.split("text", SEPARATORS)).alias("term")).agg(
-        F.approx_count_distinct(F.xxhash64("lang", "term"))).first()[0]
-    slices = 1 + distinct // SLICE_TERMS
+    slices = 1 + estimate_terms(docs) // SLICE_TERMS
     tagged_terms(docs, slices).write.partitionBy("slice").parquet(f"{folder}/terms")
     schema = "lang string, source string, term string, n long"
     spark.createDataFrame([], schema).write.parquet(f"{folder}/counts")
@@ -94,16 +103,18 @@ def source_term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
             continue
         vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=UNLIMITED)
         model = vectorizer.fit(part)
-        if not model.vocabulary:
+        vocabulary = model.vocabulary
+        if not vocabulary:
             continue
-        names = spark.createDataFrame(pa.table({"place": pa.array(range(len(model.vocabulary)), pa.int32()),
-                                                "tagged": pa.array(model.vocabulary, pa.string())}))
-        vector = F.unwrap_udt("vector")
-        sums = (model.transform(part).select("lang", "source", vector.alias("v"))
-                .select("lang", "source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("entry"))
-                .groupBy("lang", "source", F.col("entry.indices").alias("place"))
+        langs, terms = zip(*(entry.rsplit("\0", 1) for entry in vocabulary))
+        names = spark.createDataFrame(pa.table({"place": pa.array(range(len(terms)), pa.int32()),
+                                                "lang": pa.array(langs), "term": pa.array(terms)}))
+        # A place in the vector belongs to one language, so the sums need the source alone.
+        sums = (model.transform(part).select("source", F.unwrap_udt("vector").alias("v"))
+                .select("source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("entry"))
+                .groupBy("source", F.col("entry.indices").alias("place"))
                 .agg(F.sum("entry.values").cast("long").alias("n")))
-        (sums.join(names, "place").select("lang", "source", F.substring_index("tagged", "\0", -1).alias("term"), "n")
+        (sums.join(names, "place").select("lang", "source", "term", "n")
          .write.mode("append").parquet(f"{folder}/counts"))
     return spark.read.schema(schema).parquet(f"{folder}/counts")
 
@@ -115,21 +126,23 @@ def _pairs_within_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         uses, firsts = batch["uses"].flatten(), np.concatenate([[0], np.cumsum(lengths)])
         number, p, rest = (uses.field(name).to_numpy(zero_copy_only=False) for name in ("number", "p", "rest"))
         blocks = np.cumsum(lengths.astype("i8") ** 2) // PAIR_BLOCK
-        for block in np.unique(blocks):
-            rows = np.flatnonzero(blocks == block)
-            size = np.repeat(lengths[rows], lengths[rows])  # partners of each entry, itself included
-            entry = np.concatenate([np.arange(firsts[r], firsts[r + 1]) for r in rows])
+        starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+        for start, stop in zip(starts, [*starts[1:], len(lengths)]):
+            entry = np.arange(firsts[start], firsts[stop])
+            size = np.repeat(lengths[start:stop], lengths[start:stop])  # partners of each entry, itself included
             left = np.repeat(entry, size)
             right = (np.arange(len(left)) - np.repeat(np.cumsum(size) - size, size)
-                     + np.repeat(np.repeat(firsts[rows], lengths[rows]), size))
+                     + np.repeat(np.repeat(firsts[start:stop], lengths[start:stop]), size))
             value = sum(sign * ((a - b) * (a - b) // b) for sign, a, b in (
                 (1, p[left], p[right]), (-1, p[left], rest[right]), (-1, rest[left], p[right]),
                 (1, rest[left], rest[right])))
-            pairs, place = np.unique(np.stack([number[left], number[right]]), axis=1, return_inverse=True)
-            totals = np.zeros(pairs.shape[1], "i8")
-            np.add.at(totals, place.ravel(), value)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.array(totals)],
-                                             ["a", "b", "value"])
+            known, local = np.unique(number[entry], return_inverse=True)
+            pairs, place = np.unique(local[left - entry[0]] * len(known) + local[right - entry[0]], return_inverse=True)
+            totals = np.zeros(len(pairs), "i8")
+            np.add.at(totals, place, value)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(known[pairs // len(known)]), pa.array(known[pairs % len(known)]), pa.array(totals)],
+                ["a", "b", "value"])
 
 
 def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_TERMS,
