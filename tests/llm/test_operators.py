@@ -14,6 +14,7 @@ from workforce.llm import (
     line_dedup,
     near_dedup,
     packing,
+    pretokens,
     quality_rules,
     sharding,
     token_counts,
@@ -21,7 +22,7 @@ from workforce.llm import (
     toxicity,
 )
 
-ALPHABET = "ab thE,.'’sSΣÄéñ3½९\n\t ́\xa0中😀-_<|"
+ALPHABET = "ab thE,.'’sSΣÄéñªµ3½९\n\t ́\xa0中😀-_<|"
 
 
 def random_texts(count: int, seed: int = 3) -> list[str]:
@@ -73,6 +74,22 @@ def test_byte_bpe_equals_the_library_and_round_trips(tokenizer_dir):
         assert codec.decode(ids) == text.encode()
 
 
+def test_encoding_of_documents(spark, odd_docs, tokenizer_dir):
+    rows = byte_bpe.encode_documents(odd_docs, f"{tokenizer_dir}/byte_bpe_50k.tiktoken").collect()
+    assert sorted(map(str, (r.row.doc_id for r in rows))) == sorted(str(r.doc_id) for r in odd_docs.collect())
+    assert all(bytes(r.decoded) == (r.row.text or "").encode() and bool(r.ids) == bool(r.row.text) for r in rows)
+
+
+def test_remembered_words_are_limited(monkeypatch):
+    monkeypatch.setattr(pretokens, "REMEMBERED", 100)
+    encoder = pretokens.ChunkedEncoder(lambda chunks: [[c] for c in chunks])
+    for part in range(50):
+        texts = [f"a{part}x{i} b{i}  c{part}y{i}. {'long' * 50}{i}" for i in range(20)]
+        assert ["".join(c for chunk in chunks for c in chunk) for chunks in encoder.encode(texts)] == texts
+        assert max(len(encoder.plain), len(encoder.spaced)) < 300
+        assert not any(len(c) > pretokens.LONGEST for c in (*encoder.plain, *encoder.spaced))
+
+
 def test_packing_covers_every_token_once(spark, odd_docs, tokenizer_dir):
     from tokenizers import Tokenizer
 
@@ -209,5 +226,6 @@ def test_empty_tables(spark, tokenizer_dir, odd_docs):
     for result in (sharding.assign_shards(empty, 3), quality_rules.judge_documents(empty),
                    line_dedup.drop_shared_lines(empty), near_dedup.find_classes(empty),
                    packing.pack_documents(empty, f"{tokenizer_dir}/byte_bpe_50k.json"),
-                   token_counts.count_tokens(empty, f"{tokenizer_dir}/word_bpe_49k.json")):
+                   token_counts.count_tokens(empty, f"{tokenizer_dir}/word_bpe_49k.json"),
+                   byte_bpe.encode_documents(empty, f"{tokenizer_dir}/byte_bpe_50k.tiktoken")):
         assert result.count() == 0

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workforce.llm.batches import text_parts
 from workforce.llm.pretokens import ChunkedEncoder
 
 # The split pattern that belongs to the rank files.
@@ -137,30 +138,26 @@ def _codec(path: str) -> ByteBpe:
 
 
 def encode_texts(text: Column, ranks: str) -> Column:
-    """Token ids (array of int) of a text column; a null text is empty.
+    """Struct of ``ids`` (array of int) and ``decoded``, the bytes that these ids stand for, of a text column.
 
-    ``ranks`` is the rank file's path, readable on every worker.  Strings of
-    special tokens are ordinary text.
+    ``ranks`` is the rank file's path, readable on every worker.  A null text is
+    empty and has no ids.  Strings of special tokens are ordinary text.
     """
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
     def encoded(texts: pa.Array) -> pa.Array:
-        packed = _codec(ranks).encode(texts.to_pylist())
+        codec, packed, decoded = _codec(ranks), [], []
+        for part in text_parts(texts):
+            found = codec.encode(part)
+            packed += found
+            decoded += [codec.decode(np.frombuffer(ids, "u4").tolist()) for ids in found]
         offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype="i4")
-        return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), "i4")))
+        ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), "i4")))
+        return pa.StructArray.from_arrays([ids, pa.array(decoded, pa.binary())], ["ids", "decoded"])
 
-    return encoded(F.coalesce(text, F.lit("")))
-
-
-def decode_ids(ids: Column, ranks: str) -> Column:
-    """The bytes (binary) that an array of token ids stands for; null gives no bytes."""
-    @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
-        codec = _codec(ranks)
-        return pa.array([codec.decode(x or ()) for x in lists.to_pylist()], pa.binary())
-
-    return decoded(ids)
+    return encoded(text)
 
 
 def encode_documents(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
-    """Rows of ``row`` (all input columns) and ``ids``."""
-    return docs.select(F.struct("*").alias("row"), encode_texts(F.col(f"`{text}`"), ranks).alias("ids"))
+    """Rows of ``row`` (all input columns), ``ids`` and ``decoded``; no rows give no result."""
+    return (docs.select(F.struct("*").alias("row"), encode_texts(F.col(f"`{text}`"), ranks).alias("encoded"))
+            .select("row", "encoded.*"))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from workforce.llm.batches import part_bounds
 from workforce.llm.pretokens import ChunkedEncoder
 from workforce.session import new_work_dir
 
@@ -111,12 +112,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(tokenizer)
         for batch in batches:
-            packed = tokens.encode([text or "" for text in batch["text"].to_pylist()])
-            points = np.array([tokens.point(p) for p in packed]).reshape(-1, DIMENSIONS)
-            sizes = np.array([len(p) for p in packed], "i8") // tokens.type.itemsize
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(hilbert_keys(points)), pa.array(sizes), pa.array(packed, pa.binary())],
-                ["id", "curve", "tokens", "packed"])
+            for start, stop in part_bounds(batch["text"]):
+                part = batch.slice(start, stop - start)
+                packed = tokens.encode([text or "" for text in part["text"].to_pylist()])
+                points = np.array([tokens.point(p) for p in packed]).reshape(-1, DIMENSIONS)
+                sizes = np.array([len(p) for p in packed], "i8") // tokens.type.itemsize
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"], pa.array(hilbert_keys(points)), pa.array(sizes), pa.array(packed, pa.binary())],
+                    ["id", "curve", "tokens", "packed"])
 
     folder = new_work_dir(spark, "tokenized")
     (docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))

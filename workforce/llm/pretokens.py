@@ -3,7 +3,9 @@
 Tokenizers that split on blanks start a new piece at a single space between two
 non-blank characters, and again between a letter or digit and a full stop or
 comma.  A text can be cut there and every chunk encoded on its own.  Texts
-repeat their words, so a worker remembers what it has encoded.
+repeat their words, so a worker remembers what it has encoded.  Both the number
+and the length of remembered chunks are limited, and callers hand over texts in
+parts of bounded size, so a worker's memory doesn't grow with its input.
 """
 
 from __future__ import annotations
@@ -11,7 +13,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
-REMEMBERED = 300_000  # chunks; a full memory is emptied and fills again
+REMEMBERED = 500_000  # chunks; a full memory is emptied and fills again
+LONGEST = 64  # characters of a chunk worth remembering
 
 _ODD_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -29,9 +32,7 @@ class _Memo(dict):
         self.encode_many, self.prefix, self.marks = encode_many, prefix, self if marks is None else marks
 
     def learn(self, chunks: Iterable[str]) -> None:
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = [c for c in {_core(c) for c in chunks if c not in self} if c not in self]
+        new = [c for c in {_core(c) for c in chunks if c not in self} if c not in self and len(c) <= LONGEST]
         self.update(zip(new, self.encode_many([self.prefix + c for c in new])))
 
     def __missing__(self, chunk: str):
@@ -40,7 +41,8 @@ class _Memo(dict):
             value = self[core] + self.marks[chunk[len(core):]]
         else:
             value = self.encode_many([self.prefix + chunk])[0]
-        self[chunk] = value
+        if len(chunk) <= LONGEST:
+            self[chunk] = value
         return value
 
 
@@ -57,6 +59,9 @@ class ChunkedEncoder:
 
     def encode(self, texts: list[str]) -> Iterable[list]:
         """For every text the values of its chunks, in order."""
+        for memo in (self.plain, self.spaced):
+            if len(memo) > REMEMBERED:
+                memo.clear()
         self.spaced.learn({word for text in texts for word in text.split(" ")})
         for text in texts:
             if _ODD_SPACE.search(text):  # blanks in a row belong together

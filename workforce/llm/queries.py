@@ -86,7 +86,7 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(
         "row.doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,13 +23,15 @@ import re
 from collections.abc import Iterator
 from functools import cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workforce.llm.batches import text_parts
 from workforce.llm.pretokens import ChunkedEncoder
 
 PIECE_CHARS = 65_536
+KNOWN_STATES = 400_000  # compiled states that a worker holds; beyond, it starts afresh
 
 
 class CountingTransducer:
@@ -39,6 +41,10 @@ class CountingTransducer:
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
         self.vocab, self.word_end = vocab, word_end
         self.open = {token[:n] for token in vocab for n in range(1, len(token))}
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all compiled states but the start."""
         self.states: dict[tuple, dict] = {}
         self.start = self._state(("", (None,), (0,)))
         self._stand_apart: dict[tuple[str, str], bool] = {}
@@ -111,11 +117,15 @@ class TokenCounter:
         special = [re.escape(t["content"]) for t in model["added_tokens"]]
         self.special = re.compile("|".join(special) or r"(?!)")
         self.encoder = ChunkedEncoder(lambda chunks: [self._count_chunk(c) for c in chunks])
+        # The byte symbols of single letters beyond ASCII, as the library spells them.
+        self.letters = {ord(c): self.library.pre_tokenizer.pre_tokenize_str(c)[0][0]
+                        for c in map(chr, range(128, 256)) if c.isalpha() and c == c.lower()}
 
     def _count_chunk(self, chunk: str) -> int:
         word = chunk.removeprefix(" ")
-        if word.isascii() and word.isalpha():  # its own and only pre-token
-            return self.transducer.count(word.lower())
+        if word.isalpha() and max(word) <= "\xff":  # its own and only pre-token
+            word = word.lower()
+            return self.transducer.count(word if word.isascii() else word.translate(self.letters))
         total = 0
         for part in self.special.split(chunk):
             text = self.library.normalizer.normalize_str(part)
@@ -124,6 +134,8 @@ class TokenCounter:
         return total + len(self.special.findall(chunk))
 
     def count(self, texts: list[str]) -> list[int]:
+        if len(self.transducer.states) > KNOWN_STATES:
+            self.transducer.forget()
         pieces = [text[i:i + PIECE_CHARS] for text in texts
                   for i in range(0, max(len(text), 1), PIECE_CHARS)]
         summaries = iter(self._summaries(pieces))
@@ -166,11 +178,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
 
     ``tokenizer`` is the path of a byte-pair tokenizer's JSON file, readable on
     every worker.  A null text is empty and has no tokens.  Special tokens count
-    as one where their text occurs; none are added.
+    as one where their text occurs; none are added.  No rows give no result.
     """
-    @F.pandas_udf("long")
-    def counted(texts: pd.Series) -> pd.Series:
-        return pd.Series(_counter(tokenizer).count(texts.tolist()), dtype="int64")
+    @F.arrow_udf("long")
+    def counted(texts: pa.Array) -> pa.Array:
+        return pa.array([n for part in text_parts(texts) for n in _counter(tokenizer).count(part)], pa.int64())
 
     full = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     return docs.select(F.struct("*").alias("row"), F.octet_length(full).cast("long").alias("n_bytes"),
