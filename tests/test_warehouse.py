@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from golden import GOLDEN_ROWS, golden_staging
 from workforce.plans import quality, warehouse
 from workforce.sources.tables import Warehouse
+from workforce.sources.versions import current_version
 
 # Made-up dirty rows: a repeated employee number, a null department and an
 # over-long overtime flag.
@@ -46,7 +47,7 @@ def test_quarantine_build_keeps_valid_rows_only(spark, tmp_path):
     # Employee 11 appears twice, so both copies are quarantined with 13 and 14.
     assert sizes == {"dim_job": 6, "dim_employee": 11, "fact_employee_snapshot": 11,
                      "quarantine": 4}
-    q = spark.read.parquet(f"{target}/quarantine.parquet")
+    q = spark.read.parquet(f"{current_version(spark, target)}/quarantine.parquet")
     reasons = sorted((r["EmployeeNumber"], r["reason"], r["column_name"])
                      for r in q.select("EmployeeNumber", F.explode("reasons").alias("x"))
                      .select("EmployeeNumber", "x.reason", "x.column_name").collect())

@@ -23,6 +23,15 @@ from workforce.schema import INT32_MAX, INT32_MIN
 WIDE = "decimal(38,0)"
 
 
+def quotient_sql(num: str, den: str, precision: int, scale: int = 2) -> str:
+    """:func:`exact_quotient` of two SQL expressions, as SQL text."""
+    factor = 10**scale
+    a, b = f"CAST({num} AS {WIDE})", f"CAST({den} AS {WIDE})"
+    units = f"((abs({a}) * {2 * factor} + {b}) div ({b} * 2))"
+    return (f"CASE WHEN {b} > 0 THEN CAST(CAST(CASE WHEN {a} < 0 THEN -{units} ELSE {units} END"
+            f" AS {WIDE}) / CAST({factor} AS {WIDE}) AS decimal({precision},{scale})) END")
+
+
 def exact_quotient(num: Column | str, den: Column | str, precision: int, scale: int = 2) -> Column:
     """``num / den`` rounded once, halves away from zero, as ``decimal(precision, scale)``.
 
@@ -32,11 +41,7 @@ def exact_quotient(num: Column | str, den: Column | str, precision: int, scale:
     """
     factor = 10**scale
     if isinstance(num, str) and isinstance(den, str):
-        a, b = f"CAST({num} AS {WIDE})", f"CAST({den} AS {WIDE})"
-        units = f"((abs({a}) * {2 * factor} + {b}) div ({b} * 2))"
-        return F.expr(
-            f"CASE WHEN {b} > 0 THEN CAST(CAST(CASE WHEN {a} < 0 THEN -{units} ELSE {units} END"
-            f" AS {WIDE}) / CAST({factor} AS {WIDE}) AS decimal({precision},{scale})) END")
+        return F.expr(quotient_sql(num, den, precision, scale))
     a = as_col(num).cast(WIDE)
     b = as_col(den).cast(WIDE)
     units = F.call_function("div", F.abs(a) * F.lit(2 * factor) + b, b * F.lit(2))

@@ -8,14 +8,13 @@ environment satisfaction, so the two scores differ by 0 or 10.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from workforce.functions._col import as_col
-from workforce.functions.labels import is_flag_yes
 
 # Tenure bands: (label, inclusive upper bound in years); anything above the
 # last bound, or null, falls into the catch-all band.
@@ -78,31 +77,31 @@ def income_band(income: Column | str = "MonthlyIncome") -> Column:
 
 @dataclass(frozen=True)
 class RiskRule:
-    """One explainable rule: a name, its points, and the condition that earns them."""
+    """One explainable rule: a name, its points, and the SQL condition that earns them."""
 
     name: str
     points: int
-    condition: Callable[[], Column]
+    condition: str
 
     def flag(self) -> Column:
         """True when the rule flags the row; a null input never flags."""
-        return F.coalesce(self.condition(), F.lit(False))
+        return F.coalesce(F.expr(self.condition), F.lit(False))
 
     def score(self) -> Column:
         return F.when(self.flag(), F.lit(self.points)).otherwise(F.lit(0))
 
 
-def _low_rating(name: str) -> Callable[[], Column]:
+def _low_rating(name: str) -> str:
     # A low rating is exactly 1 or 2; out-of-range 0 and 5 earn nothing.
-    return lambda: F.col(name).isin(1, 2)
+    return f"{name} IN (1, 2)"
 
 
-OVERTIME = RiskRule("overtime", 30, lambda: is_flag_yes("OverTime"))
+OVERTIME = RiskRule("overtime", 30, "lower(trim(OverTime)) = 'yes'")
 LOW_JOB_SATISFACTION = RiskRule("low_job_satisfaction", 20, _low_rating("JobSatisfaction"))
 LOW_WORKLIFE_BALANCE = RiskRule("low_worklife_balance", 20, _low_rating("WorkLifeBalance"))
 LOW_ENVIRONMENT_SATISFACTION = RiskRule(
     "low_environment_satisfaction", 10, _low_rating("EnvironmentSatisfaction"))
-SHORT_TENURE = RiskRule("short_tenure", 10, lambda: F.col("YearsAtCompany") < 2)
+SHORT_TENURE = RiskRule("short_tenure", 10, "YearsAtCompany < 2")
 
 SEGMENT_RULES: tuple[RiskRule, ...] = (
     OVERTIME,

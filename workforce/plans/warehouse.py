@@ -35,6 +35,7 @@ from workforce.operators.keys import assign_sequential_keys
 from workforce.plans.quality import build_violations, classify_staging
 from workforce.session import new_work_dir, remove_work_dir
 from workforce.sources.tables import Warehouse, table_path
+from workforce.sources.versions import current_version, publish_version
 from workforce.schema import (
     CLEANED_LABELS,
     DIM_EMPLOYEE_COLUMNS,
@@ -96,20 +97,6 @@ def lookup_job_keys(rows: DataFrame, dim_job: DataFrame) -> DataFrame:
     return rows.join(j, cond, "inner").drop(*[f"_j_{c}" for c in JOB_ATTRIBUTES])
 
 
-def lookup_employee_keys(rows: DataFrame, dim_employee: DataFrame) -> DataFrame:
-    """Add ``employee_key`` by employee number (inner join), for rows loaded
-    against an existing employee dimension.
-
-    The dimension grows with the data, so this is a shuffle join unless the
-    dimension measures under the broadcast threshold; adaptive execution
-    splits a skewed employee number.  Rows with a null number cannot match
-    and are dropped before the join.
-    """
-    keys = dim_employee.select("EmployeeNumber", "employee_key").where(
-        F.col("EmployeeNumber").isNotNull())
-    return rows.where(F.col("EmployeeNumber").isNotNull()).join(keys, "EmployeeNumber", "inner")
-
-
 @dataclass(frozen=True)
 class Star:
     """A built star schema plus the rows kept out of it."""
@@ -175,29 +162,20 @@ def build_star(stg: DataFrame, checkpoint: bool = True, work_dir: str | None = N
     return Star(dim_job, dim_employee, fact, quarantine)
 
 
-def write_tables(tables: dict[str, DataFrame], target: str) -> None:
-    """Overwrite each table as Parquet under ``target``.
-
-    The writes are not one transaction: a failure part-way leaves some tables
-    new and some old, and the build must be rerun.
-    """
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(table_path(target, name))
-
-
-def _written(star: Star, target: str, quarantine: DataFrame) -> Star:
-    """``star`` read back from ``target``; the built frames read a work folder that is gone."""
+def _written(star: Star, version: str, quarantine: DataFrame) -> Star:
+    """``star`` read back from ``version``; the built frames read a work folder that is gone."""
     spark = star.fact.sparkSession
-    return Star(**{field: spark.read.parquet(table_path(target, name)) for field, name in (
+    return Star(**{field: spark.read.parquet(table_path(version, name)) for field, name in (
         ("dim_job", "dim_job"), ("dim_employee", "dim_employee"), ("fact", "fact_employee_snapshot"))},
         quarantine=quarantine)
 
 
 def rebuild_warehouse(stg: DataFrame, target: str) -> Star:
-    """Strict full refresh: validate, then overwrite the three tables.
+    """Strict full refresh: validate, then publish the three tables as the next version in ``target``.
 
     Raises :class:`WarehouseValidationError` before any write when staging
-    breaks a rule, leaving the previous warehouse intact.
+    breaks a rule.  That, or a failure while writing, leaves the previous
+    warehouse in force.
     """
     found = [(r["rule"], r["column_name"], int(r["violations"]))
              for r in build_violations(stg).collect()]
@@ -208,10 +186,10 @@ def rebuild_warehouse(stg: DataFrame, target: str) -> Star:
     tables = star.tables()
     tables.pop("quarantine")
     try:
-        write_tables(tables, target)
+        version = publish_version(stg.sparkSession, target, tables)
     finally:
         remove_work_dir(stg.sparkSession, work)
-    return _written(star, target, star.quarantine.limit(0))  # nothing was kept out
+    return _written(star, version, stg.sparkSession.createDataFrame([], star.quarantine.schema))  # nothing was kept out
 
 
 def build_with_quarantine(stg: DataFrame, target: str) -> Star:
@@ -219,18 +197,18 @@ def build_with_quarantine(stg: DataFrame, target: str) -> Star:
     work = new_work_dir(stg.sparkSession, "classified")
     star = build_star(stg, work_dir=work)
     try:
-        write_tables(star.tables(), target)
+        version = publish_version(stg.sparkSession, target, star.tables())
     finally:
         remove_work_dir(stg.sparkSession, work)
-    return _written(star, target, stg.sparkSession.read.parquet(table_path(target, "quarantine")))
+    return _written(star, version, stg.sparkSession.read.parquet(table_path(version, "quarantine")))
 
 
 def table_sizes(spark, target: str, names=("dim_job", "dim_employee", "fact_employee_snapshot",
                                            "quarantine")) -> DataFrame:
-    """(table_name, rows) for tables written under ``target``."""
-    out = None
+    """(table_name, rows) for the tables in force in ``target``."""
+    out, version = None, current_version(spark, target)
     for name in names:
-        part = spark.read.parquet(table_path(target, name)).agg(
+        part = spark.read.parquet(table_path(version, name)).agg(
             F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         out = part if out is None else out.unionByName(part)
     return out

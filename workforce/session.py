@@ -71,22 +71,53 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/workforce/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and ``path`` as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Hadoop can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, hpath = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def claim_path(spark: SparkSession, folder: str, target: str) -> bool:
+    """Move ``folder``, made in this run, to ``target`` in one step unless someone else was faster.
+
+    Of several jobs that claim the same target, exactly one gets True.  A file
+    system may answer a rename onto an existing folder by moving the source into
+    it, so a mark inside the folder shows whose it is.
+    """
+    fs, source = _file_system(spark, folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    mark = f"_owner-{uuid.uuid4().hex}"
+    fs.create(path(source, mark)).close()
+    destination = path(target)
+    if fs.exists(destination):
+        return False
+    fs.mkdirs(destination.getParent())
+    if fs.rename(source, destination) and fs.exists(path(destination, mark)):
+        return True
+    stray = path(destination, source.getName())
+    if fs.exists(path(stray, mark)):
+        fs.delete(stray, True)
+    return False
+
+
 def remove_work_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder that :func:`new_work_dir` handed out earlier in this run.
+    """Delete a work folder that this run made, if it is still there.
 
     Only paths under the package's own work area are accepted.
     """
-    if f"/workforce/" not in path:
+    if "/workforce/" not in path and "/_workforce/" not in path:
         raise ValueError(f"refusing to remove {path}: not a work folder of this package")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     fs.delete(hpath, True)

@@ -12,6 +12,8 @@ Values are copied untouched (no trimming, no case change).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,10 @@ from workforce.schema import (
     STAGING_NAMES,
     STAGING_SCHEMA,
 )
-from workforce.session import new_work_dir, path_exists, remove_work_dir
+from workforce.session import claim_path, new_work_dir, path_exists, remove_work_dir
 
 LAYERS = ("stg", "dw", "rpt")
+FIRST_LOAD = "first-load"
 
 
 class StagingSchemaError(ValueError):
@@ -44,22 +47,31 @@ def is_empty_table(spark: SparkSession, path: str) -> bool:
     """True when no table exists at ``path`` or it holds no rows."""
     if not path_exists(spark, path):
         return True
-    return spark.read.schema(STAGING_SCHEMA).parquet(path).isEmpty()
+    return read_staging_table(spark, path).isEmpty()
 
 
 def load_staging_once(spark: SparkSession, source_path: str, staging_path: str) -> bool:
     """Copy the landed table into staging only if the source exists and staging is empty.
 
     Returns whether rows were loaded.  A rerun, from this or a new session,
-    finds staging non-empty and does nothing, so it adds no duplicates.  Two
-    loads started at the same moment are not guarded against each other.
+    finds staging non-empty and does nothing.  The rows are written under a name
+    that readers skip and enter staging by one rename, which succeeds for one load
+    only: of several that start together the others add nothing, and a load that
+    breaks off leaves neither rows nor a lock.
     """
     if not path_exists(spark, source_path):
         return False
     if not is_empty_table(spark, staging_path):
         return False
-    stage_copy(spark.read.parquet(source_path)).write.mode("append").parquet(staging_path)
-    return True
+    staging_path = staging_path.rstrip("/")
+    loading, loaded = f"{staging_path}/_workforce/{uuid.uuid4().hex}", False
+    try:
+        stage_copy(spark.read.parquet(source_path)).write.parquet(loading)
+        loaded = claim_path(spark, loading, f"{staging_path}/{FIRST_LOAD}")
+    finally:
+        if not loaded:
+            remove_work_dir(spark, loading)
+    return loaded
 
 
 def replace_staging(spark: SparkSession, source_path: str, staging_path: str) -> None:
@@ -77,7 +89,8 @@ def replace_staging(spark: SparkSession, source_path: str, staging_path: str) ->
 
 
 def read_staging_table(spark: SparkSession, staging_path: str) -> DataFrame:
-    return spark.read.schema(STAGING_SCHEMA).parquet(staging_path).select(*STAGING_NAMES)
+    return (spark.read.schema(STAGING_SCHEMA).option("recursiveFileLookup", True).parquet(staging_path)
+            .select(*STAGING_NAMES))
 
 
 def ensure_layers(spark: SparkSession, root: str, prefix: str = "") -> str:
@@ -96,7 +109,8 @@ def ensure_layers(spark: SparkSession, root: str, prefix: str = "") -> str:
     name = f"{prefix}stg.staging"
     # The name follows the current root; dropping an external table leaves its files alone.
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=staging_path, source="parquet")
+    spark.catalog.createTable(name, path=staging_path, source="parquet", schema=STAGING_SCHEMA,
+                              recursiveFileLookup="true")
     return staging_path
 
 

@@ -110,8 +110,13 @@ class Warehouse:
 
     @classmethod
     def built(cls, spark: SparkSession, folder: str) -> Warehouse:
-        """A warehouse written by :func:`workforce.plans.warehouse.write_tables`."""
-        return cls.read(spark, folder, BUILT_WAREHOUSE)
+        """The warehouse in force among the versions that builds published in ``folder``."""
+        from workforce.sources.versions import current_version
+
+        version = current_version(spark, folder)
+        if version is None:
+            raise FileNotFoundError(f"no warehouse was published in {folder}")
+        return cls.read(spark, version, BUILT_WAREHOUSE)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
