@@ -204,8 +204,11 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # One document per text stands for its copies; buckets of one document can link nothing.
     members = (sketches.join(first, (sketches.digest == first.digest) & (F.col("doc_id") == F.col("keeper")))
                .select("doc_id", F.posexplode("bands").alias("band", "bucket")).distinct())
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = members.join(crowded, "bucket").checkpoint()
+    # The texts that a family of near copies was made from lie in more and larger buckets than its copies.
+    company = members.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    members = members.drop("n").join(company, "doc_id").checkpoint()
 
     @F.arrow_udf("binary")
     def shingled(texts: pa.Array) -> pa.Array:
@@ -222,9 +225,9 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def classed(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
         if roots is None:
-            return rows.select("bucket", "doc_id", F.col("doc_id").alias("class"))
+            return rows.select("bucket", "doc_id", F.col("doc_id").alias("class"), "company")
         return (rows.join(roots, rows.doc_id == roots.node, "left")
-                .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("class")))
+                .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("class"), "company"))
 
     def link(pairs: DataFrame, roots: DataFrame | None) -> DataFrame | None:
         links = (pairs.join(shingle_sets.toDF("a", "a_items"), "a").join(shingle_sets.toDF("b", "b_items"), "b")
@@ -238,7 +241,7 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return connect(links if roots is None else links.unionAll(roots.toDF("a", "b")))
 
     # The pivot depends on the documents alone, so the buckets of a group mostly agree on it.
-    pivot = F.min_by(F.struct("doc_id", "class"), F.struct(F.xxhash64("doc_id"), "doc_id")).alias("pivot")
+    pivot = F.min_by(F.struct("doc_id", "class"), F.struct(-F.col("company"), F.xxhash64("doc_id"), "doc_id")).alias("pivot")
     roots = None
     for searched in (members.where(F.col("band") < FIRST_BANDS), members):
         rows = classed(searched, roots)
