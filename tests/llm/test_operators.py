@@ -74,6 +74,13 @@ def test_byte_bpe_equals_the_library_and_round_trips(tokenizer_dir):
         assert codec.decode(ids) == text.encode()
 
 
+def test_packed_ids_equal_the_library(tokenizer_dir):
+    tokens = packing._Tokens(f"{tokenizer_dir}/byte_bpe_50k.json")
+    texts = random_texts(3000)
+    expected = [x.ids for x in tokens.library.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(p, tokens.type).tolist()[:-1] for p in tokens.encode(texts)] == expected
+
+
 def test_encoding_of_documents(spark, odd_docs, tokenizer_dir):
     rows = byte_bpe.encode_documents(odd_docs, f"{tokenizer_dir}/byte_bpe_50k.tiktoken").collect()
     assert sorted(map(str, (r.row.doc_id for r in rows))) == sorted(str(r.doc_id) for r in odd_docs.collect())

@@ -14,6 +14,7 @@ place on the curve over many ranges.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -31,6 +32,7 @@ END_ID = 1
 DIMENSIONS, BITS = 3, 10
 TIE_BITS = 30
 RANGES_PER_PARTITION = 4
+_ONE_WORD = re.compile(r" ?\S+").fullmatch
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -65,14 +67,28 @@ class _Tokens:
         size = self.library.get_vocab_size()
         self.type = np.dtype("<u2" if size <= 2**16 else "<u4")
         self.end = np.array([END_ID], self.type).tobytes()
+        self.line_end = self.library.encode("\n", add_special_tokens=False).ids[0]
         self.encoder = ChunkedEncoder(self._encode_many)
         self.directions = np.random.default_rng(7).standard_normal((size, DIMENSIONS)).astype("f4")
 
     def _encode_many(self, chunks: list[str]) -> list[bytes]:
-        packed = []
-        for i in range(0, len(chunks), 5_000):  # the library's results are large for a moment
-            found = self.library.encode_batch_fast(chunks[i:i + 5_000], add_special_tokens=False)
-            packed += [np.array(x.ids, self.type).tobytes() for x in found]
+        """Packed ids of every chunk.
+
+        Chunks of one word go through the library together, a line end after
+        each; its token is one that no word merges with, and marks the cuts.
+        """
+        packed = [b""] * len(chunks)
+        single = [i for i, chunk in enumerate(chunks) if _ONE_WORD(chunk)]
+        for start in range(0, len(single), 5_000):
+            places = single[start:start + 5_000]
+            found = self.library.encode("".join([f"{chunks[i]}\n" for i in places]), add_special_tokens=False)
+            ids = np.array(found.ids, self.type)
+            first = 0
+            for i, stop in zip(places, np.flatnonzero(ids == self.line_end).tolist(), strict=True):
+                packed[i] = ids[first:stop].tobytes()
+                first = stop + 1
+        for i in set(range(len(chunks))).difference(single):
+            packed[i] = np.array(self.library.encode(chunks[i], add_special_tokens=False).ids, self.type).tobytes()
         return packed
 
     def encode(self, texts: list[str]) -> list[bytes]:
