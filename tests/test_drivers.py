@@ -50,3 +50,10 @@ def test_driver_strength_equals_the_contingency_table(spark, small, odd):
                   for v, size in sizes.items() for o, part in ((1, left), (0, n - left)))
         want = math.sqrt(max(0, chi / n - (len(sizes) - 1) / (n - 1)) / (1 - 1 / (n - 1)))
         assert (got[name].groups, got[name].strength) == (len(sizes), pytest.approx(want, abs=1e-9))
+
+
+def test_attributes_without_known_outcomes(spark, sf001):
+    wh = Warehouse.published(spark, sf001)
+    unknown = Warehouse(wh.dim_job, wh.dim_employee, wh.fact.limit(0))
+    found = drivers.driver_strength(unknown).collect()
+    assert len(found) == 31 and {(r.groups, r.strength) for r in found} == {(0, 0.0)}

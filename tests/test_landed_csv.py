@@ -26,7 +26,7 @@ def test_faulty_folders_add_nothing(spark):
     plain = csv_text(STAGING_NAMES, {})
     faulty = {"value": csv_text(STAGING_NAMES, {"Age": "12.0"}), "label": csv_text(STAGING_NAMES, {"Gender": "g" * 11}),
               "short": plain + "1,2\n", "long": plain + plain.splitlines()[1] + ",1\n",
-              "header": csv_text(STAGING_NAMES[1:], {}), "empty": csv_text(STAGING_NAMES[1:])}
+              "blank": plain + "\n", "missing": None, "header": csv_text(STAGING_NAMES[1:], {}), "empty": csv_text(STAGING_NAMES[1:])}
     rows = [("good", "good/1", good), ("good", "good/2", plain), ("none", "none/1", csv_text(STAGING_NAMES))]
     for name, content in faulty.items():
         rows += [(name, f"{name}/1", plain), (name, f"{name}/2", content)]

@@ -42,7 +42,8 @@ def driver_strength(wh: Warehouse) -> DataFrame:
     """Bias-corrected Cramér's V between each attribute and leaving: attribute, groups, strength.
 
     0 means no connection and 1 that the attribute tells leavers apart.  Null is
-    a value of its own.  Rows are turned into (attribute, value) pairs and
+    a value of its own.  Without known outcomes every attribute has no groups and
+    strength 0.  Rows are turned into (attribute, value) pairs and
     counted map-side, so a frequent value costs one row a task.
     """
     star = (_known_outcomes(wh.fact).join(wh.dim_job, "job_key")
@@ -62,8 +63,10 @@ def driver_strength(wh: Warehouse) -> DataFrame:
     phi = F.col("deviation") / (n * share * (1 - share))
     corrected = F.greatest(F.lit(0.0), phi - (r - 1) / (n - 1)) / (1 - 1 / (n - 1))
     undefined = (r == 1) | (r == n) | (F.col("l") == 0) | (F.col("l") == n)
-    return spread.select("attribute", "groups", F.when(undefined, 0.0).otherwise(
+    strengths = spread.select("attribute", "groups", F.when(undefined, 0.0).otherwise(
         F.least(F.lit(1.0), F.sqrt(corrected))).alias("strength"))
+    attributes = star.sparkSession.createDataFrame([(name,) for name in names], "attribute string")
+    return attributes.join(strengths, "attribute", "left").na.fill(0)
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,24 +28,25 @@ def _fields(line: Column) -> Column:
 def check_lines(files: DataFrame) -> DataFrame:
     """One row per line: folder, source_file, line_no (the header is 1), the staging columns as text, fault.
 
-    ``fault`` says why the line does not fit and is null when it does.  Fields
+    ``fault`` says why the line does not fit and is null when it does.  A blank line
+    has too few fields, and a file without content lacks its header.  Fields
     are matched to columns by the names in their file's header.
     """
-    content = F.regexp_replace("content", r"\r?\n\z", "")
+    content = F.regexp_replace(F.coalesce("content", F.lit("")), r"\r?\n\z", "")
     lines = (files.select("folder", "source_file", F.split(content, r"\r?\n").alias("lines"))
              .withColumn("header", _fields(F.col("lines")[0])["texts"])
              .select("folder", "source_file", "header", F.posexplode("lines").alias("at", "line"))
              .select("folder", "source_file", "header", (F.col("at") + 1).alias("line_no"),
-                     _fields(F.col("line")).alias("fields")))
-    named = lines.select("folder", "source_file", "line_no", "header", "fields.misfit", *[
+                     (F.col("line") == "").alias("blank"), _fields(F.col("line")).alias("fields")))
+    named = lines.select("folder", "source_file", "line_no", "header", "blank", "fields.misfit", *[
         F.get("fields.texts", F.array_position("header", c).cast("int") - 1).alias(c) for c in STAGING_NAMES])
     lacking = F.array_except(F.array(*map(F.lit, STAGING_NAMES)), "header")
     faults = [F.when(F.size(lacking) > 0, F.concat(F.lit("header lacks "), F.array_join(lacking, ", "))),
-              F.when(F.col("misfit").isNotNull(), F.lit("wrong number of fields"))]
+              F.when(F.col("blank") | F.col("misfit").isNotNull(), F.lit("wrong number of fields"))]
     for c in STAGING_NAMES:
         fits = int_text_fits(c) if c in INTEGER_COLUMNS else text_fits(c, LABEL_LENGTHS[c])
         faults.append(F.when((F.col("line_no") > 1) & ~fits, F.lit(f"{c} does not fit")))
-    return named.withColumn("fault", F.coalesce(*faults)).drop("header", "misfit")
+    return named.withColumn("fault", F.coalesce(*faults)).drop("header", "blank", "misfit")
 
 
 def stage_folders(files: DataFrame, staging_path: str) -> DataFrame:
