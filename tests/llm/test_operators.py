@@ -144,6 +144,14 @@ def test_toxicity_learns_stems_and_generalises(spark):
     assert [r.score for r in toxicity.score_documents(spark.createDataFrame([(None,)], "text string"), empty).collect()] == [0.5]
 
 
+def test_threats_stay_within_a_sentence():
+    grammar = toxicity.ToxicityGrammar({})
+    # Made-up sentences; only the second one threatens anyone.
+    apart, together = grammar.measure_texts(["We beat the drum. You laughed.", "We will beat you. They laughed."])
+    assert list(apart) != list(together)
+    assert list(apart) == list(grammar.measure_texts(["We sang the song. You laughed."])[0])
+
+
 def test_line_dedup_keeps_the_first_and_is_reversible(spark, odd_docs):
     cleaned = {r.row.doc_id: r for r in line_dedup.drop_shared_lines(odd_docs).collect()}
     assert (cleaned[5].n_dropped, cleaned[6].n_dropped, cleaned[6].kept_text) == (0, 1, "other words")

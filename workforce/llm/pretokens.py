@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
-REMEMBERED = 400_000  # chunks; a full memory is emptied and fills again
+REMEMBERED = 250_000  # chunks; a full memory is emptied and fills again
 LONGEST = 64  # characters of a chunk worth remembering
 
 _ODD_SPACE = re.compile(r"\s ")

@@ -42,13 +42,13 @@ CUES = {
 CLAUSE_END = re.compile(r"[.!?;:|]$")
 # What a clause says, first match wins; digits are insults, other letters as in CUES.
 CLAUSES = {
-    "reported": re.compile(r"R.*\d"),
-    "denied": re.compile(r"N.{0,2}\d"),
-    "aimed": re.compile(r"T.{0,4}\d|\d.{0,4}T"),
+    "reported": re.compile(r"R[^E]*\d"),
+    "denied": re.compile(r"N[^E]{0,2}\d"),
+    "aimed": re.compile(r"T[^E]{0,4}\d|\d[^E]{0,4}T"),
     "insult": re.compile(r"\d"),
-    "threat": re.compile(r"H.{0,3}T"),
+    "threat": re.compile(r"H[^E]{0,3}T"),
 }
-_INSULT = re.compile(r"[^E]*\d[^E]*|[^E]*H.{0,3}T[^E]*")
+_INSULT = re.compile(r"[^E]*\d[^E]*|[^E]*H[^E]{0,3}T[^E]*")
 
 
 def _clean(word: str) -> str:
