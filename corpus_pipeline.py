@@ -30,9 +30,9 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score as toxic go."""
+    """Documents that score as toxic go; without usable labels nothing does, and all stay."""
     scored = toxicity.score_documents(docs, queries.learn_toxicity(spark, sf_dir))
-    return scored.where("score < 0.5").select("row.*")
+    return scored.where("score <= 0.5").select("row.*")
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
