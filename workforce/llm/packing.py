@@ -79,8 +79,8 @@ class _Tokens:
         """
         packed = [b""] * len(chunks)
         single = [i for i, chunk in enumerate(chunks) if _ONE_WORD(chunk)]
-        for start in range(0, len(single), 5_000):
-            places = single[start:start + 5_000]
+        for start in range(0, len(single), 1_000):
+            places = single[start:start + 1_000]
             found = self.library.encode("".join([f"{chunks[i]}\n" for i in places]), add_special_tokens=False)
             ids = np.array(found.ids, self.type)
             first = 0
@@ -163,24 +163,25 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, position = None, 0
         for batch in batches:
-            picked, columns = [], [[], [], [], [], []]
-            for row, (name, first, tokens, packed) in enumerate(zip(*(
-                    batch[c].to_pylist() for c in ("range", "first", "tokens", "packed")))):
-                if name != current:
-                    current, position = name, first
-                ids = np.frombuffer(packed, f"<u{len(packed) // tokens}").astype("<u4")
-                start = 0
-                while start < len(ids):
-                    piece = ids[start:start + length - position % length]
-                    picked.append(row)
-                    for column, value in zip(columns, (start, piece.tobytes(), len(ids),
-                                                       position // length, position % length)):
-                        column.append(value)
-                    start, position = start + len(piece), position + len(piece)
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(picked, "i8")),
-                 *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), *[pa.int64()] * 3)))],
-                ["id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
+            for begin, end in part_bounds(batch["packed"]):
+                part, picked, columns = batch.slice(begin, end - begin), [], [[], [], [], [], []]
+                for row, (name, first, tokens, packed) in enumerate(zip(*(
+                        part[c].to_pylist() for c in ("range", "first", "tokens", "packed")))):
+                    if name != current:
+                        current, position = name, first
+                    ids = np.frombuffer(packed, f"<u{len(packed) // tokens}").astype("<u4")
+                    start = 0
+                    while start < len(ids):
+                        piece = ids[start:start + length - position % length]
+                        picked.append(row)
+                        for column, value in zip(columns, (start, piece.tobytes(), len(ids),
+                                                           position // length, position % length)):
+                            column.append(value)
+                        start, position = start + len(piece), position + len(piece)
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"].take(pa.array(picked, "i8")),
+                     *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), *[pa.int64()] * 3)))],
+                    ["id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
     return (ranged.join(F.broadcast(firsts), "range").repartition(partitions, "range")
             .sortWithinPartitions("range", "key", "id", "packed")

@@ -5,7 +5,8 @@ non-blank characters, and again between a letter or digit and a full stop or
 comma.  A text can be cut there and every chunk encoded on its own.  Texts
 repeat their words, so a worker remembers what it has encoded.  Both the number
 and the length of remembered chunks are limited, and callers hand over texts in
-parts of bounded size, so a worker's memory doesn't grow with its input.
+parts of bounded size, so a worker's memory doesn't grow with its input.  When
+room runs out, chunks that haven't come up lately are forgotten.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
-REMEMBERED = 250_000  # chunks; a full memory is emptied and fills again
+REMEMBERED = 250_000  # chunks, recent and older ones together
 LONGEST = 64  # characters of a chunk worth remembering
 
 _ODD_SPACE = re.compile(r"\s ")
@@ -27,15 +28,27 @@ def _core(chunk: str) -> str:
 
 
 class _Memo(dict):
+    """Values of recent chunks; those of older ones wait in ``older`` and return when they are asked for."""
+
     def __init__(self, encode_many: Callable, prefix: str, marks: _Memo | None):
         super().__init__()
         self.encode_many, self.prefix, self.marks = encode_many, prefix, self if marks is None else marks
+        self.older: dict = {}
+
+    def make_room(self) -> None:
+        if len(self) > REMEMBERED // 2:
+            self.older = dict(self)
+            self.clear()
 
     def learn(self, chunks: Iterable[str]) -> None:
-        new = [c for c in {_core(c) for c in chunks if c not in self} if c not in self and len(c) <= LONGEST]
+        new = [c for c in {_core(c) for c in chunks if c not in self and c not in self.older}
+               if c not in self and c not in self.older and len(c) <= LONGEST]
         self.update(zip(new, self.encode_many([self.prefix + c for c in new])))
 
     def __missing__(self, chunk: str):
+        if chunk in self.older:
+            value = self[chunk] = self.older[chunk]
+            return value
         core = _core(chunk)
         if len(core) < len(chunk):
             value = self[core] + self.marks[chunk[len(core):]]
@@ -60,8 +73,7 @@ class ChunkedEncoder:
     def encode(self, texts: list[str]) -> Iterable[list]:
         """For every text the values of its chunks, in order."""
         for memo in (self.plain, self.spaced):
-            if len(memo) > REMEMBERED:
-                memo.clear()
+            memo.make_room()
         self.spaced.learn({word for text in texts for word in text.split(" ")})
         for text in texts:
             if _ODD_SPACE.search(text):  # blanks in a row belong together
