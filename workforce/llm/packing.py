@@ -15,6 +15,7 @@ place on the curve over many ranges.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -32,7 +33,11 @@ END_ID = 1
 DIMENSIONS, BITS = 3, 10
 TIE_BITS = 30
 RANGES_PER_PARTITION = 4
-_ONE_WORD = re.compile(r" ?\S+").fullmatch
+_WORD_PER_LINE = re.compile(r" ?\S+(?:\n\S+)*").fullmatch
+_LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+").fullmatch  # Latin; never split before merging
+# Byte-level vocabularies write a printable byte as itself and the n-th other one as character 256 + n.
+_OTHERS = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+_BYTE_CHARACTERS = "".join(chr(256 + _OTHERS.index(b) if b in _OTHERS else b) for b in range(256))
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -74,20 +79,29 @@ class _Tokens:
     def _encode_many(self, chunks: list[str]) -> list[bytes]:
         """Packed ids of every chunk.
 
-        Chunks of one word go through the library together, a line end after
-        each; its token is one that no word merges with, and marks the cuts.
+        Words of Latin letters go straight to the merging step, without the
+        library's bookkeeping for whole texts.  Other chunks with one word a line
+        go through the library together, a line end after each; its token is
+        one that no word merges with, and marks the cuts.
         """
         packed = [b""] * len(chunks)
-        single = [i for i, chunk in enumerate(chunks) if _ONE_WORD(chunk)]
+        words = [i for i, chunk in enumerate(chunks) if _LETTERS(chunk)]
+        spelled = "\n".join([chunks[i] for i in words]).encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        merge, code = self.library.model.tokenize, self.type.char
+        for i, word in zip(words, spelled.split(_BYTE_CHARACTERS[10])):
+            packed[i] = array(code, [token.id for token in merge(word)]).tobytes()
+        others = set(range(len(chunks))).difference(words)
+        single = [i for i in others if _WORD_PER_LINE(chunks[i])]
         for start in range(0, len(single), 1_000):
             places = single[start:start + 1_000]
             found = self.library.encode("".join([f"{chunks[i]}\n" for i in places]), add_special_tokens=False)
             ids = np.array(found.ids, self.type)
+            lines = np.cumsum([1 + chunks[i].count("\n") for i in places])
             first = 0
-            for i, stop in zip(places, np.flatnonzero(ids == self.line_end).tolist(), strict=True):
+            for i, stop in zip(places, np.flatnonzero(ids == self.line_end)[lines - 1].tolist()):
                 packed[i] = ids[first:stop].tobytes()
                 first = stop + 1
-        for i in set(range(len(chunks))).difference(single):
+        for i in others.difference(single):
             packed[i] = np.array(self.library.encode(chunks[i], add_special_tokens=False).ids, self.type).tobytes()
         return packed
 
