@@ -145,13 +145,31 @@ def test_toxicity_learns_stems_and_generalises(spark):
 
 
 def test_threats_stay_within_a_sentence():
-    grammar = toxicity.ToxicityGrammar({})
+    grammar = toxicity.ToxicityGrammar({}, {"beat": 5})
     # Made-up sentences; only the second one threatens anyone.
     apart, together = grammar.measure_texts(["We beat the drum. You laughed.", "We will beat you. They laughed."])
     assert list(apart) != list(together)
     assert list(apart) == list(grammar.measure_texts(["We sang the song. You laughed."])[0])
 
 
+@pytest.mark.parametrize(("clause", "said"), [
+    ("..5..", [("insult", 5)]), ("T....5", [("aimed", 5)]), ("T.....5", [("insult", 5)]),
+    ("5....T", [("aimed", 5)]), ("5.....T", [("insult", 5)]), ("N..5T", [("denied", 5)]), ("N...5", [("insult", 5)]),
+    ("R.......5T", [("reported", 5)]), ("R.N5", [("reported", 5)]), ("c.T", [("threat", 3)]), ("c.....T", []), ("Tc", []),
+    ("5.7T", [("insult", 5), ("aimed", 7)]), ("", []), ("TNR.", [])])
+def test_composed_grammar_names_what_is_said(clause, said):
+    assert toxicity.CLAUSE_GRAMMAR.read(clause) == said
+
+
+def test_threats_are_learned_from_their_targets(spark):
+    # Made-up texts: "smash" is toxic with somebody behind it and harmless otherwise.
+    rows = [(f"we will smash {'you' if i % 2 else 'records'} and word{i % 7} goes on", i % 2) for i in range(400)]
+    grammar = toxicity.learn_grammar(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "smash" in grammar.threats and "smash" not in grammar.insults
+    scored = toxicity.score_documents(spark.createDataFrame(rows[:2], "text string, label int"), grammar)
+    assert [r.score > 0.5 for r in scored.collect()] == [False, True]
+
+
 def test_line_dedup_keeps_the_first_and_is_reversible(spark, odd_docs):
     cleaned = {r.row.doc_id: r for r in line_dedup.drop_shared_lines(odd_docs).collect()}
     assert (cleaned[5].n_dropped, cleaned[6].n_dropped, cleaned[6].kept_text) == (0, 1, "other words")

@@ -1,15 +1,19 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Two transducers are composed.  The first turns words into symbols: insults (a
-digit, their strength), threats, targets, negations, words of reported speech
-and clause ends.  The second reads the symbols of one clause and names what is
-said: a plain insult, one aimed at somebody, a denied one, a reported one, or a
-threat.  A document's score is a logistic function of the strengths found per
-kind of clause, so a denied or quoted insult weighs what the labels say it
-should, not what the word alone would.
-
-The insult lexicon (words and word beginnings) and the weights are learned from
-labelled texts; half of them teach the lexicon, the other half the weights.
+A lexical transducer turns words into symbols: insults and threats with their
+strength, targets, negations, words of reported speech and clause ends.  Four
+small transducers rewrite these symbols, each for one construction: a negation
+in front, reported speech, a target in front and a target behind.  They are
+composed into one machine that reads a clause once and writes what is said in
+it: a plain insult, one aimed at somebody, a denied one, a reported one, or a
+threat against somebody.  A document's score is a logistic function of the
+strengths found per kind of clause, so a denied or quoted insult weighs what the
+labels say it should, not what the word alone would.
+
+The lexicon (words and word beginnings) and the weights are learned from
+labelled texts; half of them teach the lexicon, the other half the weights.  An
+insult is a word typical of toxic texts.  A threat is a word that is typical of
+them only where a target follows it.
 """
 
 from __future__ import annotations
@@ -17,8 +21,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -37,18 +42,105 @@ CUES = {
     "N": "not no never isn't aren't don't nicht kein keine nie ne pas jamais nunca ni",
     "R": "said says wrote claimed called quoted sagte sagt schrieb nannte dit disait écrit appelé dijo "
          "dice escribió llamó",
-    "H": "kill hurt destroy burn beat töten umbringen verletzen tuer frapper brûler matar golpear quemar",
 }
 CLAUSE_END = re.compile(r"[.!?;:|]$")
-# What a clause says, first match wins; digits are insults, other letters as in CUES.
-CLAUSES = {
-    "reported": re.compile(r"R[^E]*\d"),
-    "denied": re.compile(r"N[^E]{0,2}\d"),
-    "aimed": re.compile(r"T[^E]{0,4}\d|\d[^E]{0,4}T"),
-    "insult": re.compile(r"\d"),
-    "threat": re.compile(r"H[^E]{0,3}T"),
-}
-_INSULT = re.compile(r"[^E]*\d[^E]*|[^E]*H[^E]{0,3}T[^E]*")
+THREATS = "abcdefghi"  # the symbols of threats, by strength; insults are the digits 1 to 9
+DENIED_WORDS, AIMED_WORDS = 3, 5  # how far a negation and a target reach
+_CHARGED_CLAUSE = re.compile(r"[^E]*[1-9a-i][^E]*")
+# What a clause can say.
+FINDINGS = ("reported", "denied", "aimed", "insult", "threat")
+
+
+class Symbol(NamedTuple):
+    kind: str
+    strength: int = 0
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """``step`` maps a state and a symbol to the next state and the symbols written."""
+
+    start: Hashable
+    step: Callable[[Hashable, Symbol], tuple[Hashable, tuple[Symbol, ...]]]
+
+    def then(self, second: Transducer) -> Transducer:
+        """The composition: ``second`` reads what this one writes."""
+        def step(states: tuple, symbol: Symbol) -> tuple[tuple, tuple[Symbol, ...]]:
+            mine, between = self.step(states[0], symbol)
+            its, written = states[1], ()
+            for part in between:
+                its, more = second.step(its, part)
+                written += more
+            return (mine, its), written
+
+        return Transducer((self.start, second.start), step)
+
+
+def _deny(reach: int, symbol: Symbol) -> tuple[int, tuple[Symbol, ...]]:
+    """Insults and threats soon after a negation are denied."""
+    if symbol.kind == "negation":
+        return DENIED_WORDS, (symbol,)
+    if reach and symbol.kind in ("insult", "menace"):
+        symbol = Symbol("denied", symbol.strength)
+    return max(0, reach - 1), (symbol,)
+
+
+def _report(quoting: bool, symbol: Symbol) -> tuple[bool, tuple[Symbol, ...]]:
+    """Whatever follows a word of reported speech is somebody else's."""
+    if quoting and symbol.strength:
+        symbol = Symbol("reported", symbol.strength)
+    return quoting or symbol.kind == "report", (symbol,)
+
+
+def _aim_behind(reach: int, symbol: Symbol) -> tuple[int, tuple[Symbol, ...]]:
+    """An insult soon after a target is aimed at it."""
+    if symbol.kind == "target":
+        return AIMED_WORDS, (symbol,)
+    if reach and symbol.kind == "insult":
+        symbol = Symbol("aimed", symbol.strength)
+    return max(0, reach - 1), (symbol,)
+
+
+def _aim_ahead(state: tuple[Symbol | None, int], symbol: Symbol) -> tuple[tuple, tuple[Symbol, ...]]:
+    """An insult or threat is held back until a target follows, or is too far away to be meant."""
+    held, reach = state
+    if symbol.kind in ("insult", "menace"):
+        return (symbol, AIMED_WORDS), (held,) if held else ()
+    if held and symbol.kind == "target":
+        said = "aimed" if held.kind == "insult" else "threat"
+        return (None, 0), (Symbol(said, held.strength), symbol)
+    if held and (reach == 1 or symbol.kind == "end"):
+        return (None, 0), (held, symbol)
+    return (held, max(0, reach - 1)), (symbol,)
+
+
+class Machine(dict):
+    """A transducer's transitions from (state, symbol character), worked out when first needed."""
+
+    ALPHABET = {".": Symbol("word"), "T": Symbol("target"), "N": Symbol("negation"), "R": Symbol("report"),
+                "E": Symbol("end"), **{str(n): Symbol("insult", n) for n in range(1, 10)},
+                **{c: Symbol("menace", n) for n, c in enumerate(THREATS, 1)}}
+
+    def __init__(self, transducer: Transducer):
+        super().__init__()
+        self.transducer = transducer
+
+    def __missing__(self, key: tuple[Hashable, str]) -> tuple[Hashable, tuple[Symbol, ...]]:
+        state, written = self.transducer.step(key[0], self.ALPHABET[key[1]])
+        value = self[key] = state, tuple(s for s in written if s.kind in FINDINGS)
+        return value
+
+    def read(self, clause: str) -> list[Symbol]:
+        """What is said in a clause."""
+        state, found = self.transducer.start, []
+        for character in clause + "E":
+            state, written = self[state, character]
+            found += written
+        return found
+
+
+CLAUSE_GRAMMAR = Machine(Transducer(0, _deny).then(Transducer(False, _report))
+                         .then(Transducer(0, _aim_behind)).then(Transducer((None, 0), _aim_ahead)))
 
 
 def _clean(word: str) -> str:
@@ -60,12 +152,27 @@ def _entries(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in STEM_CHARS if len(word) > n)]
 
 
+def _uses(words: list[str]) -> Iterator[tuple[str, bool]]:
+    """Every cleaned word, and once more as aimed if a target follows it within its clause."""
+    target = 0  # how many more words, going backwards, the target reaches
+    for word in reversed(words):
+        core = _clean(word)
+        if CLAUSE_END.search(word):
+            target = 0
+        if core:
+            yield core, False
+            if target and core not in _CUE_OF:
+                yield core, True
+        target = AIMED_WORDS if _CUE_OF.get(core) == "T" else max(0, target - 1)
+
+
 @dataclass
 class ToxicityGrammar:
-    """The learned lexicon (entry to strength 1-9) and clause weights."""
+    """The learned insults and threats (entry to strength 1-9) and clause weights."""
 
-    lexicon: dict[str, int]
-    weights: list[float] = field(default_factory=lambda: [0.0] * (len(CLAUSES) + 2))
+    insults: dict[str, int]
+    threats: dict[str, int] = field(default_factory=dict)
+    weights: list[float] = field(default_factory=lambda: [0.0] * (len(FINDINGS) + 2))
 
     def symbols(self, memo: dict[str, str], text: str) -> str:
         """The text as clause symbols; ``memo`` keeps what words turned into."""
@@ -76,18 +183,19 @@ class ToxicityGrammar:
 
     def _symbol(self, word: str) -> str:
         core = _clean(word)
-        strength = max((self.lexicon.get(entry, 0) for entry in _entries(core)), default=0)
-        symbol = str(strength) if strength else _CUE_OF.get(core, ".")
+        insult, threat = (max((known.get(entry, 0) for entry in _entries(core)), default=0)
+                          for known in (self.insults, self.threats))
+        symbol = _CUE_OF.get(core) or (str(insult) if insult else THREATS[threat - 1] if threat else ".")
         return symbol + "E" * bool(CLAUSE_END.search(word))
 
     def measure(self, symbols: str) -> list[float]:
         """Per kind of clause the strength found, damped; then the strongest clause; then 1."""
-        found, strongest = dict.fromkeys(CLAUSES, 0.0), 0
-        for clause in _INSULT.findall(symbols):
-            strength = max((int(c) for c in clause if c.isdigit()), default=5)
-            kind = next(k for k, pattern in CLAUSES.items() if pattern.search(clause))
-            found[kind] += strength
-            strongest = max(strongest, strength)
+        found, strongest = dict.fromkeys(FINDINGS, 0.0), 0
+        for clause in _CHARGED_CLAUSE.findall(symbols):
+            said = max(CLAUSE_GRAMMAR.read(clause), key=lambda s: s.strength, default=None)
+            if said:
+                found[said.kind] += said.strength
+                strongest = max(strongest, said.strength)
         return [*(math.log1p(v) for v in found.values()), strongest / 9, 1.0]
 
     def measure_texts(self, texts: pd.Series) -> np.ndarray:
@@ -115,22 +223,28 @@ def learn_grammar(labelled: DataFrame) -> ToxicityGrammar:
         for batch in batches:
             toxic, clean = Counter(), Counter()
             for text, label in zip(batch["text"], batch["toxic"]):
-                words = {_clean(w) for w in text.split()}
-                (toxic if label else clean).update({e for w in words if w for e in _entries(w)})
-            entries = [e for e, n in toxic.items() if n] + [e for e in clean if e not in toxic]
-            yield pd.DataFrame({"entry": entries, "toxic": [toxic[e] for e in entries],
-                                "clean": [clean[e] for e in entries]})
+                (toxic if label else clean).update(
+                    {(e, aimed) for w, aimed in _uses(text.split()) for e in _entries(w)})
+            entries = [*toxic, *(e for e in clean if e not in toxic)]
+            yield pd.DataFrame({"entry": [e for e, _ in entries], "aimed": [a for _, a in entries],
+                                "toxic": [toxic[e] for e in entries], "clean": [clean[e] for e in entries]})
 
     teaching = usable.where("hash % 2 = 0")
-    counts = (teaching.mapInPandas(count_entries, "entry string, toxic long, clean long")
-              .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = (teaching.mapInPandas(count_entries, "entry string, aimed boolean, toxic long, clean long")
+              .groupBy("entry", "aimed").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .where(F.col("toxic") >= MIN_TOXIC_TEXTS))
     sizes = teaching.agg(F.count_if(F.col("toxic") == 1).alias("t"),
                          F.count_if(F.col("toxic") == 0).alias("c")).first()
     odds = F.log(((F.col("toxic") + 0.1) / (sizes.t + 1)) / ((F.col("clean") + 0.1) / (sizes.c + 1)))
-    best = (counts.select("entry", odds.alias("odds"), "toxic").where("odds > 2.5")
-            .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "entry").limit(LEXICON_SIZE).collect())
-    grammar = ToxicityGrammar({r.entry: min(9, max(1, round(2 * r.odds - 4))) for r in best})
+    typical = counts.select("entry", "aimed", odds.alias("odds"), "toxic").where("odds > 2.5")
+
+    def strengths(aimed: bool) -> dict[str, int]:
+        best = (typical.where(F.col("aimed") == aimed)
+                .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "entry").limit(LEXICON_SIZE).collect())
+        return {r.entry: min(9, max(1, round(2 * r.odds - 4))) for r in best}
+
+    insults = strengths(False)
+    grammar = ToxicityGrammar(insults, {e: n for e, n in strengths(True).items() if e not in insults})
 
     @F.pandas_udf("array<double>")
     def measures(texts: pd.Series) -> pd.Series:
