@@ -4,9 +4,11 @@ A text is a set of five-word shingles.  Each shingle sends points at exponential
 intervals, faster the heavier it is, to random registers; a register keeps the
 shingle that reached it first, and a shingle stops once every register was
 reached earlier.  Two texts agree in a register with a chance equal to the
-probability Jaccard similarity of their weighted shingles.  All shingles of a
-text weigh the same, however often they occur, which makes that chance the
-Jaccard similarity of the sets, the measure that decides about a pair.
+probability Jaccard similarity of their weighted shingles.  A shingle weighs more
+the more letters it has, since long words say more about a text than function
+words do.  Its weight is the same in every text and however often it occurs, so
+that chance stays close to the Jaccard similarity of the sets, the measure that
+decides about a pair.
 
 Registers are hashed in bands.  Each document is first compared with one pivot in
 each of its bands' buckets, so a large group of near copies becomes one class at
@@ -34,7 +36,9 @@ from workforce.session import new_work_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 16, 4  # a pair at the threshold shares a bucket with a chance of 0.9998
+# A pair at the threshold shares a bucket with a chance of 0.9999, or 0.9993 if it differs in the longest words only.
+BANDS, ROWS = 18, 4
+LETTERS = 12  # of a word that count towards its weight
 REGISTERS = BANDS * ROWS
 FIRST_BANDS = 4  # compared with their pivots first, which leaves little to compare in the others
 _MIX = [np.uint64(x | 1) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB,
@@ -58,20 +62,34 @@ def _scramble(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-def shingles(text: str) -> np.ndarray:
-    """Distinct shingle hashes in order; a shorter text is one shingle, an empty one none."""
-    words = text.split()
-    codes = np.fromiter(map(_HASHES.__getitem__, words), "u8", len(words))
-    size = min(SHINGLE_WORDS, len(words))
-    count = len(words) - size + 1 if words else 0
-    total = np.zeros(count, "u8")
+def _windows(values: np.ndarray, factors: list) -> np.ndarray:
+    """Weighted sums over every run of ``SHINGLE_WORDS`` values; a shorter text is one run, an empty one none."""
+    size = min(SHINGLE_WORDS, len(values))
+    count = len(values) - size + 1 if size else 0
+    total = np.zeros(count, values.dtype)
     for i in range(size):
-        total += codes[i:i + count] * _MIX[i]
-    return np.unique(_scramble(total))
+        total += values[i:i + count] * factors[i]
+    return total
+
+
+def _codes(words: list[str]) -> np.ndarray:
+    """The hash of every shingle, in the order of the text."""
+    return _scramble(_windows(np.fromiter(map(_HASHES.__getitem__, words), "u8", len(words)), _MIX))
+
+
+def _weights(words: list[str]) -> np.ndarray:
+    """The weight of every shingle, in the order of the text."""
+    letters = np.minimum(np.fromiter(map(len, words), "i8", len(words)), LETTERS)
+    return np.log1p(_windows(letters, [1] * SHINGLE_WORDS))
+
+
+def shingles(text: str) -> np.ndarray:
+    """Distinct shingle hashes in order."""
+    return np.unique(_codes(text.split()))
 
 
 def sketch(items: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The shingle that first reached each register."""
+    """The shingle that first reached each register; repeated shingles count once."""
     arrival, winner = np.full(REGISTERS, np.inf), np.zeros(REGISTERS, "u8")
     clock, points = np.zeros(len(items)), items
     while len(items):
@@ -88,10 +106,10 @@ def sketch(items: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def _bands(text: str) -> list[int]:
     """Bucket keys of a text, one per band; none for a text without words."""
-    items = shingles(text)
-    if not len(items):
+    words = text.split()
+    if not words:
         return []
-    rows = sketch(items, np.ones(len(items))).reshape(BANDS, ROWS)
+    rows = sketch(_codes(words), _weights(words)).reshape(BANDS, ROWS)
     return [xxhash.xxh3_64_intdigest(row.tobytes(), band) - 2**63 for band, row in enumerate(rows)]
 
 
@@ -200,11 +218,17 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     (source.select("doc_id", sketched("text").alias("s")).select("doc_id", "s.*")
      .write.parquet(f"{folder}/sketches"))
     sketches = spark.read.parquet(f"{folder}/sketches")
-    first = sketches.groupBy("digest").agg(F.min("doc_id").alias("keeper"))
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        """``table`` from the work folder: a join with a table still dealt by its key cannot split a frequent key."""
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    first = written(sketches.groupBy("digest").agg(F.min("doc_id").alias("keeper")), "texts")
     # One document per text stands for its copies; buckets of one document can link nothing.
     members = (sketches.join(first, (sketches.digest == first.digest) & (F.col("doc_id") == F.col("keeper")))
                .select("doc_id", F.posexplode("bands").alias("band", "bucket")).distinct())
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = written(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     members = members.join(crowded, "bucket").checkpoint()
     # The texts that a family of near copies was made from lie in more and larger buckets than its copies.
     company = members.groupBy("doc_id").agg(F.sum("n").alias("company"))
@@ -243,15 +267,17 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # The pivot depends on the documents alone, so the buckets of a group mostly agree on it.
     pivot = F.min_by(F.struct("doc_id", "class"), F.struct(-F.col("company"), F.xxhash64("doc_id"), "doc_id")).alias("pivot")
     roots = None
-    for searched in (members.where(F.col("band") < FIRST_BANDS), members):
+    for number, searched in enumerate((members.where(F.col("band") < FIRST_BANDS), members)):
         rows = classed(searched, roots)
-        roots = link(rows.join(rows.groupBy("bucket").agg(pivot), "bucket").where("class != pivot.class")
+        pivots = written(rows.groupBy("bucket").agg(pivot), f"pivots-{number}")
+        roots = link(rows.join(pivots, "bucket").where("class != pivot.class")
                      .select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b"),
                              F.col("class").alias("a_class"), F.col("pivot.class").alias("b_class")).distinct(), roots)
     rows = classed(members, roots)
     # The pivot was compared with all others, which is every pair in a bucket of two.
-    mixed = (rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"),
-                                        F.count("*").alias("n")).where("low < high AND n > 2").select("bucket"))
+    mixed = written(rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                                        F.count("*").alias("n")).where("low < high AND n > 2").select("bucket"),
+                    "mixed")
     apart = rows.join(mixed, "bucket").select("doc_id", "class").distinct().checkpoint()
     if not apart.isEmpty():
         roots = link(similar_candidates(apart.join(shingle_sets, "doc_id"), threshold, folder), roots)
