@@ -14,7 +14,7 @@ restores the text exactly.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
 import pandas as pd
@@ -25,6 +25,8 @@ _PLAIN = re.compile("|".join(rf"(?<={re.escape(c[0])})(?=\\*{re.escape(c[1:])})"
 _ESCAPED = re.compile("|".join(rf"(?<={re.escape(c[0])})\\(?=\\*{re.escape(c[1:])})" for c in CONTROLS))
 _TURN = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.DOTALL)
 TRAINED_ROLE = "assistant"
+FRAME_CHARS = 2_000_000
+ROW_CHARS = 200  # what a row takes besides its text
 
 EXAMPLE_SCHEMA = "conv_id long, example int, text string, loss_start long, loss_end long"
 
@@ -48,7 +50,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` has conv_id, turn, role and text.  Turns are ordered by turn,
     then role, then text, nulls first; repeated rows are repeated turns.  A null
     role or text is empty, and rows without a conv_id form one conversation.
-    A task streams its sorted turns and holds one example at a time; the
+    A task streams its sorted turns and holds few examples at a time; the
     examples of a conversation come out together and in order.
     """
     columns = ["conv_id", "turn", "role", "text"]
@@ -63,7 +65,30 @@ def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
             yield None if conv_id is pd.NA else int(conv_id), role or "", text or ""
 
 
+def in_frames(rows: Iterable[tuple], columns: list[str], size: Callable[[tuple], int]) -> Iterator[pd.DataFrame]:
+    """``rows`` in frames of about ``FRAME_CHARS`` by ``size``; the first column holds ids that may be null."""
+    def frame(held: list[tuple]) -> pd.DataFrame:
+        made = pd.DataFrame(held, columns=columns)
+        made[columns[0]] = pd.array([row[0] for row in held], "Int64")
+        return made
+
+    held, chars = [], 0
+    for row in rows:
+        held.append(row)
+        chars += ROW_CHARS + size(row)
+        if chars >= FRAME_CHARS:
+            yield frame(held)
+            held, chars = [], 0
+    if held:
+        yield frame(held)
+
+
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return in_frames(_examples(batches), ["conv_id", "example", "text", "loss_start", "loss_end"],
+                     lambda row: len(row[2]))
+
+
+def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
     for conv_id, turns in groupby(_rows(batches), key=lambda row: row[0]):
         context, number, open_turns = "", 0, False
         for _, role, text in turns:
@@ -72,12 +97,7 @@ def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             context = f"{head}{body}<|end|>"
             open_turns = role != TRAINED_ROLE
             if not open_turns:
-                yield _example(conv_id, number, context, len(head), len(head) + len(body))
+                yield conv_id, number, context, len(head), len(head) + len(body)
                 number += 1
         if open_turns:
-            yield _example(conv_id, number, context, len(context), len(context))
-
-
-def _example(conv_id, number, text, start, end) -> pd.DataFrame:
-    return pd.DataFrame({"conv_id": pd.array([conv_id], "Int64"), "example": [number], "text": [text],
-                         "loss_start": [start], "loss_end": [end]})
+            yield conv_id, number, context, len(context), len(context)

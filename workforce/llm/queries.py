@@ -94,8 +94,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return topk_search.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
 
 
-def _digest_conversations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per conversation, read back from its formatted examples."""
+def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
     rows = (row for batch in batches for row in zip(
         batch["conv_id"].astype("Int64"), batch["text"], batch["loss_start"], batch["loss_end"]))
     for conv_id, examples in groupby(rows, key=lambda row: None if row[0] is pd.NA else row[0]):
@@ -106,10 +105,13 @@ def _digest_conversations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
             loss_chars, chars = loss_chars + len(reply), chars + len(whole)
         turns = chat_format.parse_turns(whole)
         said = hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-        yield pd.DataFrame({
-            "conv_id": pd.array([conv_id], "Int64"), "n_turns": [len(turns)],
-            "turns_sha256": [said.hexdigest()], "loss_chars": [loss_chars],
-            "loss_sha256": [trained.hexdigest()], "formatted_chars": [chars]})
+        yield conv_id, len(turns), said.hexdigest(), loss_chars, trained.hexdigest(), chars
+
+
+def _digest_conversations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per conversation, read back from its formatted examples."""
+    return chat_format.in_frames(_digests(batches), [
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"], lambda row: 0)
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
