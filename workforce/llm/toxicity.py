@@ -27,7 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LABELLED_PER_CLASS = 6_000  # labelled texts used per class, those with the smallest hashes
@@ -114,28 +114,42 @@ def _aim_ahead(state: tuple[Symbol | None, int], symbol: Symbol) -> tuple[tuple,
     return (held, max(0, reach - 1)), (symbol,)
 
 
-class Machine(dict):
-    """A transducer's transitions from (state, symbol character), worked out when first needed."""
+ALPHABET = {".": Symbol("word"), "T": Symbol("target"), "N": Symbol("negation"), "R": Symbol("report"),
+            "E": Symbol("end"), **{str(n): Symbol("insult", n) for n in range(1, 10)},
+            **{c: Symbol("menace", n) for n, c in enumerate(THREATS, 1)}}
 
-    ALPHABET = {".": Symbol("word"), "T": Symbol("target"), "N": Symbol("negation"), "R": Symbol("report"),
-                "E": Symbol("end"), **{str(n): Symbol("insult", n) for n in range(1, 10)},
-                **{c: Symbol("menace", n) for n, c in enumerate(THREATS, 1)}}
 
-    def __init__(self, transducer: Transducer):
+class _Arcs(dict):
+    """One state's arcs, from a character to the next state's arcs and the findings written."""
+
+    def __init__(self, machine: Machine, state: Hashable):
         super().__init__()
-        self.transducer = transducer
+        self.machine, self.state = machine, state
 
-    def __missing__(self, key: tuple[Hashable, str]) -> tuple[Hashable, tuple[Symbol, ...]]:
-        state, written = self.transducer.step(key[0], self.ALPHABET[key[1]])
-        value = self[key] = state, tuple(s for s in written if s.kind in FINDINGS)
+    def __missing__(self, character: str) -> tuple[_Arcs, tuple[Symbol, ...]]:
+        state, written = self.machine.transducer.step(self.state, ALPHABET[character])
+        value = self[character] = self.machine.arcs(state), tuple(s for s in written if s.kind in FINDINGS)
         return value
 
+
+class Machine:
+    """A transducer whose states and arcs are worked out when they are first needed."""
+
+    def __init__(self, transducer: Transducer):
+        self.transducer, self.states = transducer, {}
+
+    def arcs(self, state: Hashable) -> _Arcs:
+        if state not in self.states:
+            self.states[state] = _Arcs(self, state)
+        return self.states[state]
+
     def read(self, clause: str) -> list[Symbol]:
         """What is said in a clause."""
-        state, found = self.transducer.start, []
+        arcs, found = self.arcs(self.transducer.start), []
         for character in clause + "E":
-            state, written = self[state, character]
-            found += written
+            arcs, written = arcs[character]
+            if written:
+                found += written
         return found
 
 
@@ -238,13 +252,11 @@ def learn_grammar(labelled: DataFrame) -> ToxicityGrammar:
     odds = F.log(((F.col("toxic") + 0.1) / (sizes.t + 1)) / ((F.col("clean") + 0.1) / (sizes.c + 1)))
     typical = counts.select("entry", "aimed", odds.alias("odds"), "toxic").where("odds > 2.5")
 
-    def strengths(aimed: bool) -> dict[str, int]:
-        best = (typical.where(F.col("aimed") == aimed)
-                .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "entry").limit(LEXICON_SIZE).collect())
-        return {r.entry: min(9, max(1, round(2 * r.odds - 4))) for r in best}
-
-    insults = strengths(False)
-    grammar = ToxicityGrammar(insults, {e: n for e, n in strengths(True).items() if e not in insults})
+    best = Window.partitionBy("aimed").orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "entry")
+    insults, threats = {}, {}
+    for row in typical.withColumn("place", F.row_number().over(best)).where(F.col("place") <= LEXICON_SIZE).collect():
+        (threats if row.aimed else insults)[row.entry] = min(9, max(1, round(2 * row.odds - 4)))
+    grammar = ToxicityGrammar(insults, {e: n for e, n in threats.items() if e not in insults})
 
     @F.pandas_udf("array<double>")
     def measures(texts: pd.Series) -> pd.Series:
