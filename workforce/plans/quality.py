@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from workforce.functions.labels import trim_spaces
 from workforce.functions.numbers import int_text_fits, text_fits
 from workforce.operators.checks import null_counts, orphans, repeated_values, unpivot_counts
+from workforce.operators.joins import broadcast_if_few
 from workforce.schema import (
     CLEANED_LABELS,
     INTEGER_COLUMNS,
@@ -26,6 +27,7 @@ from workforce.schema import (
 )
 from workforce.sources.tables import Warehouse
 
+FEW_NUMBERS = 2_000_000  # a broadcast number takes some tens of bytes
 AUDIT_NULL_COLUMNS = ["EmployeeNumber", "Department", "JobRole", "MonthlyIncome"]
 
 
@@ -158,12 +160,12 @@ def repeated_numbers(stg: DataFrame) -> DataFrame:
 def with_duplicate_flag(stg: DataFrame, name: str = "_duplicate") -> DataFrame:
     """Add ``name``: true when the row's non-null employee number is on more than one row.
 
-    Spark broadcasts the repeated numbers if it measures them as small;
-    otherwise both sides are shuffled and adaptive execution splits a hot
-    number.  Rows with a null number skip the join, since null keys would all
-    land in one task.
+    The repeated numbers are found first.  Up to ``FEW_NUMBERS`` of them are
+    broadcast, so staging's wide rows stay where they are; otherwise both sides are
+    shuffled and adaptive execution splits a hot number.  Rows with a null number
+    skip the join, since null keys would all land in one task.
     """
-    repeated = repeated_numbers(stg).withColumn(name, F.lit(True))
+    repeated = broadcast_if_few(repeated_numbers(stg).withColumn(name, F.lit(True)).checkpoint(), FEW_NUMBERS)
     keyed = stg.where(F.col("EmployeeNumber").isNotNull())
     flagged = keyed.join(repeated, "EmployeeNumber", "left").withColumn(
         name, F.coalesce(F.col(name), F.lit(False)))
