@@ -37,3 +37,16 @@ def test_repeated_numbers_are_found_without_moving_staging(spark, unmeasured, mo
     monkeypatch.setattr(quality, "FEW_NUMBERS", 0)
     assert rows(quality.with_duplicate_flag(golden_staging(spark, REPEATED))) == few
     assert sum(r[-1] for r in few) == 3
+
+
+def test_only_employee_numbers_are_sorted_for_keys(spark, monkeypatch):
+    sorted_columns, assign = [], warehouse.assign_sequential_keys
+
+    def watched(df, order, *args, **options):
+        sorted_columns.append((df.columns, list(order)))
+        return assign(df, order, *args, **options)
+
+    monkeypatch.setattr(warehouse, "assign_sequential_keys", watched)
+    star = warehouse.build_star(golden_staging(spark))
+    assert sorted_columns and all(columns == order for columns, order in sorted_columns)
+    assert [r.employee_key for r in star.dim_employee.orderBy("EmployeeNumber").collect()] == list(range(1, 13))

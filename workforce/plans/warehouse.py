@@ -18,7 +18,9 @@ split by validity, then the dimensions, the fact and the quarantine are cut
 from it.  The job dimension is a distinct over six labels (collapsed
 map-side, so the hottest job costs nothing), and the fact finds its job key
 with an equi-join that treats two null education fields as equal.  Keys come
-from :func:`assign_sequential_keys`, which never funnels rows through one task;
+from :func:`assign_sequential_keys`, which never funnels rows through one task.
+Only the employee numbers go through it; the rows then meet their keys in one
+shuffle of the columns that a table needs;
 ``snapshot_id`` equals ``employee_key``, as the fact has one row per
 employee.
 """
@@ -152,8 +154,10 @@ def build_star(stg: DataFrame, checkpoint: bool = True, work_dir: str | None = N
     valid = classified.where(ok).select(*clean_columns())
     quarantine = (classified.where(~ok).select(*STAGING_NAMES, "_reasons")
                   .withColumnRenamed("_reasons", "reasons"))
-    keyed = assign_sequential_keys(valid, ["EmployeeNumber"], "employee_key",
-                                   checkpoint=checkpoint)
+    keys = assign_sequential_keys(valid.select("EmployeeNumber"), ["EmployeeNumber"], "employee_key",
+                                  checkpoint=checkpoint)
+    # Hashing the narrow keys spares a sort of the wide rows.
+    keyed = valid.join(keys.hint("shuffle_hash"), "EmployeeNumber")
     dim_employee = keyed.select("employee_key", *EMPLOYEE_ATTRIBUTES)
     dim_job = build_dim_job(valid)
     fact = lookup_job_keys(keyed, dim_job).select(
