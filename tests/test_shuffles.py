@@ -50,3 +50,13 @@ def test_only_employee_numbers_are_sorted_for_keys(spark, monkeypatch):
     star = warehouse.build_star(golden_staging(spark))
     assert sorted_columns and all(columns == order for columns, order in sorted_columns)
     assert [r.employee_key for r in star.dim_employee.orderBy("EmployeeNumber").collect()] == list(range(1, 13))
+
+
+def test_rows_find_their_job_without_moving(spark, unmeasured, monkeypatch):
+    valid = warehouse.valid_staging(golden_staging(spark))
+    jobs = warehouse.build_dim_job(valid)
+    found = warehouse.lookup_job_keys(valid, jobs)
+    assert "SortMergeJoin" not in plan(found)
+    few = rows(found)
+    monkeypatch.setattr(joins, "FEW_ROWS", 0)
+    assert rows(warehouse.lookup_job_keys(valid, jobs)) == few

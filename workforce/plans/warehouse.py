@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce.functions.labels import cleaned_label
+from workforce.operators.joins import broadcast_if_few
 from workforce.operators.keys import assign_sequential_keys
 from workforce.plans.quality import build_violations, classify_staging
 from workforce.session import new_work_dir, remove_work_dir
@@ -91,9 +92,10 @@ def lookup_job_keys(rows: DataFrame, dim_job: DataFrame) -> DataFrame:
     """Add ``job_key`` by matching six cleaned attributes (inner join).
 
     Five attributes must be equal and non-null; the education field also
-    matches when both sides are null.
+    matches when both sides are null.  Unless there are very many jobs, the rows stay
+    where they are.
     """
-    j = dim_job.select("job_key", *[F.col(c).alias(f"_j_{c}") for c in JOB_ATTRIBUTES])
+    j = broadcast_if_few(dim_job).select("job_key", *[F.col(c).alias(f"_j_{c}") for c in JOB_ATTRIBUTES])
     cond = [rows[c] == j[f"_j_{c}"] for c in JOB_ATTRIBUTES if c != "EducationField"]
     cond.append(rows["EducationField"].eqNullSafe(j["_j_EducationField"]))
     return rows.join(j, cond, "inner").drop(*[f"_j_{c}" for c in JOB_ATTRIBUTES])
