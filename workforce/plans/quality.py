@@ -116,6 +116,22 @@ def label_too_long(c: str) -> Column:
     return F.coalesce(F.length(trim_spaces(c)) > LABEL_LENGTHS[c], F.lit(False))
 
 
+def _row_checks(dup_col: str | None) -> list[tuple[str, str | None, Column]]:
+    """(reason, column_name, condition) of everything that keeps a row out."""
+    checks = [("null", c, F.col(c).isNull()) for c in REQUIRED_COLUMNS]
+    if dup_col:
+        checks.append(("duplicate", None, F.col(dup_col)))
+    return checks + [("too_long", c, label_too_long(c)) for c in CLEANED_LABELS]
+
+
+def is_unfit(dup_col: str | None = "_duplicate") -> Column:
+    """The row is kept out of the warehouse, for whatever reason."""
+    first, *others = [cond for _, _, cond in _row_checks(dup_col)]
+    for cond in others:
+        first = first | cond
+    return first
+
+
 def row_reason_array(dup_col: str | None = "_duplicate") -> Column:
     """Array of (reason, column_name) structs explaining why a row is invalid.
 
@@ -131,15 +147,8 @@ def row_reason_array(dup_col: str | None = "_duplicate") -> Column:
                          F.lit(column).cast("string").alias("column_name"))
         return F.when(cond, F.array(entry)).otherwise(empty)
 
-    checks = [("null", c, F.col(c).isNull()) for c in REQUIRED_COLUMNS]
-    if dup_col:
-        checks.append(("duplicate", None, F.col(dup_col)))
-    checks += [("too_long", c, label_too_long(c)) for c in CLEANED_LABELS]
-    any_bad = checks[0][2]
-    for _, _, cond in checks[1:]:
-        any_bad = any_bad | cond
-    reasons = F.concat(*[reason(name, column, cond) for name, column, cond in checks])
-    return F.when(any_bad, reasons).otherwise(empty)
+    reasons = F.concat(*[reason(name, column, cond) for name, column, cond in _row_checks(dup_col)])
+    return F.when(is_unfit(dup_col), reasons).otherwise(empty)
 
 
 def reasons_type() -> str:

@@ -35,7 +35,13 @@ from pyspark.sql import functions as F
 from workforce.functions.labels import cleaned_label
 from workforce.operators.joins import broadcast_if_few
 from workforce.operators.keys import assign_sequential_keys
-from workforce.plans.quality import build_violations, classify_staging
+from workforce.plans.quality import (
+    build_violations,
+    classify_staging,
+    is_unfit,
+    row_reason_array,
+    with_duplicate_flag,
+)
 from workforce.session import new_work_dir, remove_work_dir
 from workforce.sources.tables import Warehouse, table_path
 from workforce.sources.versions import current_version, publish_version
@@ -70,10 +76,9 @@ def clean_staging_labels(stg: DataFrame) -> DataFrame:
     return stg.select("EmployeeNumber", *[cleaned_label(c) for c in sorted(CLEANED_LABELS)])
 
 
-def valid_staging(stg: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+def valid_staging(stg: DataFrame) -> DataFrame:
     """Cleaned staging rows that are fit for the warehouse."""
-    classified = classify_staging(stg) if classified is None else classified
-    return classified.where(F.size("_reasons") == 0).select(*clean_columns())
+    return with_duplicate_flag(stg).where(~is_unfit()).select(*clean_columns())
 
 
 def assign_employee_keys(stg: DataFrame) -> DataFrame:
@@ -143,19 +148,18 @@ def build_star(stg: DataFrame, checkpoint: bool = True, work_dir: str | None = N
 
     With ``work_dir`` the classified rows are written there first (see
     :func:`write_classified`); without it everything stays lazy, which suits
-    callers that use one of the tables.  The numbered rows, whose keys the
+    callers that use one of the tables.  The employee numbers' keys, which the
     fact and the employee dimension must share, are cut from their lineage
     with a reliable checkpoint.
     """
     if work_dir:
         classified = write_classified(stg, work_dir)
-        ok = F.col("_ok")
+        valid = classified.where("_ok").select(*clean_columns())
+        quarantine = classified.where("NOT _ok").select(*STAGING_NAMES, F.col("_reasons").alias("reasons"))
     else:
-        classified = classify_staging(stg)
-        ok = F.size("_reasons") == 0
-    valid = classified.where(ok).select(*clean_columns())
-    quarantine = (classified.where(~ok).select(*STAGING_NAMES, "_reasons")
-                  .withColumnRenamed("_reasons", "reasons"))
+        flagged = with_duplicate_flag(stg)
+        valid = flagged.where(~is_unfit()).select(*clean_columns())
+        quarantine = flagged.where(is_unfit()).select(*STAGING_NAMES, row_reason_array().alias("reasons"))
     keys = assign_sequential_keys(valid.select("EmployeeNumber"), ["EmployeeNumber"], "employee_key",
                                   checkpoint=checkpoint)
     # Hashing the narrow keys spares a sort of the wide rows.
