@@ -60,3 +60,12 @@ def test_rows_find_their_job_without_moving(spark, unmeasured, monkeypatch):
     few = rows(found)
     monkeypatch.setattr(joins, "FEW_ROWS", 0)
     assert rows(warehouse.lookup_job_keys(valid, jobs)) == few
+
+
+def test_a_feed_run_writes_no_staging_rows(spark, tmp_path, sf001):
+    root = str(tmp_path / "merged")
+    staging_merge.start_staging(spark, read_staging(spark, sf001), root)
+    first = versions.newest_with(spark, root, staging_merge.TABLE)
+    staging_merge.apply_feed(spark, read_feed(spark, sf001), root)
+    assert versions.newest_with(spark, root, staging_merge.TABLE) == first
+    assert not versions.newest_with(spark, root, staging_merge.RECORDS).startswith(first.rpartition("/")[0])

@@ -5,6 +5,10 @@ means extracted later; a file's name and a line's number decide between records
 the same moment.  Staging remembers for each merged row which record it came from,
 so files may be applied in any order and over any number of runs: an older
 record never replaces a newer one, and applying a file again changes nothing.
+
+The records are kept beside the rows that staging started with and take their place
+when staging is read.  So a run costs as much as the feed is large, not staging.
+The version that starts staging holds its rows and must stay on disk.
 """
 
 from __future__ import annotations
@@ -15,11 +19,11 @@ from pyspark.sql import functions as F
 from workforce.schema import FEED_SCHEMA, STAGING_NAMES, STAGING_SCHEMA
 from workforce.sources.feed import LINE_KEY, staged_lines, with_failures
 from workforce.sources.tables import table_path
-from workforce.sources.versions import current_version, publish_version
+from workforce.sources.versions import newest_with, publish_version
 
 ORIGIN = ["extracted_at", *LINE_KEY]  # which record a row came from; null for rows older than the feed
-MERGED_SCHEMA = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in (*STAGING_SCHEMA, *FEED_SCHEMA[:3]))}"
-TABLE = "staging"
+RECORD_SCHEMA = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in (*STAGING_SCHEMA, *FEED_SCHEMA[:3]))}"
+TABLE, RECORDS = "staging", "records"
 
 
 def employee_records(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
@@ -30,8 +34,12 @@ def employee_records(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     Spark drops all but the newest line of an employee within each task before
     it shuffles.
     """
+    return _newest(_fitting_lines(feed), per)
+
+
+def _fitting_lines(feed: DataFrame) -> DataFrame:
     lines = staged_lines(with_failures(feed), keep=("extracted_at",)).where("EmployeeNumber IS NOT NULL")
-    return _newest(lines, per).select(*STAGING_NAMES, *ORIGIN)
+    return lines.select(*STAGING_NAMES, *ORIGIN)
 
 
 def _newest(records: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
@@ -40,31 +48,33 @@ def _newest(records: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
 
 
 def merge_records(staged: DataFrame, records: DataFrame) -> DataFrame:
-    """``staged`` after ``records``; both have the staging columns and ``ORIGIN``.
+    """``staged`` after ``records``, which hold one row per employee; both have the staging columns.
 
-    An employee with any record keeps the newest one alone.  All other rows,
-    repeats and rows without an employee number included, stay as they are.
+    An employee with a record keeps that alone.  All other rows, repeats and rows
+    without an employee number included, stay as they are.
     """
-    newest = _newest(staged.where("source_file IS NOT NULL").unionByName(records))
-    old = staged.where("source_file IS NULL")
-    untouched = old.where("EmployeeNumber IS NOT NULL").join(newest.select("EmployeeNumber"), "EmployeeNumber", "left_anti")
+    # Hashing the records' numbers spares a sort of the wide rows.
+    numbers = records.select("EmployeeNumber").hint("shuffle_hash")
+    untouched = staged.where("EmployeeNumber IS NOT NULL").join(numbers, "EmployeeNumber", "left_anti")
     # Rows without a number match nothing and would all meet in one task of the join.
-    return newest.unionByName(untouched).unionByName(old.where("EmployeeNumber IS NULL"))
+    return records.unionByName(untouched, allowMissingColumns=True).unionByName(
+        staged.where("EmployeeNumber IS NULL"), allowMissingColumns=True)
+
+
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(RECORD_SCHEMA).parquet(newest_with(spark, root, RECORDS))
 
 
 def read_merged(spark: SparkSession, root: str) -> DataFrame:
     """Staging in force in ``root``, with the origin of each row."""
-    return spark.read.schema(MERGED_SCHEMA).parquet(table_path(current_version(spark, root), TABLE))
+    return merge_records(spark.read.schema(STAGING_SCHEMA).parquet(newest_with(spark, root, TABLE)), _records(spark, root))
 
 
 def start_staging(spark: SparkSession, staged: DataFrame, root: str) -> None:
-    """Make ``staged`` the first version in ``root``; all its rows count as older than any record."""
-    origin = [F.lit(None).cast(field.dataType).alias(field.name)
-              for name in ORIGIN for field in FEED_SCHEMA if field.name == name]
-    publish_version(spark, root, {TABLE: staged.select(*STAGING_NAMES, *origin)})
+    """Make ``staged`` the staging in ``root``; all its rows count as older than any record."""
+    publish_version(spark, root, {TABLE: staged.select(*STAGING_NAMES), RECORDS: spark.createDataFrame([], RECORD_SCHEMA)})
 
 
 def apply_feed(spark: SparkSession, feed: DataFrame, root: str) -> None:
     """Merge landed feed lines into the staging in ``root``, which changes all at once or not at all."""
-    publish_version(spark, root, {TABLE: merge_records(read_merged(spark, root), employee_records(feed))})
-
+    publish_version(spark, root, {RECORDS: _newest(_records(spark, root).unionByName(_fitting_lines(feed)))})

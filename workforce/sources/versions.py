@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workforce.session import claim_path, list_names, remove_work_dir
+from workforce.session import claim_path, list_names, path_exists, remove_work_dir
 from workforce.sources.tables import table_path
 
 _PREFIX = "v"
@@ -37,6 +37,12 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{_PREFIX}{numbers[-1]:08d}" if numbers else None
 
 
+def newest_with(spark: SparkSession, root: str, name: str) -> str | None:
+    """Path of table ``name`` in the newest version that has it, or None."""
+    paths = (table_path(f"{root.rstrip('/')}/{_PREFIX}{n:08d}", name) for n in reversed(_numbers(spark, root)))
+    return next((path for path in paths if path_exists(spark, path)), None)
+
+
 def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
     """Write all ``tables`` and make them the next version; returns its folder.
 
