@@ -62,6 +62,15 @@ def test_rows_find_their_job_without_moving(spark, unmeasured, monkeypatch):
     assert rows(warehouse.lookup_job_keys(valid, jobs)) == few
 
 
+def test_a_preview_aggregates_no_column_values(spark):
+    wh = warehouse.build_star(golden_staging(spark)).warehouse()
+    changed = golden_staging(spark, GOLDEN_ROWS[1:]).withColumn(
+        "Age", F.when(F.col("EmployeeNumber") == 3, 99).otherwise(F.col("Age")))
+    preview = refresh.preview_refresh(warehouse.valid_staging(changed), wh)
+    assert "min(Age" not in plan(preview)
+    assert rows(preview) == [(1, "removed", None), (3, "changed", ["Age"])]
+
+
 def test_a_feed_run_writes_no_staging_rows(spark, tmp_path, sf001):
     root = str(tmp_path / "merged")
     staging_merge.start_staging(spark, read_staging(spark, sf001), root)

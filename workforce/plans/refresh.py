@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workforce.operators.joins import broadcast_if_few
 from workforce.operators.keys import assign_sequential_keys
 from workforce.plans.quality import classify_staging
 from workforce.plans.warehouse import clean_columns, valid_staging
@@ -35,21 +36,26 @@ _JOB_MATCH = " AND ".join(f"r.{c} {'<=>' if c == 'EducationField' else '='} j.{c
 def preview_refresh(valid: DataFrame, wh: Warehouse) -> DataFrame:
     """(EmployeeNumber, change, changed_columns) of employees that a rebuild adds, removes or changes.
 
-    ``valid`` has the cleaned rows that the rebuild would store.  Old and new rows of
-    a number go through one aggregation: a column changed when its values aren't
-    all equal, null being a value.  Repeated old rows collapse before the shuffle.
+    ``valid`` has the cleaned rows that the rebuild would store, one per number.  Each
+    old row meets the new row of its number once and leaves one bit per differing
+    column, null being a value; only these bits are combined over a number's old rows.
     """
     old = (wh.dim_employee.where("EmployeeNumber IS NOT NULL").join(wh.fact, "employee_key", "left")
-           .join(wh.dim_job, "job_key", "left"))
-    rows = valid.select("EmployeeNumber", *COMPARED, F.lit(1).alias("new")).unionByName(
-        old.select("EmployeeNumber", *COMPARED, F.lit(0).alias("new")))
-    spread = [F.when((F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count("*"))), F.lit(c)) for c in COMPARED]
-    compared = rows.groupBy("EmployeeNumber").agg(
-        F.min("new").alias("_low"), F.max("new").alias("_high"), F.array_compact(F.array(*spread)).alias("_columns"))
-    change = F.when(F.col("_low") == 1, "added").when(F.col("_high") == 0, "removed").otherwise("changed")
-    return (compared.select("EmployeeNumber", change.alias("change"),
-                            F.when(change == "changed", F.col("_columns")).alias("changed_columns"))
-            .where("change != 'changed' OR size(changed_columns) > 0"))
+           .join(broadcast_if_few(wh.dim_job), "job_key", "left").select("EmployeeNumber", *COMPARED))
+    new = valid.select("EmployeeNumber", F.lit(True).alias("_new"), *[F.col(c).alias(f"_new_{c}") for c in COMPARED])
+    differs = [F.when(F.col(c).eqNullSafe(F.col(f"_new_{c}")), 0).otherwise(1 << i) for i, c in enumerate(COMPARED)]
+    bits = differs[0].cast("long")
+    for bit in differs[1:]:
+        bits = bits.bitwiseOR(bit)
+    compared = (old.join(new, "EmployeeNumber", "left").select("EmployeeNumber", "_new", bits.alias("_bits"))
+                .groupBy("EmployeeNumber").agg(F.max("_new").alias("_new"), F.bit_or("_bits").alias("_bits")))
+    names = F.array_compact(F.array(*[
+        F.when(F.col("_bits").bitwiseAND(F.lit(1 << i)) != 0, F.lit(c)) for i, c in enumerate(COMPARED)]))
+    changed = compared.where("_new IS NULL OR _bits != 0").select(
+        "EmployeeNumber", F.when(F.col("_new"), "changed").otherwise("removed").alias("change"),
+        F.when(F.col("_new"), names).alias("changed_columns"))
+    added = valid.select("EmployeeNumber").join(wh.dim_employee.select("EmployeeNumber"), "EmployeeNumber", "left_anti")
+    return changed.unionByName(added.withColumn("change", F.lit("added")), allowMissingColumns=True)
 
 
 def preview_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
