@@ -71,6 +71,13 @@ def test_a_preview_aggregates_no_column_values(spark):
     assert rows(preview) == [(1, "removed", None), (3, "changed", ["Age"])]
 
 
+def test_kept_keys_join_jobs_without_moving_rows(spark, unmeasured):
+    valid = warehouse.valid_staging(golden_staging(spark))
+    jobs = warehouse.build_dim_job(valid)
+    matched = refresh._match_jobs(valid, jobs)
+    assert "SortMergeJoin" not in plan(matched) and matched.where("job_key IS NULL").isEmpty()
+
+
 def test_a_feed_run_writes_no_staging_rows(spark, tmp_path, sf001):
     root = str(tmp_path / "merged")
     staging_merge.start_staging(spark, read_staging(spark, sf001), root)

@@ -65,8 +65,11 @@ def preview_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- keys that survive a rebuild
 
 def _match_jobs(rows: DataFrame, jobs: DataFrame, how: str = "left") -> DataFrame:
-    """Rows with the columns of ``jobs`` that aren't job attributes; a null education field matches null."""
-    return rows.alias("r").join(jobs.alias("j"), F.expr(_JOB_MATCH), how).select(
+    """Rows with the columns of ``jobs`` that aren't job attributes; a null education field matches null.
+
+    Unless there are very many jobs, the rows stay where they are.
+    """
+    return rows.alias("r").join(broadcast_if_few(jobs).alias("j"), F.expr(_JOB_MATCH), how).select(
         "r.*", *[f"j.{c}" for c in jobs.columns if c not in JOB_ATTRIBUTES])
 
 
@@ -112,7 +115,7 @@ def rebuild_keeping_keys(stg: DataFrame, target: str) -> str:
     lowest = employee_keys.where("EmployeeNumber IS NOT NULL").groupBy("EmployeeNumber").agg(
         F.min("employee_key").alias("employee_key"))
     jobs = job_keys.groupBy(*JOB_ATTRIBUTES).agg(F.min("job_key").alias("job_key"))
-    keyed = _match_jobs(valid.join(lowest, "EmployeeNumber"), jobs, "inner").withColumn("snapshot_id", F.col("employee_key"))
+    keyed = _match_jobs(valid.join(lowest.hint("shuffle_hash"), "EmployeeNumber"), jobs, "inner").withColumn("snapshot_id", F.col("employee_key"))
     return publish_version(spark, target, {
         "dim_job": jobs.join(keyed.select("job_key").distinct(), "job_key", "left_semi").select(*DIM_JOB_COLUMNS),
         "dim_employee": keyed.select(*DIM_EMPLOYEE_COLUMNS),
