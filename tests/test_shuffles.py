@@ -62,6 +62,17 @@ def test_rows_find_their_job_without_moving(spark, unmeasured, monkeypatch):
     assert rows(warehouse.lookup_job_keys(valid, jobs)) == few
 
 
+def test_loaded_fact_rows_are_numbered_by_their_keys_alone(spark, tmp_path, monkeypatch):
+    seen, number = [], refresh.assign_sequential_keys
+    monkeypatch.setattr(refresh, "assign_sequential_keys",
+                        lambda df, *args: seen.append(df.columns) or number(df, *args))
+    target = str(tmp_path / "dw")
+    warehouse.rebuild_warehouse(golden_staging(spark), target)
+    refresh.update_fact(golden_staging(spark), target)
+    assert seen == [["employee_key", "EmployeeNumber"]]
+    assert [r.snapshot_id for r in Warehouse.built(spark, target).fact.orderBy("employee_key").collect()] == list(range(13, 25))
+
+
 def test_a_preview_aggregates_no_column_values(spark):
     wh = warehouse.build_star(golden_staging(spark)).warehouse()
     changed = golden_staging(spark, GOLDEN_ROWS[1:]).withColumn(

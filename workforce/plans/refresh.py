@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from workforce.operators.joins import broadcast_if_few
 from workforce.operators.keys import assign_sequential_keys
-from workforce.plans.quality import classify_staging
+from workforce.plans.quality import is_unfit, with_duplicate_flag
 from workforce.plans.warehouse import clean_columns, valid_staging
 from workforce.schema import (
     DIM_EMPLOYEE_COLUMNS,
@@ -149,12 +149,14 @@ def match_extract(stg: DataFrame, wh: Warehouse) -> DataFrame:
     A row is loaded when it is valid and exactly one employee and one job of the
     warehouse match it.
     """
-    rows = classify_staging(stg).select(*clean_columns(), F.when(F.size("_reasons") > 0, "invalid").alias("invalid"))
+    flagged = with_duplicate_flag(stg)
+    rows = flagged.select(*clean_columns(), F.when(is_unfit(), "invalid").alias("invalid"))
     employees = (wh.dim_employee.where("EmployeeNumber IS NOT NULL").groupBy("EmployeeNumber")
                  .agg(F.min("employee_key").alias("employee_key"), F.count("*").alias("employees")))
     jobs = wh.dim_job.groupBy(*JOB_ATTRIBUTES).agg(F.min("job_key").alias("job_key"), F.count("*").alias("jobs"))
     # Invalid rows, among them all those without a number, stay out of the joins.
-    valid = _match_jobs(rows.where("invalid IS NULL").join(employees, "EmployeeNumber", "left"), jobs)
+    valid = _match_jobs(
+        rows.where("invalid IS NULL").join(employees.hint("shuffle_hash"), "EmployeeNumber", "left"), jobs)
     reason = (F.when(F.col("employees").isNull(), "unknown employee").when(F.col("employees") > 1, "ambiguous employee")
               .when(F.col("jobs").isNull(), "unknown job").when(F.col("jobs") > 1, "ambiguous job"))
     return valid.withColumn("reason", reason).drop("invalid", "employees", "jobs").unionByName(
@@ -173,9 +175,11 @@ def update_fact(stg: DataFrame, target: str) -> str:
     match_extract(stg, wh).write.parquet(work)
     matched = spark.read.parquet(work)
     loaded = matched.where("reason IS NULL").drop("reason")
-    kept = wh.fact.join(loaded.select("employee_key"), "employee_key", "left_anti")
+    kept = wh.fact.join(loaded.select("employee_key").hint("shuffle_hash"), "employee_key", "left_anti")
     highest = wh.fact.agg(F.max("snapshot_id")).first()[0]
-    numbered = _numbered_from(highest, loaded, ["employee_key"], "snapshot_id")
+    # A loaded row's number is its own, so only the keys need sorting.
+    ids = _numbered_from(highest, loaded.select("employee_key", "EmployeeNumber"), ["employee_key", "EmployeeNumber"], "snapshot_id")
+    numbered = loaded.join(ids.select("EmployeeNumber", "snapshot_id").hint("shuffle_hash"), "EmployeeNumber")
     return publish_version(spark, target, {
         "dim_job": wh.dim_job, "dim_employee": wh.dim_employee,
         "fact_employee_snapshot": kept.select(*FACT_COLUMNS).unionByName(numbered.select(*FACT_COLUMNS)),
