@@ -96,3 +96,7 @@ def test_a_feed_run_writes_no_staging_rows(spark, tmp_path, sf001):
     staging_merge.apply_feed(spark, read_feed(spark, sf001), root)
     assert versions.newest_with(spark, root, staging_merge.TABLE) == first
     assert not versions.newest_with(spark, root, staging_merge.RECORDS).startswith(first.rpartition("/")[0])
+
+
+def test_the_model_joins_the_warehouse_once(spark, sf001):
+    assert "Join" not in plan(model.attrition_propensity(Warehouse.published(spark, sf001)).scored)

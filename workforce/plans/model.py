@@ -6,7 +6,8 @@ is a training example, described by the job labels, the employee's
 background and the fact's measures.  It is a Spark ML pipeline (string
 indexing, one-hot encoding, vector assembly, logistic regression), so both
 training and scoring run distributed on the executors; nothing passes
-through the driver but the fitted coefficients.
+through the driver but the fitted coefficients.  The steps go over the joined rows
+many times, so these are written to a work table once.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions.labels import flag_group, is_flag_no, is_flag_yes
 from workforce.plans.reports import star_rows
+from workforce.session import new_work_dir
 from workforce.sources.tables import Warehouse
 
 CATEGORICAL = ["Department", "JobRole", "BusinessTravel", "OverTime", "EducationField",
@@ -54,15 +56,15 @@ def model_rows(wh: Warehouse) -> DataFrame:
 
 
 def propensity_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     inputs = ([f"{c}_vec" for c in CATEGORICAL] + NUMERIC + [f"{c}_missing" for c in NUMERIC])
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                             maxIter=max_iter, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,10 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def attrition_propensity(wh: Warehouse, reg_param: float = 0.01) -> Propensity:
     """Train on every employee with a known outcome; score the current employees."""
-    rows = model_rows(wh)
+    joined = model_rows(wh)
+    work = new_work_dir(joined.sparkSession, "model-rows")
+    joined.write.parquet(work)
+    rows = joined.sparkSession.read.schema(joined.schema).parquet(work)
     model = fit_propensity(rows, reg_param)
     current = rows.where(F.col("label") == 0.0)
     return Propensity(model, score(model, current))
