@@ -30,6 +30,15 @@ def test_ids_equal_the_whole_text(tokens, monkeypatch):
             assert np.frombuffer(packed, tokens.type).tolist() == want
 
 
+def test_words_of_many_texts_are_encoded_together_and_once(monkeypatch):
+    asked, encode = [], packing._Tokens._encode_many
+    monkeypatch.setattr(packing._Tokens, "_encode_many",
+                        lambda self, chunks: asked.append(list(chunks)) or encode(self, chunks))
+    tokens = packing._Tokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokens.encode([f"start{i} again and again.\nThen {'on ' * i}end" for i in range(50)])
+    assert len(asked) == 1 and asked[0].count(" again") == 1
+
+
 def test_older_words_keep_their_values(monkeypatch):
     monkeypatch.setattr(pretokens, "REMEMBERED", 6)
     asked = []

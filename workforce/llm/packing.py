@@ -21,11 +21,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.llm.batches import part_bounds
-from workforce.llm.pretokens import ChunkedEncoder
 from workforce.session import new_work_dir
 
 SEQUENCE_TOKENS = 2_048
@@ -33,8 +33,15 @@ END_ID = 1
 DIMENSIONS, BITS = 3, 10
 TIE_BITS = 30
 RANGES_PER_PARTITION = 4
+PART_BYTES = 8_000_000  # text in which equal words are encoded once
+WORDS_AT_ONCE = 50_000
+_CUT = re.compile(r"(?<=\S)(?= )")
 _WORD_PER_LINE = re.compile(r" ?\S+(?:\n\S+)*").fullmatch
-_LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+").fullmatch  # Latin; never split before merging
+# Latin letters, marks and single line ends are never merged with one another, and no special token consists of them.
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ɏ]+", "[!#$%&*,.?]"
+_WORD = f"^ ?{_LETTERS}$"
+_PHRASE = re.compile(f" ?{_LETTERS}{_MARKS}*(?:\n{_LETTERS}{_MARKS}*)*").fullmatch
+_PIECES = re.compile(f"{_MARKS}+|Ċ|[^!#$%&*,.?Ċ]+").findall  # Ċ spells a line end
 # Byte-level vocabularies write a printable byte as itself and the n-th other one as character 256 + n.
 _OTHERS = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
 _BYTE_CHARACTERS = "".join(chr(256 + _OTHERS.index(b) if b in _OTHERS else b) for b in range(256))
@@ -73,24 +80,36 @@ class _Tokens:
         self.type = np.dtype("<u2" if size <= 2**16 else "<u4")
         self.end = np.array([END_ID], self.type).tobytes()
         self.line_end = self.library.encode("\n", add_special_tokens=False).ids[0]
-        self.encoder = ChunkedEncoder(self._encode_many)
         self.directions = np.random.default_rng(7).standard_normal((size, DIMENSIONS)).astype("f4")
 
+    def _merge(self, words: list[list[str]]) -> list[bytes]:
+        """Packed ids of words given by the pieces that are merged apart, in the vocabulary's spelling."""
+        merge, ids, stops = self.library.model.tokenize, array(self.type.char), [0]
+        for pieces in words:
+            for piece in pieces:
+                ids.extend([token.id for token in merge(piece)])
+            stops.append(len(ids) * ids.itemsize)
+        merged = ids.tobytes()
+        return [merged[start:stop] for start, stop in zip(stops, stops[1:])]
+
     def _encode_many(self, chunks: list[str]) -> list[bytes]:
         """Packed ids of every chunk.
 
-        Words of Latin letters go straight to the merging step, without the
-        library's bookkeeping for whole texts.  Other chunks with one word a line
-        go through the library together, a line end after each; its token is
-        one that no word merges with, and marks the cuts.
+        Words of Latin letters, with the marks and line ends between them, go
+        straight to the merging step, without the library's bookkeeping for whole
+        texts.  Other chunks with one word a line go through the library together,
+        a line end after each; its token is one that no word merges with, and
+        marks the cuts.
         """
         packed = [b""] * len(chunks)
-        words = [i for i, chunk in enumerate(chunks) if _LETTERS(chunk)]
-        spelled = "\n".join([chunks[i] for i in words]).encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-        merge, code = self.library.model.tokenize, self.type.char
-        for i, word in zip(words, spelled.split(_BYTE_CHARACTERS[10])):
-            packed[i] = array(code, [token.id for token in merge(word)]).tobytes()
-        others = set(range(len(chunks))).difference(words)
+        simple = pc.match_substring_regex(pa.array(chunks, pa.string()), _WORD).to_numpy(zero_copy_only=False)
+        words, others = np.flatnonzero(simple).tolist(), np.flatnonzero(~simple).tolist()
+        phrases = [i for i in others if _PHRASE(chunks[i])]
+        for places, cut in ((words, lambda word: (word,)), (phrases, _PIECES)):
+            spelled = "\0".join([chunks[i] for i in places]).encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            for i, ids in zip(places, self._merge(map(cut, spelled.split(_BYTE_CHARACTERS[0])))):
+                packed[i] = ids
+        others = set(others).difference(phrases)
         single = [i for i in others if _WORD_PER_LINE(chunks[i])]
         for start in range(0, len(single), 1_000):
             places = single[start:start + 1_000]
@@ -106,7 +125,34 @@ class _Tokens:
         return packed
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [b"".join((*chunks, self.end)) for chunks in self.encoder.encode(texts)]
+        """Packed ids of every text, with the end token.
+
+        The tokenizer starts a new piece at a single space between two other
+        characters, so texts are cut there.  Each distinct chunk is encoded once,
+        and Arrow deals its ids out to the places where it stands.
+        """
+        words = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        places = words.flatten().dictionary_encode()
+        known = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        firsts, codes = words.offsets.to_numpy()[:-1], places.indices.to_numpy().copy()
+        heads = [known[code] for code in codes[firsts].tolist()]  # no space stands before these
+        chunks = [*(f" {word}" for word in known), *heads]
+        values = [ids for start in range(0, len(chunks), WORDS_AT_ONCE)
+                  for ids in self._encode_many(chunks[start:start + WORDS_AT_ONCE])]
+        # Blanks in a row belong together; between them words are empty or end with a blank.
+        blank = np.array([not word or word[-1].isspace() for word in known], bool)
+        odd = np.unique(np.searchsorted(firsts, np.flatnonzero(blank[codes]), "right") - 1).tolist()
+        codes[firsts] = np.arange(len(known), len(chunks))
+        dealt = pa.array(values, pa.binary()).take(pa.array(codes))
+        packed = pc.binary_join(pa.ListArray.from_arrays(words.offsets, dealt), b"").to_pylist()
+        if odd:
+            ids_of = dict(zip(chunks, values))
+            cut = {i: _CUT.split(texts[i]) for i in odd}
+            rare = list({chunk for parts in cut.values() for chunk in parts if chunk not in ids_of})
+            ids_of.update(zip(rare, self._encode_many(rare)))
+            for i, parts in cut.items():
+                packed[i] = b"".join(map(ids_of.__getitem__, parts))
+        return [ids + self.end for ids in packed]
 
     def point(self, packed: bytes) -> np.ndarray:
         """Integer coordinates of a document: the mean of its tokens' random directions."""
@@ -142,7 +188,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(tokenizer)
         for batch in batches:
-            for start, stop in part_bounds(batch["text"]):
+            for start, stop in part_bounds(batch["text"], PART_BYTES):
                 part = batch.slice(start, stop - start)
                 packed = tokens.encode([text or "" for text in part["text"].to_pylist()])
                 points = np.array([tokens.point(p) for p in packed]).reshape(-1, DIMENSIONS)
