@@ -180,6 +180,11 @@ def test_line_dedup_keeps_the_first_and_is_reversible(spark, odd_docs):
     assert again[6] == 0
 
 
+def test_lines_are_read_once_per_document(spark, odd_docs):
+    plan = line_dedup.line_references(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == 1
+
+
 def test_cuckoo_filter_never_misses_and_forgets():
     keys = [line_dedup.line_key(f"line number {i}") for i in range(20_000)]
     held = line_dedup.CuckooFilter()

@@ -16,12 +16,15 @@ deletions without being rebuilt.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from workforce.llm.batches import part_bounds
 from workforce.session import new_work_dir
 
 BLANKS = " \t\n\v\f\r"
@@ -90,14 +93,20 @@ def line_key(line: str) -> bytes | None:
 
 def line_references(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per distinct line key and document; rows without an id have none."""
-    @F.arrow_udf("array<binary>")
-    def keys(texts: pa.Array) -> pa.Array:
-        return pa.array([list({k for line in text.split("\n") if (k := line_key(line))})
-                         for text in texts.to_pylist()], pa.list_(pa.binary()))
-
-    rows = docs.where(F.col(f"`{id_col}`").isNotNull() & F.col(f"`{text_col}`").isNotNull())
-    return (rows.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), keys(F.col(f"`{text_col}`")).alias("keys"))
-            .select(F.explode("keys").alias("key"), "doc_id"))
+    def references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in part_bounds(batch["text"]):
+                keys = [{k for line in text.split("\n") if (k := line_key(line))}
+                        for text in batch["text"].slice(start, stop - start).to_pylist()]
+                places = np.repeat(np.arange(start, stop), [len(found) for found in keys])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(chain.from_iterable(keys)), pa.binary()), batch["doc_id"].take(pa.array(places))],
+                    ["key", "doc_id"])
+
+    # A user-defined function below explode() would run twice, once more to filter out empty arrays.
+    return (docs.where(F.col(f"`{id_col}`").isNotNull() & F.col(f"`{text_col}`").isNotNull())
+            .select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
+            .mapInArrow(references, REFERENCE_SCHEMA))
 
 
 def add_documents(references: DataFrame, docs: DataFrame) -> DataFrame:
@@ -175,16 +184,23 @@ def drop_shared_lines(docs: DataFrame, references: DataFrame | None = None,
     lost = (_suspects(references, build_filters(shared)).join(shared, "key")
             .where("doc_id != keeper").groupBy("doc_id").agg(F.collect_set("key").alias("lost")))
 
-    @F.arrow_udf("struct<n_lines: long, n_dropped: long, kept_text: string>")
-    def clean(texts: pa.Array, lost_keys: pa.Array) -> pa.Array:
-        out = []
+    def clean_part(texts: pa.Array, lost_keys: pa.Array) -> pa.Array:
+        counts, dropped, kept_texts = [], [], []
         for text, keys in zip(texts.to_pylist(), lost_keys.to_pylist()):
             lines, keys = text.split("\n"), set(keys or ())
             kept = [line for line in lines if line_key(line) not in keys] if keys else lines
-            out.append({"n_lines": len(lines), "n_dropped": len(lines) - len(kept),
-                        "kept_text": "\n".join(kept)})
-        return pa.array(out, pa.struct({"n_lines": pa.int64(), "n_dropped": pa.int64(),
-                                        "kept_text": pa.string()}))
+            counts.append(len(lines))
+            dropped.append(len(lines) - len(kept))
+            kept_texts.append("\n".join(kept))
+        return pa.StructArray.from_arrays(
+            [pa.array(counts, pa.int64()), pa.array(dropped, pa.int64()), pa.array(kept_texts, pa.string())],
+            ["n_lines", "n_dropped", "kept_text"])
+
+    @F.arrow_udf("struct<n_lines: long, n_dropped: long, kept_text: string>")
+    def clean(texts: pa.Array, lost_keys: pa.Array) -> pa.Array:
+        parts = [clean_part(texts.slice(start, stop - start), lost_keys.slice(start, stop - start))
+                 for start, stop in part_bounds(texts)]
+        return pa.concat_arrays(parts or [clean_part(texts, lost_keys)])
 
     rows = docs.select(F.struct("*").alias("row"), F.col(f"`{id_col}`").cast("long").alias("doc_id"),
                        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))

@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workforce.llm.batches import text_parts
 from workforce.session import new_work_dir
 
 SHINGLE_WORDS = 5
@@ -211,7 +212,7 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     @F.arrow_udf("struct<digest: binary, bands: array<long>>")
     def sketched(texts: pa.Array) -> pa.Array:
         return pa.array([{"digest": hashlib.blake2b(t.encode(), digest_size=16).digest(), "bands": _bands(t)}
-                         for t in texts.to_pylist()],
+                         for part in text_parts(texts) for t in part],
                         pa.struct({"digest": pa.binary(), "bands": pa.list_(pa.int64())}))
 
     folder = new_work_dir(spark, "near-duplicates")
@@ -236,7 +237,7 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     @F.arrow_udf("binary")
     def shingled(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles(t).tobytes() for t in texts.to_pylist()], pa.binary())
+        return pa.array([shingles(t).tobytes() for part in text_parts(texts) for t in part], pa.binary())
 
     (source.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
      .select("doc_id", shingled("text").alias("items")).write.parquet(f"{folder}/shingles"))

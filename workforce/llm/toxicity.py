@@ -21,18 +21,23 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from workforce.llm.batches import text_parts
+
 LABELLED_PER_CLASS = 6_000  # labelled texts used per class, those with the smallest hashes
 LEXICON_SIZE = 4_000
 MIN_TOXIC_TEXTS = 4
+REMEMBERED = 150_000  # words whose symbols a worker keeps at hand
 STEM_CHARS = (4, 5, 6)
 
 # Function words of English, German, French and Spanish, by their part in a clause.
@@ -212,11 +217,11 @@ class ToxicityGrammar:
                 strongest = max(strongest, said.strength)
         return [*(math.log1p(v) for v in found.values()), strongest / 9, 1.0]
 
-    def measure_texts(self, texts: pd.Series) -> np.ndarray:
+    def measure_texts(self, texts: Iterable[str | None]) -> np.ndarray:
         memo: dict[str, str] = {}
         rows = []
         for text in texts:
-            if len(memo) > 500_000:
+            if len(memo) > REMEMBERED:
                 memo.clear()
             rows.append(self.measure(self.symbols(memo, text or "")))
         return np.array(rows).reshape(-1, len(self.weights))
@@ -291,8 +296,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def score_documents(docs: DataFrame, grammar: ToxicityGrammar, text: str = "text") -> DataFrame:
     """Rows of ``row`` (all input columns) and ``score`` in 0..1; a null text counts as empty."""
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series(1 / (1 + np.exp(-np.clip(grammar.measure_texts(texts) @ grammar.weights, -30, 30))))
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        measured = grammar.measure_texts(chain.from_iterable(text_parts(texts)))
+        return pa.array(1 / (1 + np.exp(-np.clip(measured @ grammar.weights, -30, 30))), pa.float64())
 
     return docs.select(F.struct("*").alias("row"), scored(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("score"))
