@@ -62,6 +62,16 @@ def test_token_counts_equal_the_library(tokenizer_dir, monkeypatch, piece):
     assert counter.count(texts) == [len(x) for x in counter.library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_equal_words_are_counted_once_and_together(tokenizer_dir, monkeypatch):
+    counter = token_counts.TokenCounter(f"{tokenizer_dir}/word_bpe_49k.json")
+    asked, count = [], counter.transducer.count
+    monkeypatch.setattr(counter.transducer, "count", lambda words: asked.append(sorted(words)) or count(words))
+    texts = ["Straße and straße, and\nothers' 42", "and " * 50 + "b" * 300, ""]
+    assert counter.count(texts) == [len(x) for x in counter.library.encode_batch(texts, add_special_tokens=False)]
+    assert [words for words in asked if words] == [sorted(
+        ["and", "stra\u00c3\u0141e", ",", "others", "'", "4", "2", "b" * 300])]
+
+
 def test_byte_bpe_equals_the_library_and_round_trips(tokenizer_dir):
     import tiktoken
 
