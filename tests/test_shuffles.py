@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from golden import GOLDEN_ROWS, golden_staging
 from workforce.operators import joins
-from workforce.plans import model, quality, refresh, warehouse
+from workforce.plans import model, named, quality, refresh, warehouse
 from workforce.sources import staging_merge, versions
 from workforce.sources.tables import Warehouse, read_feed, read_staging
 
@@ -62,6 +64,18 @@ def test_rows_find_their_job_without_moving(spark, unmeasured, monkeypatch):
     assert rows(warehouse.lookup_job_keys(valid, jobs)) == few
 
 
+def test_fact_rows_meet_their_employee_without_job_labels(spark, unmeasured):
+    fact = warehouse.build_star(golden_staging(spark)).fact
+    shuffled = re.findall(r"Exchange hashpartitioning\(EmployeeNumber.*\n(.*)", plan(fact))
+    assert shuffled and not any("JobRole" in below for below in shuffled)
+
+
+def test_published_tables_are_named_without_a_copy(spark, tmp_path, sf001):
+    root = str(tmp_path / "named")
+    assert named.rebuild_named_warehouse(spark, sf001, root, prefix="n3_").count() == 14
+    assert versions.current_version(spark, f"{root}/warehouse").endswith("1")
+
+
 def test_loaded_fact_rows_are_numbered_by_their_keys_alone(spark, tmp_path, monkeypatch):
     seen, number = [], refresh.assign_sequential_keys
     monkeypatch.setattr(refresh, "assign_sequential_keys",

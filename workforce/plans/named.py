@@ -29,8 +29,8 @@ from workforce.functions.rules import (
 from workforce.plans.warehouse import build_with_quarantine
 from workforce.session import new_work_dir
 from workforce.sources.staging import ensure_layers
-from workforce.sources.tables import Warehouse, read_staging, table_path
-from workforce.sources.versions import current_version, publish_version
+from workforce.sources.tables import BUILT_WAREHOUSE, PUBLISHED_WAREHOUSE, Warehouse, read_staging, table_path
+from workforce.sources.versions import current_version
 
 MIN_GROUP = 15
 TOP_EMPLOYEES = 25
@@ -101,9 +101,13 @@ def report_sql(dw: str = "dw") -> dict[str, str]:
 
 def attach_tables(spark: SparkSession, target: str, prefix: str = "") -> None:
     """Point the warehouse's names to the version in force in ``target``."""
-    version = current_version(spark, target)
+    attach_folder(spark, current_version(spark, target), BUILT_WAREHOUSE, prefix)
+
+
+def attach_folder(spark: SparkSession, folder: str, files: dict[str, str], prefix: str = "") -> None:
+    """Point the warehouse's names to the tables in ``folder``, which stay where they are."""
     for role, schema in Warehouse.SCHEMAS.items():
-        name, path = f"{prefix}dw.{role}", table_path(version, role)
+        name, path = f"{prefix}dw.{role}", table_path(folder, files[role])
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         else:
@@ -141,8 +145,7 @@ def rebuild_named_warehouse(spark: SparkSession, data_dir: str, root: str | None
     root = (root or new_work_dir(spark, "named")).rstrip("/")
     ensure_layers(spark, root, prefix)
     target = f"{root}/warehouse"
-    publish_version(spark, target, Warehouse.published(spark, data_dir).tables())
-    attach_tables(spark, target, prefix)
+    attach_folder(spark, data_dir, PUBLISHED_WAREHOUSE, prefix)
     publish_named_views(spark, prefix)
     build_with_quarantine(read_staging(spark, data_dir), target)
     attach_tables(spark, target, prefix)

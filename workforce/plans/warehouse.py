@@ -162,11 +162,11 @@ def build_star(stg: DataFrame, checkpoint: bool = True, work_dir: str | None = N
         quarantine = flagged.where(is_unfit()).select(*STAGING_NAMES, row_reason_array().alias("reasons"))
     keys = assign_sequential_keys(valid.select("EmployeeNumber"), ["EmployeeNumber"], "employee_key",
                                   checkpoint=checkpoint)
-    # Hashing the narrow keys spares a sort of the wide rows.
-    keyed = valid.join(keys.hint("shuffle_hash"), "EmployeeNumber")
-    dim_employee = keyed.select("employee_key", *EMPLOYEE_ATTRIBUTES)
+    # Hashing the narrow keys spares a sort of the wide rows, and a job's key is narrower than its labels.
+    narrow = keys.hint("shuffle_hash")
+    dim_employee = valid.join(narrow, "EmployeeNumber").select("employee_key", *EMPLOYEE_ATTRIBUTES)
     dim_job = build_dim_job(valid)
-    fact = lookup_job_keys(keyed, dim_job).select(
+    fact = lookup_job_keys(valid, dim_job).join(narrow, "EmployeeNumber").select(
         F.col("employee_key").alias("snapshot_id"), "employee_key", "job_key",
         "EmployeeNumber", "Attrition", *FACT_MEASURES)
     return Star(dim_job, dim_employee, fact, quarantine)
