@@ -11,6 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import CountVectorizerModel
 
 from workforce.llm import batches, divergence, importance, quality_model
 
@@ -67,6 +68,13 @@ def test_source_divergence_equals_brute_force(spark, monkeypatch, slice_terms):
     assert {tuple(r) for r in divergence.audit_sources(docs).collect()} == audited(rows)
 
 
+def test_vocabulary_stays_out_of_python(spark, monkeypatch):
+    monkeypatch.setattr(CountVectorizerModel, "vocabulary", property(lambda model: pytest.fail("read as a list")))
+    docs = spark.createDataFrame([("a\0b", "s", "one two one")] * 3 + [("", "s", "two")], "lang string, source string, text string")
+    counts = divergence.source_term_counts(docs)
+    assert {tuple(r) for r in counts.collect()} == {("a\0b", "s", "one", 6), ("a\0b", "s", "two", 3)}
+
+
 def test_pairs_of_sources_are_compared_in_blocks(spark, monkeypatch):
     rows = small_corpus()
     docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")

@@ -103,12 +103,14 @@ def source_term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
             continue
         vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=UNLIMITED)
         model = vectorizer.fit(part)
-        vocabulary = model.vocabulary
-        if not vocabulary:
+        # The saved model is a table of its vocabulary, which would take far more memory as Python strings.
+        model.save(f"{folder}/model-{number}")
+        names = (spark.read.parquet(f"{folder}/model-{number}/data")
+                 .select(F.posexplode("vocabulary").alias("place", "entry"))
+                 .withColumn("term", F.substring_index("entry", "\0", -1))
+                 .select("place", "term", F.expr("left(entry, char_length(entry) - char_length(term) - 1)").alias("lang")))
+        if names.isEmpty():
             continue
-        langs, terms = zip(*(entry.rsplit("\0", 1) for entry in vocabulary))
-        names = spark.createDataFrame(pa.table({"place": pa.array(range(len(terms)), pa.int32()),
-                                                "lang": pa.array(langs), "term": pa.array(terms)}))
         # A place in the vector belongs to one language, so the sums need the source alone.
         sums = (model.transform(part).select("source", F.unwrap_udt("vector").alias("v"))
                 .select("source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("entry"))
