@@ -6,9 +6,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from workforce.llm import packing, pretokens
+from workforce.session import batch_bytes
 
 
 @pytest.fixture
@@ -47,3 +50,18 @@ def test_older_words_keep_their_values(monkeypatch):
         assert list(encoder.encode([f"x often {word}"])) == [[["x"], [" often"], [f" {word}"]]]
         assert len(encoder.spaced) + len(encoder.spaced.older) <= 12
     assert asked.count(" often") == 1
+
+
+def test_python_gets_batches_of_bounded_size(spark):
+    texts = spark.range(0, 200, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    with batch_bytes(spark, 100_000):
+        sizes = [row.n for row in texts.mapInArrow(count, "n long").collect()]
+    assert sum(sizes) == 200 and max(sizes) <= 11
+    assert spark.conf.get(key) == before

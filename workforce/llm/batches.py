@@ -2,7 +2,9 @@
 
 Spark bounds a batch by its rows, not by its bytes, and a single text can hold
 megabytes.  Python objects take several times the bytes of the text they come
-from, so a worker builds them for a part of the batch at a time.
+from, so a worker builds them for a part of the batch at a time.  Arrow keeps the
+memory of a part for later use, where Python's own objects can't have it, so it is
+given back after every part.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ def part_bounds(texts: pa.Array, size: int | None = None) -> Iterator[tuple[int,
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype("i8")
     numbers = np.cumsum(lengths) // size
     starts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(lengths)] if len(lengths) else []
-    return zip(starts, starts[1:])
+    for bounds in zip(starts, starts[1:]):
+        yield bounds
+        pa.default_memory_pool().release_unused()
 
 
 def text_parts(texts: pa.Array, size: int | None = None) -> Iterator[list[str]]:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.llm.batches import part_bounds
-from workforce.session import new_work_dir
+from workforce.session import batch_bytes, new_work_dir
 
 SEQUENCE_TOKENS = 2_048
 END_ID = 1
@@ -198,11 +198,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
                     ["id", "curve", "tokens", "packed"])
 
     folder = new_work_dir(spark, "tokenized")
-    (docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-     .mapInArrow(tokenize, f"id {id_type}, curve long, tokens long, packed binary")
-     .select("id", "tokens", "packed", (F.shiftleft("curve", TIE_BITS) + F.shiftrightunsigned(
-         F.xxhash64("id", "packed"), 64 - TIE_BITS)).alias("key"))
-     .write.option("compression", "zstd").parquet(folder))
+    encoded = (
+        docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+        .mapInArrow(tokenize, f"id {id_type}, curve long, tokens long, packed binary")
+        .select("id", "tokens", "packed", (F.shiftleft("curve", TIE_BITS) + F.shiftrightunsigned(
+            F.xxhash64("id", "packed"), 64 - TIE_BITS)).alias("key")))
+    with batch_bytes(spark, PART_BYTES):
+        encoded.write.option("compression", "zstd").parquet(folder)
     tokenized = spark.read.parquet(folder)
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +59,22 @@ def build_session(master: str | None = None, app_name: str = "workforce",
     return builder.getOrCreate()
 
 
+@contextmanager
+def batch_bytes(spark: SparkSession, size: int) -> Iterator[None]:
+    """Jobs started in this block hand their rows to Python in batches of about ``size`` bytes.
+
+    A batch lies in the memory of the JVM and of the Python worker at once, and
+    Spark's own limits let a single one of long texts grow to 64 MB.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables, as ``spark.checkpoint.dir`` names it."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
