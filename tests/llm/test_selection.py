@@ -75,6 +75,22 @@ def test_vocabulary_stays_out_of_python(spark, monkeypatch):
     assert {tuple(r) for r in counts.collect()} == {("a\0b", "s", "one", 6), ("a\0b", "s", "two", 3)}
 
 
+def test_a_kept_term_is_one_row_with_all_its_sources(spark):
+    docs = spark.createDataFrame([("a", "s", " one two one")] * 3 + [("a", "t", "One")], "lang string, source string, text string")
+    sources = divergence.number_sources(docs)
+    number = {row.source: row.number for row in sources.collect()}
+    found = {(r.lang, r.term, r.total): {tuple(use) for use in r.uses} for r in divergence.term_uses(docs, sources).collect()}
+    assert found == {("a", "one", 7): {(number["s"], 6), (number["t"], 1)}, ("a", "two", 3): {(number["s"], 3)}}
+
+
+def test_shares_are_exact_for_large_counts(spark):
+    cases = [(0, 1), (6, 9), (10**12, 3 * 10**13 + 1), (9 * 10**12, 9 * 10**12 + 5)]
+    exact = [1 + 10**9 * (n + 1) // size for n, size in cases]
+    assert divergence._shares(*np.array(cases).T).tolist() == exact
+    table = spark.createDataFrame(cases, "n long, size long").coalesce(1)
+    assert [row.p for row in table.selectExpr(f"{divergence._share('n', 'size')} AS p").collect()] == exact
+
+
 def test_pairs_of_sources_are_compared_in_blocks(spark, monkeypatch):
     rows = small_corpus()
     docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")

@@ -13,6 +13,10 @@ asks for, and each slice is fitted on its own part of every document.  A term li
 in one slice only, so the counts stay exact and a fit never holds more than about
 ``SLICE_TERMS`` terms.
 
+A kept term is one row that lists the sources using it, so comparing them doesn't
+group or join the terms again.  Sources go by number, and every task gets the list
+of their sizes; it is short, since the result has a row for each pair of them.
+
 All arithmetic is on whole numbers.  A term's share p in a source is
 ``1 + floor(10^9 (count + 1) / (N + V))`` with N kept occurrences and V kept terms,
 and a share p diverges from a share q by ``floor((p - q)^2 / q)``.
@@ -25,6 +29,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,7 +54,15 @@ def _divergence(p: str, q: str) -> str:
 
 
 def _share(count: str, size: str) -> str:
-    return f"1 + CAST(1000000000 AS DECIMAL(20, 0)) * ({count} + 1) div ({size})"
+    """1 + floor(10^9 (count + 1) / size), divided in two steps so that whole numbers of 64 bits hold it."""
+    scaled = f"({count} + 1) * 100000L"
+    return f"1 + {scaled} div ({size}) * 10000L + {scaled} % ({size}) * 10000L div ({size})"
+
+
+def _shares(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """:func:`_share` for arrays."""
+    whole, left = np.divmod((counts + 1) * 100_000, sizes)
+    return 1 + whole * 10_000 + left * 10_000 // sizes
 
 
 def estimate_terms(docs: DataFrame) -> int:
@@ -64,39 +77,59 @@ def estimate_terms(docs: DataFrame) -> int:
 
 
 def tagged_terms(docs: DataFrame, slices: int) -> DataFrame:
-    """(slice, lang, source, terms): the terms of each document per slice, tagged with the language."""
+    """(slice, number, terms): the terms of each document per slice, tagged with the language.
+
+    ``docs`` has lang, text and the source's number.
+    """
+    def deal(lang: str, numbers: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        _, offsets, letters = texts.buffers()
+        spaced = pa.py_buffer((letters.to_pybytes() if letters else b"").translate(TERM_BYTES))
+        words = pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), offsets, spaced))
+        rows, found = pc.list_parent_indices(words), words.flatten()
+        filled = pc.greater(pc.binary_length(found), 0)  # blanks at the ends of a text leave empty words
+        rows, found = rows.filter(filled).to_numpy(), found.filter(filled).dictionary_encode()
+        known, codes = found.dictionary, found.indices.to_numpy()
+        slice_of = np.array([crc32(word) % slices for word in known.cast(pa.binary()).to_pylist()], "i8")
+        places = rows * slices + slice_of[codes]
+        order = np.argsort(places, kind="stable")
+        places = places[order]
+        firsts = np.flatnonzero(np.diff(places, prepend=-1))
+        terms = pc.binary_join_element_wise(lang, known, "\0").take(pa.array(codes[order]))
+        return pa.RecordBatch.from_arrays(
+            [pa.array((places[firsts] % slices).astype("i4")), numbers.take(pa.array(places[firsts] // slices)),
+             pa.ListArray.from_arrays(pa.array(np.append(firsts, len(places)).astype("i4")), terms)],
+            ["slice", "number", "terms"])
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in part_bounds(batch["text"]):
                 part = batch.slice(start, stop - start)
-                rows: list[tuple[int, int, list[bytes]]] = []
-                for row, (lang, text) in enumerate(zip(part["lang"].to_pylist(), part["text"].to_pylist())):
-                    tag = lang.encode() + b"\0"
-                    dealt: list[list[bytes]] = [[] for _ in range(slices)]
-                    for word in text.encode().translate(TERM_BYTES).split():
-                        dealt[crc32(word) % slices].append(tag + word)
-                    rows += [(row, number, terms) for number, terms in enumerate(dealt) if terms]
-                places, numbers, terms = zip(*rows) if rows else ((), (), ())
-                places = pa.array(places, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(numbers, pa.int32()), part["lang"].take(places), part["source"].take(places),
-                     pa.array(terms, pa.list_(pa.binary())).cast(pa.list_(pa.string()))],
-                    ["slice", "lang", "source", "terms"])
-
-    return docs.mapInArrow(split, "slice int, lang string, source string, terms array<string>")
+                langs = part["lang"].dictionary_encode()
+                for code, lang in enumerate(langs.dictionary.to_pylist()):
+                    rows = pa.array(np.flatnonzero(langs.indices.to_numpy() == code))
+                    yield deal(lang, part["number"].take(rows), part["text"].take(rows).cast(pa.string()))
 
+    return docs.select("lang", "number", "text").mapInArrow(split, "slice int, number long, terms array<string>")
 
-def source_term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """(lang, source, term, n) for every kept term that a source uses, written to the shared work folder.
 
-    ``docs`` has lang, source and text without nulls.
+def number_sources(docs: DataFrame) -> DataFrame:
+    """(lang, source, number) for every source of every language."""
+    return assign_sequential_keys(docs.select("lang", "source").distinct(), ["lang", "source"], "number").checkpoint()
+
+
+def term_uses(docs: DataFrame, sources: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
+    """(lang, term, total, uses) for every kept term, written to the shared work folder.
+
+    ``uses`` holds the number of each source that uses the term, and how often it
+    does.  ``docs`` has lang, source and text without nulls.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "divergence")
     slices = 1 + estimate_terms(docs) // SLICE_TERMS
-    tagged_terms(docs, slices).write.partitionBy("slice").parquet(f"{folder}/terms")
-    schema = "lang string, source string, term string, n long"
-    spark.createDataFrame([], schema).write.parquet(f"{folder}/counts")
-    tagged = spark.read.schema("lang string, source string, terms array<string>, slice int").parquet(f"{folder}/terms")
+    (tagged_terms(docs.join(F.broadcast(sources), ["lang", "source"]), slices)
+     .write.partitionBy("slice").parquet(f"{folder}/terms"))
+    schema = "lang string, term string, total long, uses array<struct<number: long, n: long>>"
+    spark.createDataFrame([], schema).write.parquet(f"{folder}/uses")
+    tagged = spark.read.schema("number long, terms array<string>, slice int").parquet(f"{folder}/terms")
     for number in range(slices):
         part = tagged.where(F.col("slice") == number)
         if part.isEmpty():
@@ -111,22 +144,38 @@ def source_term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
                  .select("place", "term", F.expr("left(entry, char_length(entry) - char_length(term) - 1)").alias("lang")))
         if names.isEmpty():
             continue
-        # A place in the vector belongs to one language, so the sums need the source alone.
-        sums = (model.transform(part).select("source", F.unwrap_udt("vector").alias("v"))
-                .select("source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("entry"))
-                .groupBy("source", F.col("entry.indices").alias("place"))
+        sums = (model.transform(part).select("number", F.unwrap_udt("vector").alias("v"))
+                .select("number", F.explode(F.arrays_zip("v.indices", "v.values")).alias("entry"))
+                .groupBy("number", F.col("entry.indices").alias("place"))
                 .agg(F.sum("entry.values").cast("long").alias("n")))
-        (sums.join(names, "place").select("lang", "source", "term", "n")
-         .write.mode("append").parquet(f"{folder}/counts"))
-    return spark.read.schema(schema).parquet(f"{folder}/counts")
+        uses = sums.groupBy("place").agg(F.sum("n").alias("total"), F.collect_list(F.struct("number", "n")).alias("uses"))
+        (uses.join(names, "place").select("lang", "term", "total", "uses")
+         .write.mode("append").parquet(f"{folder}/uses"))
+    return spark.read.schema(schema).parquet(f"{folder}/uses")
+
+
+def source_term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
+    """(lang, source, term, n) for every kept term that a source uses.
+
+    ``docs`` has lang, source and text without nulls.
+    """
+    sources = number_sources(docs)
+    return (term_uses(docs, sources, min_docs).select("term", F.inline("uses"))
+            .join(F.broadcast(sources), "number").select("lang", "source", "term", "n"))
+
 
+def _pairs_within_terms(batches: Iterator[pa.RecordBatch], sizes: np.ndarray,
+                        rests: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For two sources of a language, what the terms that both use add beyond the terms one of them uses.
 
-def _pairs_within_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For two sources of a language, what the terms that both use add beyond the terms one of them uses."""
+    ``sizes`` and ``rests`` hold, by a source's number, what its counts are divided
+    by and the share of a term that it doesn't use.
+    """
     for batch in batches:
         lengths = np.diff(batch["uses"].offsets.to_numpy())
         uses, firsts = batch["uses"].flatten(), np.concatenate([[0], np.cumsum(lengths)])
-        number, p, rest = (uses.field(name).to_numpy(zero_copy_only=False) for name in ("number", "p", "rest"))
+        number, n = (uses.field(name).to_numpy(zero_copy_only=False) for name in ("number", "n"))
+        p, rest = _shares(n, sizes[number]), rests[number]
         blocks = np.cumsum(lengths.astype("i8") ** 2) // PAIR_BLOCK
         starts = np.flatnonzero(np.diff(blocks, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(lengths)]):
@@ -163,21 +212,22 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TO
     """
     clean = docs.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(name)
                           for name, c in (("lang", lang), ("source", source), ("text", text))])
-    spark = docs.sparkSession
-    counts = source_term_counts(clean, min_docs)
-    terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    languages = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("size"))
-    used = counts.groupBy("lang", "source").agg(F.sum("n").alias("size"))
-    groups = (clean.select("lang", "source").distinct().join(used, ["lang", "source"], "left")
-              .join(languages.select("lang", "terms"), "lang", "left").na.fill(0, ["size", "terms"])
+    sources = number_sources(clean)
+    kept = term_uses(clean, sources, min_docs)
+    languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("whole"))
+    each = kept.select("term", "total", F.inline("uses"))
+    groups = (sources.join(each.groupBy("number").agg(F.sum("n").alias("size")), "number", "left")
+              .join(languages, "lang", "left").na.fill(0, ["size", "terms", "whole"])
               # The share of a term that the source doesn't use.
-              .withColumn("rest", F.expr(f"IF(terms = 0, 1, {_share('0', 'size + greatest(terms, 1)')})")))
-    groups = assign_sequential_keys(groups, ["lang", "source"], "number").checkpoint()
-    shares = (counts.join(groups, ["lang", "source"])
-              .select("lang", "source", "term", "n", "number", "rest", F.expr(_share("n", "size + terms")).alias("p")))
-
-    both = (shares.groupBy("lang", "term").agg(F.collect_list(F.struct("number", "p", "rest")).alias("uses"))
-            .select("uses").mapInArrow(_pairs_within_terms, "a long, b long, value long")
+              .withColumn("rest", F.expr(f"IF(terms = 0, 1, {_share('0', 'size + greatest(terms, 1)')})")).checkpoint())
+    shares = (each.join(F.broadcast(groups), "number")
+              .select("lang", "source", "term", "number", "rest", F.expr(_share("n", "size + terms")).alias("p"),
+                      F.expr(_share("total", "whole + terms")).alias("q")))
+
+    by_number = groups.select("number", (F.col("size") + F.col("terms")).alias("size"), "rest").orderBy("number").toArrow()
+    sizes, rests = (np.concatenate([[0], by_number[name].to_numpy()]) for name in ("size", "rest"))
+    both = (kept.where(F.size("uses") > 1).select("uses")
+            .mapInArrow(lambda batches: _pairs_within_terms(batches, sizes, rests), "a long, b long, value long")
             .groupBy("a", "b").agg(F.sum("value").alias("both")))
     left, right = groups.alias("l"), groups.alias("r")
     pairs = left.join(right, F.expr("l.lang = r.lang AND l.source != r.source")).select(
@@ -196,8 +246,7 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TO
     value = F.expr(f"terms * ({_divergence('p', 'q')}) + coalesce(only_a, 0) + coalesce(only_b, 0) + coalesce(both, 0)")
     compared = summed.select("lang", "source", F.lit("pair").alias("part"), "item", value.alias("value"))
 
-    whole = (terms.join(languages, "lang").select("lang", "term", F.expr(_share("n", "size + terms")).alias("q")))
-    marked = (shares.join(whole, ["lang", "term"]).where("p > q")
+    marked = (shares.where("p > q")
               .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                       F.expr(_divergence("p", "q")).alias("value")))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
